@@ -50,8 +50,11 @@ def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots
     if snapshots not in ("latest", "mean"):
         raise ValueError("snapshots must be 'latest' or 'mean'")
     start, end = _window_bounds(now, history_days)
-    # Partition pruning first: the dt partition of every kept minute lies in this range.
-    pruned = log_rows.filter((F.col("dt") >= start.strftime("%Y-%m-%d")) & (F.col("dt") <= end.strftime("%Y-%m-%d")))
+    # Partition pruning first.  A write that lands just after midnight can carry the
+    # previous day's partition, so the range is one day wider on each side; the exact
+    # time filter below decides.
+    lo, hi = (start - timedelta(days=1)).strftime("%Y-%m-%d"), (end + timedelta(days=1)).strftime("%Y-%m-%d")
+    pruned = log_rows.filter((F.col("dt") >= lo) & (F.col("dt") <= hi))
     ts = parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)
     rows = (pruned.withColumn("ts", ts)
             .filter(F.col("road_id").isNotNull() & F.col("ts").isNotNull()
