@@ -312,3 +312,98 @@ def fallback_backtest(spark, tables_dir, times=None):
 
 def epoch_of(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, epoch(F.col(col)))
+
+
+# ---- residual model ----------------------------------------------------------------------------------
+
+def _fitted(spark, tables_dir, now=None):
+    """Filled series at both granularities and one fitted model row per eligible series."""
+    now = _now(spark, tables_dir, now)
+    prep = _prep_all(spark, tables_dir, now)
+    models, _ = FC.fit_residual_models(prep, SETTINGS, FC.model_version(now))
+    return prep, models
+
+
+def sarima_fit(spark, tables_dir, now=None):
+    """Fitted seasonal ARIMA per eligible series: orders, coefficients, fit statistics and any error."""
+    _, models = _fitted(spark, tables_dir, now)
+    return models.select("road_id", "granularity", "version", "order", "params", "sigma2", "aic", "n_obs",
+                         "n_resid", "bias", "q_lo", "q_hi", "resid_std", "error")
+
+
+def _with_predict_time(fc: DataFrame, prep) -> DataFrame:
+    step = S.step_of(F.col("granularity"))
+    base = F.floor(prep.now_sec / step).cast("long") * step
+    return fc.withColumn("predict_time", F.timestamp_seconds(base + F.col("k") * step)) \
+             .withColumn("horizon_minute", (F.col("k") * step / 60).cast("long"))
+
+
+def _registry(spark, models) -> str:
+    from roadcast.session import scratch_path
+    from roadcast.sinks.files import save_models
+
+    path = scratch_path(spark, "models")
+    save_models(models, path)
+    return path
+
+
+def sarima_forecast(spark, tables_dir, now=None):
+    """Residual forecasts for the next steps, computed from each series' stored model."""
+    from roadcast.operators.sarima import forecast_models
+    from roadcast.sinks.files import load_latest_models
+
+    prep, models = _fitted(spark, tables_dir, now)
+    stored = load_latest_models(spark, _registry(spark, models))
+    fc = forecast_models(stored, SETTINGS.steps)
+    return _with_predict_time(fc, prep).select("road_id", "granularity", "predict_time", "horizon_minute",
+                                               "residual_forecast")
+
+
+def _model_rows(spark, tables_dir, now=None):
+    prep, models = _fitted(spark, tables_dir, now)
+    return _slot_ts(FC.model_forecast_rows(models, prep, SETTINGS))
+
+
+def bias_calibrate(spark, tables_dir, now=None):
+    """Baseline plus residual forecast, the bias from the model's last one-step residuals, and their sum."""
+    rows = _model_rows(spark, tables_dir, now)
+    return rows.select("road_id", "granularity", "predict_time", "horizon_minute",
+                       (F.col("baseline") + F.col("residual_forecast")).alias("uncalibrated"), "bias",
+                       F.col("_raw").alias("calibrated"))
+
+
+def model_forecast(spark, tables_dir, now=None):
+    """Clipped model speed forecast per series and step, with its parts."""
+    rows = _model_rows(spark, tables_dir, now)
+    return rows.select("road_id", "granularity", "predict_time", "horizon_minute", "baseline",
+                       "residual_forecast", "bias", "pred_speed")
+
+
+def residual_interval(spark, tables_dir, now=None):
+    """Model prediction intervals from the 0.10 and 0.90 quantiles of the model's residuals."""
+    rows = _model_rows(spark, tables_dir, now)
+    return rows.select("road_id", "granularity", "predict_time", "horizon_minute", "pred_speed", "q_lo", "q_hi",
+                       "lower_ci", "upper_ci")
+
+
+def model_registry_save(spark, tables_dir, now=None):
+    """Store one model row per fitted series and read the registry back."""
+    _, models = _fitted(spark, tables_dir, now)
+    path = _registry(spark, models)
+    return spark.read.parquet(path).select("version", "road_id", "granularity", "freq", "samples", "missing_rate")
+
+
+def model_registry_load(spark, tables_dir, now=None):
+    """Forecast from the latest stored model of each series and check it equals the forecast made at fit time."""
+    from roadcast.operators.sarima import forecast_models
+    from roadcast.sinks.files import load_latest_models
+
+    _, models = _fitted(spark, tables_dir, now)
+    fresh = forecast_models(models, SETTINGS.steps).select(
+        "road_id", "granularity", "k", F.col("residual_forecast").alias("_fresh"))
+    stored = load_latest_models(spark, _registry(spark, models))
+    loaded = forecast_models(stored, SETTINGS.steps).join(
+        stored.select("road_id", "granularity", "version"), ["road_id", "granularity"])
+    out = loaded.join(fresh, ["road_id", "granularity", "k"], "left")
+    return out.select("road_id", "granularity", "version", F.col("k").alias("step"), "residual_forecast",
+                      F.coalesce(F.col("residual_forecast") == F.col("_fresh"), F.lit(False)).alias("same_as_saved"))
