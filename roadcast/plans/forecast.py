@@ -24,6 +24,7 @@ from roadcast.operators.baseline import (
 from roadcast.operators.sarima import SarimaOrder, fit_models, forecast_models
 from roadcast.operators.series import SERIES, free_flow_resolve, road_name_resolve, series_fill, series_profile
 from roadcast.session import materialize
+from roadcast.sources.history import history_window
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,7 @@ def prepare_series(history: DataFrame, catalog_ff: DataFrame, now, settings: For
                    granularities=None) -> PreparedSeries:
     """Fill the series of the run's granularities and derive their per-series tables."""
     grans = list(granularities or settings.granularities(now))
+    history = history_window(history, now, settings.history_days)
     filled = materialize(series_fill(history, grans, settings.speed_min, settings.speed_max))
     profile = materialize(series_profile(filled))
     return PreparedSeries(
@@ -164,15 +166,23 @@ def model_forecast_rows(models: DataFrame, prep: PreparedSeries, settings: Forec
     df = base.join(resid_fc, [*SERIES, "k"], "inner").join(m, SERIES, "inner")
     raw = F.col("baseline") + F.col("residual_forecast") + F.coalesce(F.col("bias"), F.lit(0.0))
     df = df.withColumn("_raw", raw).withColumn("pred_speed", clip(F.col("_raw"), settings.speed_min, settings.speed_max))
+    return residual_interval(df.filter(F.col("error").isNull() & F.col("pred_speed").isNotNull()))
+
+
+def residual_interval(df: DataFrame) -> DataFrame:
+    """Bounds = prediction plus the residual quantiles (q_lo, q_hi).
+
+    With no residuals the bounds are +-5; with quantiles that are not numbers,
+    +- the residuals' standard deviation, else +-5.  Bounds are not clipped.
+    """
     has_q = F.col("q_lo").isNotNull() & F.col("q_hi").isNotNull() & ~F.isnan("q_lo") & ~F.isnan("q_hi")
-    width = F.coalesce(F.col("resid_std"), F.lit(5.0))
+    width = F.coalesce(F.when(~F.isnan("resid_std"), F.col("resid_std")), F.lit(5.0))
     no_resid = F.coalesce(F.col("n_resid"), F.lit(0)) == 0
     lower = (F.when(no_resid, F.col("pred_speed") - 5.0).when(has_q, F.col("pred_speed") + F.col("q_lo"))
              .otherwise(F.col("pred_speed") - width))
     upper = (F.when(no_resid, F.col("pred_speed") + 5.0).when(has_q, F.col("pred_speed") + F.col("q_hi"))
              .otherwise(F.col("pred_speed") + width))
-    return (df.filter(F.col("error").isNull() & F.col("pred_speed").isNotNull())
-            .withColumn("lower_ci", lower).withColumn("upper_ci", upper))
+    return df.withColumn("lower_ci", lower).withColumn("upper_ci", upper)
 
 
 def forecast_run(history: DataFrame, catalog_ff: DataFrame, now,

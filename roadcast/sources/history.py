@@ -32,6 +32,12 @@ def _window_bounds(now, history_days: int):
     return start, end
 
 
+def history_window(history: DataFrame, now, history_days: int = 21) -> DataFrame:
+    """Keep ``now - history_days <= ts <= now``, both ends inclusive; nothing after ``now`` is read."""
+    start, end = _window_bounds(now, history_days)
+    return history.filter(F.col("ts").between(ts_literal(start), ts_literal(end)))
+
+
 def resolve_snapshots(log_rows: DataFrame) -> DataFrame:
     """One row per minute-speed key: the latest snapshot, i.e. the highest ``record_count``.
 
