@@ -70,6 +70,8 @@ TRAFFIC_DETAIL_COLUMNS = [
     "congestion_trend", "dt",
 ]
 
+TRAFFIC_DETAIL = StructType([next(f for f in TRAFFIC_RECORD.fields if f.name == c) for c in TRAFFIC_DETAIL_COLUMNS])
+
 # Column order is the file contract of the headerless weather detail CSV.
 WEATHER_DETAIL_COLUMNS = [
     "collect_time", "country", "province", "city", "district", "district_id", "weather_text", "temperature",

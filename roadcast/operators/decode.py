@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadcast.functions.json import is_json_object
 from roadcast.functions.schemas import (
     TRAFFIC_DETAIL_COLUMNS, TRAFFIC_RECORD, WEATHER_DETAIL_COLUMNS, WEATHER_RECORD,
 )
 
 
 def _decode(messages: DataFrame, schema, keep: list[str]) -> DataFrame:
-    parsed = messages.select(*keep, F.from_json(F.col("value").cast("string"), schema).alias("_m"))
+    # Spark keeps the fields parsed before a truncation when the failure falls inside a
+    # text field, and which fields those are depends on column pruning; a value that is
+    # not a complete JSON object is therefore nulled as a whole.
+    text = F.col("value").cast("string")
+    parsed = messages.select(*keep, F.when(is_json_object(text), F.from_json(text, schema)).alias("_m"))
     return parsed.select(*keep, *[F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
 
 

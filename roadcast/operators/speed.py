@@ -85,14 +85,14 @@ def imputation_mix(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_
 def traffic_rejects(messages: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX) -> DataFrame:
     """Every traffic message with the first validation step it fails, or 'ok'."""
     from roadcast.operators.decode import traffic_decode
-    from roadcast.operators.ingest import is_json_object
+    from roadcast.functions.json import is_json_object
 
     rec = traffic_decode(messages, keep=("msg_id", "value"))
     ts = parse_exact(F.col("collect_time"))
     speed, _ = final_speed_and_source(
         raw_speed(F.col("speed"), lo, hi), F.col("section_status"), F.col("overall_status"),
         F.col("overall_status_desc"), F.col("free_flow_speed"))
-    reason = (F.when(~F.coalesce(is_json_object(F.col("value")), F.lit(False)), "malformed")
+    reason = (F.when(~is_json_object(F.col("value")), "malformed")
               .when(F.col("road_id").isNull() | F.col("road_name").isNull() | F.col("dt").isNull(), "missing_field")
               .when(ts.isNull(), "bad_time")
               .when(~F.coalesce(speed.between(lo, hi), F.lit(False)), "no_speed")

@@ -191,6 +191,21 @@ rated AS (
             CASE WHEN est_speed BETWEEN 0 AND 150 THEN rule_label END AS speed_source
   FROM est)"""
 
+TRAFFIC_DECODE = f"""WITH m AS (SELECT msg_id, value, {_obj('value')} AS j FROM traffic_messages)
+SELECT msg_id, {_s('j', '$.source')} AS source, {_s('j', '$.data_type')} AS data_type,
+  {_i('j', '$.api_status')} AS api_status, {_s('j', '$.api_message')} AS api_message,
+  {_s('j', '$.collect_time')} AS collect_time, {_s('j', '$.dt')} AS dt, {_s('j', '$.road_id')} AS road_id,
+  {_s('j', '$.city')} AS city, {_s('j', '$.district')} AS district, {_s('j', '$.center_lng')} AS center_lng,
+  {_s('j', '$.center_lat')} AS center_lat, {_d('j', '$.free_flow_speed')} AS free_flow_speed,
+  {_s('j', '$.road_name')} AS road_name, {_s('j', '$.description')} AS description,
+  {_i('j', '$.overall_status')} AS overall_status, {_s('j', '$.overall_status_desc')} AS overall_status_desc,
+  {_s('j', '$.section_desc')} AS section_desc, {_i('j', '$.road_type')} AS road_type,
+  {_i('j', '$.congestion_distance')} AS congestion_distance, {_d('j', '$.speed')} AS speed,
+  {_i('j', '$.section_status')} AS section_status, {_s('j', '$.congestion_trend')} AS congestion_trend,
+  {_s('j', '$.raw_json_full')} AS raw_json_full, {_s('j', '$.raw_json_road')} AS raw_json_road,
+  {_s('j', '$.raw_json_section')} AS raw_json_section
+FROM m"""
+
 TRAFFIC_DETAIL = f"""WITH {_DECODED}
 SELECT collect_time, city, district, road_id, road_name, description, overall_status, overall_status_desc,
        section_desc, road_type, congestion_distance, speed, section_status, congestion_trend, dt
@@ -457,7 +472,13 @@ SELECT p.road_id, p.ts, p.speed, c.catalog_free_flow AS free_flow_speed,
        THEN least(greatest(1.0 - p.speed / greatest(c.catalog_free_flow, 1e-6), 0.0), 1.0) END AS congestion_index
 FROM per_ts p JOIN latest l USING (road_id, ts) LEFT JOIN cat_ff c ON c.road_id = p.road_id"""
 
+# A stream's final result equals its batch form, so streams share the batch statements.
 REFERENCE_SQL = {
+    "traffic_decode": TRAFFIC_DECODE,
+    "weather_ingest": WEATHER_INGEST_FIELDS,
+    "traffic_detail_stream": TRAFFIC_DETAIL,
+    "weather_detail_stream": WEATHER_DETAIL,
+    "minute_speed_stream": MINUTE_SPEED,
     "active_roads": ACTIVE_ROADS,
     "traffic_flatten": TRAFFIC_FLATTEN,
     "weather_flatten": WEATHER_FLATTEN,

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadcast.functions.schemas import FORECAST_COLUMNS, WEATHER_DETAIL, WEATHER_DETAIL_COLUMNS
+from roadcast.functions.schemas import FORECAST_COLUMNS, TRAFFIC_DETAIL, WEATHER_DETAIL, WEATHER_DETAIL_COLUMNS
+
+# CSV text for a null value.  Spark's default (an empty field) would make empty
+# text and null indistinguishable after a round trip, merging distinct keys.
+CSV_NULL = "\\N"
 
 
 def _replace_partitions(df: DataFrame, path: str, fmt: str, partition_by: list[str], **options) -> None:
@@ -23,19 +27,24 @@ def write_traffic_detail(df: DataFrame, path: str) -> None:
     _replace_partitions(df, path, "parquet", ["dt"])
 
 
+def read_traffic_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Read the traffic detail table back with ``dt`` kept as text."""
+    return spark.read.schema(TRAFFIC_DETAIL).parquet(path)
+
+
 def write_weather_detail(df: DataFrame, path: str) -> None:
     """Headerless CSV partitioned by ``dt``; the column order is the file contract."""
-    _replace_partitions(df.select(*WEATHER_DETAIL_COLUMNS), path, "csv", ["dt"], header="false")
+    _replace_partitions(df.select(*WEATHER_DETAIL_COLUMNS), path, "csv", ["dt"], header="false", nullValue=CSV_NULL)
 
 
 def read_weather_detail(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless weather detail CSV back with its declared schema."""
-    return spark.read.schema(WEATHER_DETAIL).option("header", "false").csv(path)
+    return spark.read.schema(WEATHER_DETAIL).option("header", "false").option("nullValue", CSV_NULL).csv(path)
 
 
 def write_minute_speed(df: DataFrame, path: str) -> None:
     """CSV with header partitioned by ``dt``."""
-    _replace_partitions(df, path, "csv", ["dt"], header="true")
+    _replace_partitions(df, path, "csv", ["dt"], header="true", nullValue=CSV_NULL)
 
 
 def write_archive(df: DataFrame, path: str) -> None:
@@ -51,7 +60,7 @@ def write_forecasts(df: DataFrame, path: str) -> bool:
     """
     if df.isEmpty():
         return False
-    df.select(*FORECAST_COLUMNS).write.mode("append").option("header", "true") \
+    df.select(*FORECAST_COLUMNS).write.mode("append").option("header", "true").option("nullValue", CSV_NULL) \
       .partitionBy("dt", "granularity").csv(path)
     return True
 

@@ -18,6 +18,7 @@ from roadcast.functions.schemas import MINUTE_KEYS, WEATHER_DETAIL_COLUMNS
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.ingest import payload_rejects, to_message, traffic_ingest, weather_ingest
 from roadcast.operators.speed import aggregate_minutes, imputed_records
+from roadcast.sinks.files import CSV_NULL
 from roadcast.functions.schemas import TRAFFIC_RECORD, WEATHER_RECORD
 
 
@@ -39,6 +40,7 @@ def start_weather_detail(messages: DataFrame, output_path: str, checkpoint_path:
     """Decoded weather records with a city and time, appended as headerless CSV partitioned by ``dt``."""
     detail = weather_detail(weather_decode(messages)).select(*WEATHER_DETAIL_COLUMNS)
     w = (detail.writeStream.format("csv").outputMode("append").partitionBy("dt").option("header", "false")
+         .option("nullValue", CSV_NULL)
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start(output_path)
 
@@ -48,7 +50,7 @@ def _write_batch_snapshot(output_path: str):
         # One action per batch; a retried batch replaces exactly its own partitions.
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
-         .partitionBy("dt", "batch_id").csv(output_path))
+         .option("nullValue", CSV_NULL).partitionBy("dt", "batch_id").csv(output_path))
     return write
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED, TRAFFIC_DETAIL_COLUMNS
 from roadcast.session import scratch_path
-from roadcast.sinks.files import read_weather_detail
+from roadcast.sinks.files import CSV_NULL, read_traffic_detail, read_weather_detail
 from roadcast.sources.tables import read_table
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
 from roadcast.streaming import jobs
@@ -29,7 +29,7 @@ def _messages(spark, tables_dir, name, max_files=None):
 def read_minute_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Every snapshot row the minute-speed stream wrote, with its ``batch_id``."""
     schema = StructType([*MINUTE_SPEED.fields, StructField("batch_id", LongType())])
-    return (spark.read.schema(schema).option("header", "true").csv(path)
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", CSV_NULL).csv(path)
             .select(*[f.name for f in schema.fields]))
 
 
@@ -44,7 +44,7 @@ def traffic_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "traffic-detail")
     q = jobs.start_traffic_detail(_messages(spark, tables_dir, "traffic_messages"), f"{out}/table", f"{out}/checkpoint", ONCE)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table").select(*TRAFFIC_DETAIL_COLUMNS)
+    return read_traffic_detail(spark, f"{out}/table")
 
 
 def weather_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

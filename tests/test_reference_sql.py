@@ -3,6 +3,7 @@
 import pytest
 
 from roadcast.plans import tables as T
+from roadcast.streaming import replay as R
 from roadcast.plans.tables_sql import REFERENCE_SQL
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -16,5 +17,6 @@ def test_job_matches_reference_sql(spark, name, dataset):
     tables_dir = data_root() / dataset
     if not tables_dir.exists():
         pytest.skip(f"{tables_dir} missing")
-    df = getattr(T, name)(spark, str(tables_dir))
+    job = getattr(T, name, None) or getattr(R, name)
+    df = job(spark, str(tables_dir))
     assert_same(df, duck(tables_dir), REFERENCE_SQL[name])
