@@ -4,34 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadcast.functions.json import is_json_object
+from roadcast.functions.json import with_parsed
 from roadcast.functions.schemas import (
     TRAFFIC_DETAIL_COLUMNS, TRAFFIC_RECORD, WEATHER_DETAIL_COLUMNS, WEATHER_RECORD,
 )
 
 
-def _decode(messages: DataFrame, schema, keep: list[str]) -> DataFrame:
-    # Spark keeps the fields parsed before a truncation when the failure falls inside a
-    # text field, and which fields those are depends on column pruning; a value that is
-    # not a complete JSON object is therefore nulled as a whole.
-    text = F.col("value").cast("string")
-    parsed = messages.select(*keep, F.when(is_json_object(text), F.from_json(text, schema)).alias("_m"))
+def _decode(messages: DataFrame, schema: StructType, keep: list[str], fields) -> DataFrame:
+    keep = [c for c in keep if c != "value"] + (["value"] if "value" in keep else [])
+    if fields is not None:
+        wanted = set(fields)
+        schema = StructType([f for f in schema.fields if f.name in wanted])
+    parsed = with_parsed(messages.select(*keep, "value"), F.col("value").cast("string"), schema, "_m")
     return parsed.select(*keep, *[F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
 
 
-def traffic_decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def traffic_decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), fields=None) -> DataFrame:
     """Parse each traffic message's JSON text into the 25-field traffic record.
 
     A wrong-typed value nulls only its own field; text that is not a JSON object
     gives a row of nulls.  Nested objects in text fields become JSON text.
+    ``fields`` limits parsing to the record fields a job reads; the raw JSON
+    copies are large, so jobs that do not need them should leave them out.
     """
-    return _decode(messages, TRAFFIC_RECORD, [c for c in keep if c in messages.columns])
+    return _decode(messages, TRAFFIC_RECORD, [c for c in keep if c in messages.columns], fields)
 
 
-def weather_decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def weather_decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), fields=None) -> DataFrame:
     """Parse each weather message's JSON text into the 26-field weather record."""
-    return _decode(messages, WEATHER_RECORD, [c for c in keep if c in messages.columns])
+    return _decode(messages, WEATHER_RECORD, [c for c in keep if c in messages.columns], fields)
 
 
 def traffic_detail(records: DataFrame) -> DataFrame:

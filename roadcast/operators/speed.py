@@ -18,6 +18,10 @@ from roadcast.session import broadcast_if_small
 
 ESTIMATE_LABELS = [r[0] for r in ESTIMATE_RULES]
 
+# Record fields read by validation, imputation and the minute aggregate.
+SPEED_FIELDS = ["road_id", "road_name", "dt", "collect_time", "speed", "section_status", "overall_status",
+                "overall_status_desc", "free_flow_speed", "city", "district"]
+
 
 def speed_validate(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX,
                    keep_record: bool = False) -> DataFrame:
@@ -87,7 +91,7 @@ def traffic_rejects(messages: DataFrame, lo: float = SPEED_MIN, hi: float = SPEE
     from roadcast.operators.decode import traffic_decode
     from roadcast.functions.json import is_json_object
 
-    rec = traffic_decode(messages, keep=("msg_id", "value"))
+    rec = traffic_decode(messages, keep=("msg_id", "value"), fields=SPEED_FIELDS)
     ts = parse_exact(F.col("collect_time"))
     speed, _ = final_speed_and_source(
         raw_speed(F.col("speed"), lo, hi), F.col("section_status"), F.col("overall_status"),

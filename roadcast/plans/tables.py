@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.schemas import TRAFFIC_DETAIL_COLUMNS, WEATHER_DETAIL_COLUMNS
 from roadcast.functions.timefmt import MINUTE_FORMAT, epoch, parse_exact
 from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
@@ -22,13 +23,18 @@ from roadcast.operators import speed as SP
 from roadcast.plans import forecast as FC
 from roadcast.sources.catalog import active_roads as _active_roads, catalog_free_flow
 from roadcast.sources.history import history_from_log, history_normalize as _history_normalize
-from roadcast.sources.tables import read_table
+from roadcast.sources.tables import read_table, spread
 
 SETTINGS = FC.ForecastSettings()
 
 
+# Tables whose rows carry JSON text worth parsing in parallel.
+_JSON_TABLES = {"traffic_messages", "weather_messages", "landed_payloads"}
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in _JSON_TABLES else df
 
 
 def latest_logged_minute(spark: SparkSession, tables_dir: str) -> datetime:
@@ -105,27 +111,31 @@ def weather_decode(spark, tables_dir):
 
 
 def traffic_detail(spark, tables_dir):
-    return D.traffic_detail(traffic_decode(spark, tables_dir))
+    return D.traffic_detail(D.traffic_decode(_t(spark, tables_dir, "traffic_messages"), fields=TRAFFIC_DETAIL_COLUMNS))
 
 
 def weather_detail(spark, tables_dir):
-    return D.weather_detail(weather_decode(spark, tables_dir))
+    return D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
+
+
+def _speed_records(spark, tables_dir):
+    return D.traffic_decode(_t(spark, tables_dir, "traffic_messages"), fields=SP.SPEED_FIELDS)
 
 
 def speed_validate(spark, tables_dir):
-    return SP.speed_validate(traffic_decode(spark, tables_dir))
+    return SP.speed_validate(_speed_records(spark, tables_dir))
 
 
 def speed_impute(spark, tables_dir):
-    return SP.speed_impute(traffic_decode(spark, tables_dir))
+    return SP.speed_impute(_speed_records(spark, tables_dir))
 
 
 def minute_speed(spark, tables_dir):
-    return SP.minute_speed(traffic_decode(spark, tables_dir))
+    return SP.minute_speed(_speed_records(spark, tables_dir))
 
 
 def imputation_mix(spark, tables_dir):
-    return SP.imputation_mix(traffic_decode(spark, tables_dir))
+    return SP.imputation_mix(_speed_records(spark, tables_dir))
 
 
 def traffic_reject_report(spark, tables_dir):

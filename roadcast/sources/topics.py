@@ -37,8 +37,13 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, startin
         F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))
 
 
-def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder, or a single ``.parquet`` file) in arrival order."""
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
+                 parallelism: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder, or a single ``.parquet`` file) in arrival order.
+
+    ``parallelism`` spreads each micro-batch over that many tasks, for dumps
+    stored as a few large files.
+    """
     reader = spark.readStream.schema(schema)
     if path.rstrip("/").endswith(".parquet") and not os.path.isdir(path):
         folder, name = os.path.split(path.rstrip("/"))
@@ -46,4 +51,5 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_p
         path = folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.repartition(parallelism) if parallelism else df

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadcast.functions.schemas import MINUTE_KEYS, WEATHER_DETAIL_COLUMNS
+from roadcast.functions.schemas import MINUTE_KEYS, TRAFFIC_DETAIL_COLUMNS, WEATHER_DETAIL_COLUMNS
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.ingest import payload_rejects, to_message, traffic_ingest, weather_ingest
-from roadcast.operators.speed import aggregate_minutes, imputed_records
+from roadcast.operators.speed import SPEED_FIELDS, aggregate_minutes, imputed_records
 from roadcast.sinks.files import CSV_NULL
 from roadcast.functions.schemas import TRAFFIC_RECORD, WEATHER_RECORD
 
@@ -29,7 +29,7 @@ def _trigger(writer, trigger: dict | None):
 def start_traffic_detail(messages: DataFrame, output_path: str, checkpoint_path: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Decoded traffic records with required fields, appended as Parquet partitioned by ``dt``."""
-    detail = traffic_detail(traffic_decode(messages))
+    detail = traffic_detail(traffic_decode(messages, fields=TRAFFIC_DETAIL_COLUMNS))
     w = (detail.writeStream.format("parquet").outputMode("append").partitionBy("dt")
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start(output_path)
@@ -38,7 +38,7 @@ def start_traffic_detail(messages: DataFrame, output_path: str, checkpoint_path:
 def start_weather_detail(messages: DataFrame, output_path: str, checkpoint_path: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Decoded weather records with a city and time, appended as headerless CSV partitioned by ``dt``."""
-    detail = weather_detail(weather_decode(messages)).select(*WEATHER_DETAIL_COLUMNS)
+    detail = weather_detail(weather_decode(messages, fields=WEATHER_DETAIL_COLUMNS))
     w = (detail.writeStream.format("csv").outputMode("append").partitionBy("dt").option("header", "false")
          .option("nullValue", CSV_NULL)
          .option("checkpointLocation", checkpoint_path))
@@ -62,7 +62,7 @@ def minute_speed_updates(messages: DataFrame, watermark: str | None = None) -> D
     keyed by an event-time minute window, state older than the watermark is
     dropped, and records arriving later than that are ignored.
     """
-    imputed = imputed_records(traffic_decode(messages))
+    imputed = imputed_records(traffic_decode(messages, fields=SPEED_FIELDS))
     if watermark is None:
         return aggregate_minutes(imputed)
     keyed = imputed.withWatermark("collect_ts", watermark)

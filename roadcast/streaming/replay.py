@@ -23,7 +23,8 @@ ONCE = {"availableNow": True}
 
 
 def _messages(spark, tables_dir, name, max_files=None):
-    return table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TOPIC_MESSAGE, max_files)
+    return table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TOPIC_MESSAGE, max_files,
+                        spark.sparkContext.defaultParallelism)
 
 
 def read_minute_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +78,8 @@ def minute_speed_watermarked(spark: SparkSession, tables_dir: str, watermark: st
 def payload_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "payload-ingest")
     landed = table_stream(spark, f"{tables_dir.rstrip('/')}/landed_payloads.parquet",
-                          spark.createDataFrame([], _LANDED_SCHEMA).schema)
+                          spark.createDataFrame([], _LANDED_SCHEMA).schema,
+                          parallelism=spark.sparkContext.defaultParallelism)
     catalog = read_table(spark, tables_dir, "road_catalog")
     q = jobs.start_payload_ingest(landed, catalog, out, f"{out}/checkpoint", ONCE)
     q.awaitTermination()
