@@ -399,8 +399,10 @@ def residual_interval(spark, tables_dir, now=None):
 def model_registry_save(spark, tables_dir, now=None):
     """Store one model row per fitted series and read the registry back."""
     _, models = _fitted(spark, tables_dir, now)
+    from roadcast.sinks.files import read_models
+
     path = _registry(spark, models)
-    return spark.read.parquet(path).select("version", "road_id", "granularity", "freq", "samples", "missing_rate")
+    return read_models(spark, path).select("version", "road_id", "granularity", "freq", "samples", "missing_rate")
 
 
 def model_registry_load(spark, tables_dir, now=None):

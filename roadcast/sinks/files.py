@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+)
 
 from roadcast.functions.schemas import FORECAST_COLUMNS, TRAFFIC_DETAIL, WEATHER_DETAIL, WEATHER_DETAIL_COLUMNS
 
@@ -79,9 +82,26 @@ def save_models(models: DataFrame, path: str) -> None:
     ok.write.mode("append").partitionBy("granularity").parquet(path)
 
 
+MODEL_TABLE = StructType([
+    StructField("version", StringType()), StructField("road_id", StringType()), StructField("freq", StringType()),
+    StructField("samples", LongType()), StructField("missing_rate", DoubleType()),
+    StructField("order", ArrayType(IntegerType())), StructField("params", ArrayType(DoubleType())),
+    StructField("sigma2", DoubleType()), StructField("aic", DoubleType()), StructField("n_obs", LongType()),
+    StructField("n_resid", LongType()), StructField("w_tail", ArrayType(DoubleType())),
+    StructField("e_tail", ArrayType(DoubleType())), StructField("y_tail", ArrayType(DoubleType())),
+    StructField("bias", DoubleType()), StructField("q_lo", DoubleType()), StructField("q_hi", DoubleType()),
+    StructField("resid_std", DoubleType()), StructField("granularity", StringType()),
+])
+
+
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    """The model table, with its declared schema (it may hold no model yet)."""
+    return spark.read.schema(MODEL_TABLE).parquet(path)
+
+
 def load_latest_models(spark: SparkSession, path: str, as_of: str | None = None) -> DataFrame:
     """The latest stored model per series (optionally the latest at or before version ``as_of``)."""
-    m = spark.read.parquet(path)
+    m = read_models(spark, path)
     if as_of is not None:
         m = m.filter(F.col("version") <= as_of)
     w = Window.partitionBy("road_id", "granularity").orderBy(F.col("version").desc())
