@@ -71,16 +71,18 @@ def series_resample(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
 def series_grid(resampled: DataFrame) -> DataFrame:
     """Every slot from a series' first to its last observed bucket, null where unobserved.
 
-    Each series (at most a few tens of thousands of slots in a history window)
-    is gathered once into a slot->speed map and expanded with ``sequence``, so
-    no join against the generated grid is needed.
+    Each observed bucket emits itself and the empty slots up to the next
+    observed bucket (found with ``lead``), so the grid is generated inside the
+    series partitioning with no join and no per-slot lookup.
     """
-    per_series = resampled.groupBy("road_id", "granularity", "step").agg(
-        F.min("slot").alias("_first"), F.max("slot").alias("_last"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "speed"))).alias("_obs"))
-    grid = per_series.select("road_id", "granularity", "step", "_obs",
-                             F.explode(F.sequence("_first", "_last", "step")).alias("slot"))
-    return grid.select("road_id", "granularity", "step", "slot", F.element_at("_obs", F.col("slot")).alias("speed"))
+    w = Window.partitionBy(*SERIES).orderBy("slot")
+    nxt = F.lead("slot").over(w)
+    spans = resampled.select("road_id", "granularity", "step", "speed", F.col("slot").alias("_obs"),
+                             F.coalesce(nxt - F.col("step"), F.col("slot")).alias("_until"))
+    grid = spans.select("road_id", "granularity", "step", "speed", "_obs",
+                        F.explode(F.sequence("_obs", "_until", "step")).alias("slot"))
+    return grid.select("road_id", "granularity", "step", "slot",
+                       F.when(F.col("slot") == F.col("_obs"), F.col("speed")).alias("speed"))
 
 
 def _series_window() -> Window:
