@@ -23,6 +23,8 @@ from roadcast.operators import speed as SP
 from roadcast.plans import forecast as FC
 from roadcast.sources.catalog import active_roads as _active_roads, catalog_free_flow
 from roadcast.sources.history import history_from_log, history_normalize as _history_normalize
+from roadcast.session import scratch_path
+from roadcast.sinks import files as sinks
 from roadcast.sources.tables import read_table, spread
 
 SETTINGS = FC.ForecastSettings()
@@ -97,7 +99,10 @@ def message_publish(spark, tables_dir):
 
 
 def raw_archive(spark, tables_dir):
-    return I.raw_archive(_t(spark, tables_dir, "landed_payloads"))
+    """Append every landed response to an archive partitioned by kind and day, and read it back."""
+    path = scratch_path(spark, "archive")
+    sinks.write_archive(I.raw_archive(_t(spark, tables_dir, "landed_payloads")), path)
+    return sinks.read_archive(spark, path)
 
 
 # ---- topic messages -----------------------------------------------------------------------------
@@ -111,11 +116,19 @@ def weather_decode(spark, tables_dir):
 
 
 def traffic_detail(spark, tables_dir):
-    return D.traffic_detail(D.traffic_decode(_t(spark, tables_dir, "traffic_messages"), fields=TRAFFIC_DETAIL_COLUMNS))
+    """Write the traffic detail table (Parquet by day, replacing the days written) and read it back."""
+    path = scratch_path(spark, "traffic-detail")
+    detail = D.traffic_detail(D.traffic_decode(_t(spark, tables_dir, "traffic_messages"), fields=TRAFFIC_DETAIL_COLUMNS))
+    sinks.write_traffic_detail(detail, path)
+    return sinks.read_traffic_detail(spark, path)
 
 
 def weather_detail(spark, tables_dir):
-    return D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
+    """Write the weather detail table (headerless CSV by day) and read it back."""
+    path = scratch_path(spark, "weather-detail")
+    detail = D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
+    sinks.write_weather_detail(detail, path)
+    return sinks.read_weather_detail(spark, path)
 
 
 def _speed_records(spark, tables_dir):
@@ -131,7 +144,10 @@ def speed_impute(spark, tables_dir):
 
 
 def minute_speed(spark, tables_dir):
-    return SP.minute_speed(_speed_records(spark, tables_dir))
+    """Write per-road, per-minute speeds (CSV with header by day) and read them back."""
+    path = scratch_path(spark, "minute-speed")
+    sinks.write_minute_speed(SP.minute_speed(_speed_records(spark, tables_dir)), path)
+    return sinks.read_minute_speed(spark, path)
 
 
 def imputation_mix(spark, tables_dir):
@@ -287,10 +303,16 @@ def model_gate(spark, tables_dir, now=None):
 
 # ---- forecast runs ---------------------------------------------------------------------------------
 
+def _stored_forecasts(spark, forecasts):
+    """Append forecasts as CSV by day and granularity (nothing when empty) and return what was written."""
+    path = scratch_path(spark, "forecasts")
+    return sinks.read_forecasts(spark, path) if sinks.write_forecasts(forecasts, path) else forecasts
+
+
 def forecast_fallback_run(spark, tables_dir, now=None):
     now = _now(spark, tables_dir, now)
     hist = history_scan(spark, tables_dir, now)
-    return FC.forecast_fallback_run(hist, _catalog_ff(spark, tables_dir), now, SETTINGS)
+    return _stored_forecasts(spark, FC.forecast_fallback_run(hist, _catalog_ff(spark, tables_dir), now, SETTINGS))
 
 
 def _run(spark, tables_dir, now):
@@ -300,7 +322,10 @@ def _run(spark, tables_dir, now):
 
 
 def forecast_run(spark, tables_dir, now=None):
-    return _run(spark, tables_dir, now).forecasts
+    """Forecast, save one model row per fitted series, append the forecasts, and return them."""
+    res = _run(spark, tables_dir, now)
+    sinks.save_models(res.models, scratch_path(spark, "models"))
+    return _stored_forecasts(spark, res.forecasts)
 
 
 def run_summary(spark, tables_dir, now=None):

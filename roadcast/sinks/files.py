@@ -13,7 +13,13 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from roadcast.functions.schemas import FORECAST_COLUMNS, TRAFFIC_DETAIL, WEATHER_DETAIL, WEATHER_DETAIL_COLUMNS
+from roadcast.functions.schemas import (
+    FORECAST, FORECAST_COLUMNS, MINUTE_SPEED, TRAFFIC_DETAIL, WEATHER_DETAIL, WEATHER_DETAIL_COLUMNS,
+)
+
+# Forecast files: data columns, then the partition columns.
+FORECAST_FILE = StructType([f for f in FORECAST.fields if f.name not in ("dt", "granularity")]
+                           + [StructField("dt", StringType()), StructField("granularity", StringType())])
 
 # CSV text for a null value.  Spark's default (an empty field) would make empty
 # text and null indistinguishable after a round trip, merging distinct keys.
@@ -50,11 +56,26 @@ def write_minute_speed(df: DataFrame, path: str) -> None:
     _replace_partitions(df, path, "csv", ["dt"], header="true", nullValue=CSV_NULL)
 
 
+def read_minute_speed(spark: SparkSession, path: str) -> DataFrame:
+    """Read minute speeds back with their declared schema."""
+    return (spark.read.schema(MINUTE_SPEED).option("header", "true").option("nullValue", CSV_NULL).csv(path)
+            .select(*MINUTE_SPEED.fieldNames()))
+
+
+ARCHIVE = StructType([StructField("archive_name", StringType()), StructField("collect_time", StringType()),
+                      StructField("payload", StringType()), StructField("kind", StringType()),
+                      StructField("dt", StringType())])
+
+
 def write_archive(df: DataFrame, path: str) -> None:
     """Append raw payloads to the archive, partitioned by kind and day."""
     df.write.mode("append").partitionBy("kind", "dt").parquet(path)
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE).parquet(path).select("kind", "dt", "archive_name", "collect_time", "payload")
+
+
 def write_forecasts(df: DataFrame, path: str) -> bool:
     """Append forecasts as CSV with header partitioned by ``dt`` and ``granularity``.
 
@@ -109,6 +130,12 @@ def load_latest_models(spark: SparkSession, path: str, as_of: str | None = None)
             .withColumn("error", F.lit(None).cast("string")))
 
 
+def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Read forecasts back with their declared schema."""
+    return (spark.read.schema(FORECAST_FILE).option("header", "true").option("nullValue", CSV_NULL).csv(path)
+            .select(*FORECAST_COLUMNS))
+
+
 def publish_text(messages: DataFrame, path: str) -> None:
     """Write message text (a ``value`` column) to a text folder standing in for a topic."""
     messages.select("value").write.mode("append").text(path)

@@ -15,9 +15,10 @@ from roadcast.functions.text import lenient_decimal, strip_or_empty, strip_ws
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the catalog CSV (UTF-8, optional BOM) with every column as text."""
-    return (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("inferSchema", False).csv(path))
+    """Read the catalog CSV (UTF-8, optional byte-order mark) with every column as text."""
+    df = (spark.read.option("header", True).option("encoding", "UTF-8")
+          .option("inferSchema", False).csv(path))
+    return df.toDF(*[c.lstrip("\ufeff").strip() for c in df.columns])
 
 
 def active_roads(catalog: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def history_scan(spark: SparkSession, path: str, now, history_days: int = 21, sn
     """
     try:
         if fmt == "csv":
-            raw = spark.read.option("header", True).schema(
+            from roadcast.sinks.files import CSV_NULL
+
+            raw = spark.read.option("header", True).option("nullValue", CSV_NULL).schema(
                 "dt string, minute_bucket string, city string, district string, road_id string, "
                 "road_name string, avg_speed string, record_count string, api_count string, "
                 "estimated_count string").csv(path)
