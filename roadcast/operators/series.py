@@ -58,9 +58,11 @@ def series_resample(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
     ``record_count`` plays no part.  A bucket whose values are all null keeps a
     row with a null speed.
     """
-    by_road = history.select("road_id", "ts", clip(F.col("avg_speed"), speed_min, speed_max).alias("v")) \
-                     .repartition("road_id")
-    per_ts = by_road.groupBy("road_id", "ts").agg(F.avg("v").alias("v"))
+    # Per-timestamp means first: a partial (map-side) aggregate shuffled on (road, ts), so a
+    # road holding a large share of the rows still spreads over many tasks.  Only then are
+    # the at most one-row-per-slot results co-located by road for the grid and the fills.
+    clipped = history.select("road_id", "ts", clip(F.col("avg_speed"), speed_min, speed_max).alias("v"))
+    per_ts = clipped.groupBy("road_id", "ts").agg(F.avg("v").alias("v")).repartition("road_id")
     per_g = per_ts.select("road_id", epoch(F.col("ts")).alias("sec"), "v",
                           F.explode(_granularity_table(granularities)).alias("_g"))
     per_g = per_g.select("road_id", "_g.granularity", "_g.step",

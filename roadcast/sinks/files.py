@@ -125,9 +125,12 @@ def load_latest_models(spark: SparkSession, path: str, as_of: str | None = None)
     m = read_models(spark, path)
     if as_of is not None:
         m = m.filter(F.col("version") <= as_of)
-    w = Window.partitionBy("road_id", "granularity").orderBy(F.col("version").desc())
-    return (m.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-            .withColumn("error", F.lit(None).cast("string")))
+    # max_by aggregates partially before the shuffle, so a series with many stored
+    # versions never has to be gathered in one task.
+    cols = [c for c in m.columns if c not in ("road_id", "granularity")]
+    latest = m.groupBy("road_id", "granularity").agg(
+        F.max_by(F.struct(*cols), F.col("version")).alias("_m"))
+    return latest.select("road_id", "granularity", "_m.*").withColumn("error", F.lit(None).cast("string"))
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:

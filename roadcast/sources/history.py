@@ -42,13 +42,17 @@ def resolve_snapshots(log_rows: DataFrame) -> DataFrame:
     """One row per minute-speed key: the latest snapshot, i.e. the highest ``record_count``.
 
     Rows of one key that share the top count (retried writes) are averaged.
-    The window and the following aggregate share one hash partitioning on the
-    key, so this costs a single shuffle.
+    The window and the following aggregate share one hash partitioning on
+    (road, minute), so this costs a single shuffle, spread by minute.
     """
-    w = Window.partitionBy(*MINUTE_KEYS)
-    top = (log_rows.withColumn("_top", F.max("record_count").over(w))
+    # ts is a function of minute_bucket, so adding it to the key leaves the groups unchanged
+    # while letting the per-(road, ts) aggregates downstream reuse this partitioning.
+    keys = [*MINUTE_KEYS, "ts"]
+    w = Window.partitionBy(*keys)
+    top = (log_rows.repartition("road_id", "ts")
+           .withColumn("_top", F.max("record_count").over(w))
            .filter(F.col("record_count").eqNullSafe(F.col("_top"))))
-    return top.groupBy(*MINUTE_KEYS).agg(F.first("ts").alias("ts"), F.avg("avg_speed").alias("avg_speed"))
+    return top.groupBy(*keys).agg(F.avg("avg_speed").alias("avg_speed"))
 
 
 def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots: str = "latest") -> DataFrame:
