@@ -214,21 +214,25 @@ def run_summary(forecasts: DataFrame, roads: DataFrame, gate: DataFrame, modelle
     """One row: rows written, roads seen, roads with output, roads that fell back, and warnings.
 
     ``roads`` has one row per road in the history window.  With no history the
-    counters are zero and the only warning is 'empty_input'.
+    counters are zero and the only warning is 'empty_input'.  Road rows and
+    warning rows are stacked and reduced by one global aggregate (no join).
     """
     per_road = forecasts.groupBy("road_id").agg(
         F.count(F.lit(1)).alias("rows"), F.bool_or("fallback_used").alias("fell_back"))
-    counts = roads.select("road_id").join(per_road, "road_id", "left").agg(
-        F.count(F.lit(1)).alias("roads_total"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_written"),
-        F.count_if(F.col("rows") > 0).alias("roads_success"),
-        F.count_if(F.coalesce(F.col("fell_back"), F.lit(False))).alias("roads_fallback"))
+    road_rows = roads.select("road_id").join(per_road, "road_id", "left").select(
+        F.lit(True).alias("is_road"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("fell_back"), F.lit(False)).alias("fell_back"), F.lit(None).cast("string").alias("warning"))
     fallen = gate.join(modelled_series, SERIES, "left_anti")
     text = F.concat_ws(" ", F.lit("fallback"), F.col("road_id"), F.col("granularity"),
                        F.coalesce(F.col("reason"), F.col("model_error"), F.lit("model_failed")))
-    warns = fallen.agg(F.sort_array(F.collect_list(text)).alias("warnings"))
-    out = counts.crossJoin(warns)
-    return out.select(
-        F.col("rows_written"), F.col("roads_total").cast("long"), F.col("roads_success").cast("long"),
-        F.col("roads_fallback").cast("long"),
-        F.when(F.col("roads_total") == 0, F.array(F.lit("empty_input"))).otherwise(F.col("warnings")).alias("warnings"))
+    warn_rows = fallen.select(F.lit(False).alias("is_road"), F.lit(0).cast("long").alias("rows"),
+                              F.lit(False).alias("fell_back"), text.alias("warning"))
+    out = road_rows.unionByName(warn_rows).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_written"),
+        F.count_if("is_road").cast("long").alias("roads_total"),
+        F.count_if(F.col("is_road") & (F.col("rows") > 0)).cast("long").alias("roads_success"),
+        F.count_if(F.col("is_road") & F.col("fell_back")).cast("long").alias("roads_fallback"),
+        F.sort_array(F.collect_list("warning")).alias("warnings"))
+    return out.select("rows_written", "roads_total", "roads_success", "roads_fallback",
+                      F.when(F.col("roads_total") == 0, F.array(F.lit("empty_input")))
+                      .otherwise(F.col("warnings")).alias("warnings"))
