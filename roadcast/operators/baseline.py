@@ -15,6 +15,7 @@ from roadcast.functions.imputation import SPEED_MAX, SPEED_MIN
 from roadcast.functions.numeric import clip, congestion_index as congestion_expr
 from roadcast.functions.timefmt import DAY_SECONDS, GRANULARITY_SECONDS, WEEK_SECONDS, from_epoch
 from roadcast.operators.series import SERIES, lag_by_seconds
+from roadcast.session import shuffle_partitions
 
 DEFAULT_STEPS = {"15m": 8, "1m": 30}
 DEFAULT_PEAK_WINDOWS = "07:00-09:00,17:00-19:00"
@@ -123,6 +124,9 @@ def baseline_residuals(filled: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
     before the first day the baseline is the median of the whole filled series.
     """
     wy, wl = normalised_weights(weights)
+    # Series-partitioned with an explicit count: the windows here and the model fits that
+    # read the result share it, and adaptive execution keeps it parallel.
+    filled = filled.repartition(shuffle_partitions(filled.sparkSession), *SERIES)
     w = Window.partitionBy(*SERIES).orderBy("slot")
     whole = Window.partitionBy(*SERIES)
     g = F.col("granularity")

@@ -289,7 +289,11 @@ def fit_models(residuals: DataFrame, specs: dict, bias_points: dict,
     number of trailing one-step residuals averaged into the bias.
     """
     _ship_by_value()
+    # An explicit partition count keeps adaptive execution from merging the fits into a
+    # few tasks: each series is one bounded group, and the fits are the costly part.
+    parts = int(residuals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (residuals.select("road_id", "granularity", "slot", "residual")
+            .repartition(parts, "road_id", "granularity")
             .groupBy("road_id", "granularity")
             .applyInPandas(_fit_group(specs, bias_points, quantiles), MODEL_SCHEMA))
 
