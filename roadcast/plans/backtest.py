@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.numeric import clip
-from roadcast.functions.timefmt import as_datetime, epoch
+from roadcast.functions.timefmt import GRANULARITY_SECONDS, as_datetime, epoch
 from roadcast.operators.baseline import fallback_forecast, fallback_interval, future_grid, seasonal_lookup
 from roadcast.operators.series import (
     SERIES, fill_interpolate, fill_seasonal, series_grid, series_profile, series_resample,
@@ -67,7 +67,11 @@ def fallback_backtest(log: DataFrame, catalog_ff: DataFrame, times, settings) ->
                            settings.speed_min, settings.speed_max)
     forecasts = fb.select(F.substring_index("road_id", _SEP, -1).alias("road"), "granularity", "predict_slot",
                           "pred_speed")
-    actual = (hist.select("road_id", epoch(F.col("ts")).alias("predict_slot"),
+    # Actual values run past the last forecast time, up to its furthest horizon.
+    horizon = max(int(k) * sec for g, sec in GRANULARITY_SECONDS.items()
+                  for k in [settings.steps.get(g, 0)])
+    later = history_from_log(log, origins[-1] + timedelta(seconds=horizon), int(span) + 2)
+    actual = (later.select("road_id", epoch(F.col("ts")).alias("predict_slot"),
                           clip(F.col("avg_speed"), settings.speed_min, settings.speed_max).alias("v"))
               .groupBy("road_id", "predict_slot").agg(F.avg("v").alias("actual")))
     paired = forecasts.join(actual.withColumnRenamed("road_id", "road"), ["road", "predict_slot"], "left")
