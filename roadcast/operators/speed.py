@@ -87,17 +87,28 @@ def imputation_mix(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_
 
 
 def traffic_rejects(messages: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX) -> DataFrame:
-    """Every traffic message with the first validation step it fails, or 'ok'."""
-    from roadcast.operators.decode import traffic_decode
-    from roadcast.functions.json import is_json_object
+    """Every traffic message with the first validation step it fails, or 'ok'.
 
-    rec = traffic_decode(messages, keep=("msg_id", "value"), fields=SPEED_FIELDS)
-    ts = parse_exact(F.col("collect_time"))
+    A message is 'malformed' exactly when its text is not a complete JSON
+    object, which the record parse already tells, so the text is parsed once.
+    """
+    from pyspark.sql.types import StructType
+
+    from roadcast.functions.json import with_parsed
+    from roadcast.functions.schemas import TRAFFIC_RECORD
+
+    schema = StructType([f for f in TRAFFIC_RECORD.fields if f.name in SPEED_FIELDS])
+    rec = with_parsed(messages.select("msg_id", "value"), F.col("value").cast("string"), schema, "_m")
+
+    def m(name: str):
+        return F.col(f"_m.{name}")
+
+    ts = parse_exact(m("collect_time"))
     speed, _ = final_speed_and_source(
-        raw_speed(F.col("speed"), lo, hi), F.col("section_status"), F.col("overall_status"),
-        F.col("overall_status_desc"), F.col("free_flow_speed"))
-    reason = (F.when(~is_json_object(F.col("value")), "malformed")
-              .when(F.col("road_id").isNull() | F.col("road_name").isNull() | F.col("dt").isNull(), "missing_field")
+        raw_speed(m("speed"), lo, hi), m("section_status"), m("overall_status"), m("overall_status_desc"),
+        m("free_flow_speed"))
+    reason = (F.when(F.col("_m").isNull(), "malformed")
+              .when(m("road_id").isNull() | m("road_name").isNull() | m("dt").isNull(), "missing_field")
               .when(ts.isNull(), "bad_time")
               .when(~F.coalesce(speed.between(lo, hi), F.lit(False)), "no_speed")
               .otherwise("ok"))
