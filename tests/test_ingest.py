@@ -103,3 +103,13 @@ def test_archive_keeps_text(spark):
     rows = {r.archive_name: r for r in raw_archive(_landed(spark)).collect()}
     assert rows["traffic_a"].payload == json.dumps(TWO_ROADS, ensure_ascii=False, indent=2)
     assert rows["traffic_a"].dt == "2026-03-02"
+
+
+def test_archive_name_is_safe(spark):
+    from roadcast.operators.ingest import archive_name
+
+    df = spark.createDataFrame([("traffic", "环城 路/东", T0), ("traffic", "  ", T0), ("weather", None, T0)],
+                               "kind string, road string, at timestamp")
+    got = [r.n for r in df.select(archive_name(F.col("kind"), F.col("road"), F.col("at")).alias("n")).collect()]
+    assert got == ["traffic_环城_路_东_20260302_080005", "traffic_unknown_road_20260302_080005",
+                   "weather_20260302_080005"]
