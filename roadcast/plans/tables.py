@@ -22,7 +22,7 @@ from roadcast.operators import series as S
 from roadcast.operators import speed as SP
 from roadcast.plans import forecast as FC
 from roadcast.sources.catalog import active_roads as _active_roads, catalog_free_flow
-from roadcast.sources.history import history_from_log, history_normalize as _history_normalize
+from roadcast.sources.history import history_normalize as _history_normalize, history_scan as read_history
 from roadcast.session import scratch_path
 from roadcast.sinks import files as sinks
 from roadcast.sources.tables import read_table, spread
@@ -53,7 +53,8 @@ def _now(spark, tables_dir, now):
 
 
 def _history(spark, tables_dir, now, snapshots="latest"):
-    return history_from_log(_t(spark, tables_dir, "minute_speed_log"), now, SETTINGS.history_days, snapshots)
+    path = f"{tables_dir.rstrip('/')}/minute_speed_log.parquet"
+    return read_history(spark, path, now, SETTINGS.history_days, snapshots)
 
 
 def _catalog_ff(spark, tables_dir):
