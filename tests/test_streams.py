@@ -1,5 +1,7 @@
 """Streams equal their batch forms across several micro-batches and a restart."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +98,35 @@ def test_watermark_bounds_state_and_drops_late_rows(spark, scratch, topic):
     total = lambda df: df.agg(F.sum("record_count")).first()[0]
     # late records past the watermark are ignored, never double counted
     assert 0 < total(final) <= total(batch)
+
+
+def test_update_log_snapshots_feed_history(spark, scratch):
+    import json
+
+    import pyarrow as pa
+
+    from roadcast.sources.history import history_scan
+
+    def msg(i, speed):
+        # a made-up traffic record for one road and minute
+        rec = {"road_id": "r1", "road_name": "Ring", "dt": "2026-03-02", "collect_time": f"2026-03-02 08:00:{i:02d}",
+               "city": "C", "district": "D", "speed": speed, "free_flow_speed": 60.0}
+        return {"msg_id": i, "topic_partition": 0, "topic_offset": i, "published_at": datetime(2026, 3, 2, 8, 0, i),
+                "value": json.dumps(rec)}
+
+    live = scratch / "topic"
+    live.mkdir()
+    schema = pa.schema([("msg_id", pa.int64()), ("topic_partition", pa.int32()), ("topic_offset", pa.int64()),
+                        ("published_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    pq.write_table(pa.Table.from_pylist([msg(1, 10.0)], schema), live / "part-000.parquet")
+    pq.write_table(pa.Table.from_pylist([msg(2, 20.0), msg(3, 30.0)], schema), live / "part-001.parquet")
+    out = str(scratch / "minute")
+    stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
+    jobs.start_minute_speed(stream, out, str(scratch / "ckpt"), ONCE).awaitTermination()
+    snaps = sorted((r.batch_id, r.avg_speed, r.record_count) for r in read_minute_snapshots(spark, out).collect())
+    assert [(s[1], s[2]) for s in snaps] == [(10.0, 1), (20.0, 3)]
+    now = "2026-03-02 09:00:00"
+    latest = history_scan(spark, out, now, fmt="csv").collect()
+    mean = history_scan(spark, out, now, fmt="csv", snapshots="mean").collect()
+    assert [r.avg_speed for r in latest] == [20.0]
+    assert sorted(r.avg_speed for r in mean) == [10.0, 20.0]
