@@ -51,10 +51,13 @@ def lag_by_seconds(value: Column, seconds: int, window: Window, granularity: Col
 
 
 def series_resample(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
-                    speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX) -> DataFrame:
+                    speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX,
+                    partitions: int | None = None) -> DataFrame:
     """Mean of per-timestamp means per left-closed bucket labelled by its start.
 
     Speeds are clipped to [speed_min, speed_max] first (null stays null).
+    ``partitions`` fixes the number of road partitions for CPU-heavy callers;
+    by default adaptive execution sizes them.
     ``record_count`` plays no part.  A bucket whose values are all null keeps a
     row with a null speed.
     """
@@ -62,7 +65,8 @@ def series_resample(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
     # road holding a large share of the rows still spreads over many tasks.  Only then are
     # the at most one-row-per-slot results co-located by road for the grid and the fills.
     clipped = history.select("road_id", "ts", clip(F.col("avg_speed"), speed_min, speed_max).alias("v"))
-    per_ts = clipped.groupBy("road_id", "ts").agg(F.avg("v").alias("v")).repartition("road_id")
+    per_ts = clipped.groupBy("road_id", "ts").agg(F.avg("v").alias("v"))
+    per_ts = per_ts.repartition(partitions, "road_id") if partitions else per_ts.repartition("road_id")
     per_g = per_ts.select("road_id", epoch(F.col("ts")).alias("sec"), "v",
                           F.explode(_granularity_table(granularities)).alias("_g"))
     per_g = per_g.select("road_id", "_g.granularity", "_g.step",

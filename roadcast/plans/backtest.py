@@ -20,6 +20,7 @@ from roadcast.operators.baseline import fallback_forecast, fallback_interval, fu
 from roadcast.operators.series import (
     SERIES, fill_interpolate, fill_seasonal, series_grid, series_profile, series_resample,
 )
+from roadcast.session import materialize, shuffle_partitions
 from roadcast.sources.history import history_from_log
 
 _SEP = "|"
@@ -44,21 +45,26 @@ def fallback_backtest(log: DataFrame, catalog_ff: DataFrame, times, settings) ->
         raise ValueError("no forecast times given")
     days = settings.history_days
     span = (origins[-1] - origins[0]).total_seconds() / 86400.0
-    hist = history_from_log(log, origins[-1], days + int(span) + 1)
+    parts = shuffle_partitions(log.sparkSession)
+    hist = history_from_log(log, origins[-1], days + int(span) + 1, partitions=parts)
     secs = [int((o - as_datetime("1970-01-01 00:00:00")).total_seconds()) for o in origins]
     peak = [s for s, o in zip(secs, origins) if is_peak(o, settings.peak_windows)]
     window = days * 86400
     ts_sec = epoch(F.col("ts"))
     mine = F.filter(F.array(*[F.lit(s).cast("long") for s in secs]),
                     lambda n: (ts_sec <= n) & (ts_sec >= n - F.lit(window)))
+    # The snapshot resolution above keeps an explicit partition count, so the copies
+    # below (which multiply the rows) are made in parallel.
     copied = hist.select(F.explode(mine).alias("origin"), "road_id", "ts", "avg_speed")
     keyed = copied.select(F.concat(F.col("origin").cast("string"), F.lit(_SEP), F.col("road_id")).alias("road_id"),
                           "ts", "avg_speed")
-    resampled = series_resample(keyed, ("15m", "1m"), settings.speed_min, settings.speed_max)
+    # Many copies of each series: keep the window work spread over all shuffle partitions.
+    resampled = series_resample(keyed, ("15m", "1m"), settings.speed_min, settings.speed_max, partitions=parts)
     wanted = (F.col("granularity") == "15m") | _origin_of(F.col("road_id")).isin(peak or [-1])
     grid = series_grid(resampled.filter(wanted))
-    filled = fill_interpolate(fill_seasonal(grid)).select(
-        *SERIES, "step", "slot", F.coalesce(F.col("interpolated"), F.lit(0.0)).alias("speed"))
+    # Read by the profile and by both lookups: materialise once.
+    filled = materialize(fill_interpolate(fill_seasonal(grid)).select(
+        *SERIES, "step", "slot", F.coalesce(F.col("interpolated"), F.lit(0.0)).alias("speed")))
     profile = series_profile(filled.withColumn("observed", F.lit(True)))
     now_sec = _origin_of(F.col("road_id"))
     future = future_grid(profile, now_sec, settings.steps)

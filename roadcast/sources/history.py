@@ -38,7 +38,7 @@ def history_window(history: DataFrame, now, history_days: int = 21) -> DataFrame
     return history.filter(F.col("ts").between(ts_literal(start), ts_literal(end)))
 
 
-def resolve_snapshots(log_rows: DataFrame) -> DataFrame:
+def resolve_snapshots(log_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per minute-speed key: the latest snapshot, i.e. the highest ``record_count``.
 
     Rows of one key that share the top count (retried writes) are averaged.
@@ -49,14 +49,22 @@ def resolve_snapshots(log_rows: DataFrame) -> DataFrame:
     # while letting the per-(road, ts) aggregates downstream reuse this partitioning.
     keys = [*MINUTE_KEYS, "ts"]
     w = Window.partitionBy(*keys)
-    top = (log_rows.repartition("road_id", "ts")
+    spread = (log_rows.repartition(partitions, "road_id", "ts") if partitions
+              else log_rows.repartition("road_id", "ts"))
+    top = (spread
            .withColumn("_top", F.max("record_count").over(w))
            .filter(F.col("record_count").eqNullSafe(F.col("_top"))))
     return top.groupBy(*keys).agg(F.avg("avg_speed").alias("avg_speed"))
 
 
-def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots: str = "latest") -> DataFrame:
-    """Typed speed history from minute-speed log rows already loaded as a DataFrame."""
+def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots: str = "latest",
+                     partitions: int | None = None) -> DataFrame:
+    """Typed speed history from minute-speed log rows already loaded as a DataFrame.
+
+    ``partitions`` fixes the partition count of the snapshot resolution, for
+    callers that multiply the rows afterwards; by default adaptive execution
+    sizes it.
+    """
     if snapshots not in ("latest", "mean"):
         raise ValueError("snapshots must be 'latest' or 'mean'")
     start, end = _window_bounds(now, history_days)
@@ -70,7 +78,7 @@ def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots
             .filter(F.col("road_id").isNotNull() & F.col("ts").isNotNull()
                     & F.col("ts").between(ts_literal(start), ts_literal(end))))
     if snapshots == "latest" and "record_count" in log_rows.columns:
-        rows = resolve_snapshots(rows)
+        rows = resolve_snapshots(rows, partitions)
     return rows.select("road_id", "road_name", "ts", F.col("avg_speed").try_cast("double").alias("avg_speed"),
                        F.lit(None).cast("double").alias("free_flow_speed"))
 
