@@ -82,11 +82,15 @@ def write_forecasts(df: DataFrame, path: str) -> bool:
     Nothing is written (not even an empty folder) when there are no rows.
     Returns whether anything was written.
     """
-    if df.isEmpty():
-        return False
-    df.select(*FORECAST_COLUMNS).write.mode("append").option("header", "true").option("nullValue", CSV_NULL) \
-      .partitionBy("dt", "granularity").csv(path)
-    return True
+    rows = df.select(*FORECAST_COLUMNS).persist()
+    try:
+        if rows.isEmpty():
+            return False
+        rows.write.mode("append").option("header", "true").option("nullValue", CSV_NULL) \
+            .partitionBy("dt", "granularity").csv(path)
+        return True
+    finally:
+        rows.unpersist()
 
 
 MODEL_COLUMNS = ["version", "road_id", "granularity", "freq", "samples", "missing_rate", "order", "params",

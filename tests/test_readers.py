@@ -39,3 +39,15 @@ def test_minute_speed_csv_round_trip_keeps_empty_text(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     history = history_scan(spark, path, "2026-03-02 09:00:00", fmt="csv")
     assert history.count() == 2
+
+
+def test_forecast_writer_writes_nothing_for_no_rows(spark, scratch):
+    from roadcast.functions.schemas import FORECAST
+    from roadcast.sinks.files import read_forecasts, write_forecasts
+
+    path = scratch / "forecasts"
+    assert write_forecasts(spark.createDataFrame([], FORECAST), str(path)) is False
+    assert not path.exists()
+    row = ("r", "n", "2026-03-02 09:00:00", 15, "15m", 50.0, 0.2, 45.0, 55.0, "fallback", True, "2026-03-02")
+    assert write_forecasts(spark.createDataFrame([row], FORECAST), str(path)) is True
+    assert [tuple(r) for r in read_forecasts(spark, str(path)).collect()] == [row]
