@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.imputation import SPEED_MAX, SPEED_MIN
 from roadcast.functions.numeric import clip, congestion_index as congestion_expr
-from roadcast.functions.timefmt import DAY_SECONDS, GRANULARITY_SECONDS, WEEK_SECONDS, from_epoch
+from roadcast.functions.timefmt import DAY_SECONDS, WEEK_SECONDS
 from roadcast.operators.series import SERIES, lag_by_seconds
 from roadcast.session import shuffle_partitions
 
@@ -162,12 +162,8 @@ def mae(pairs: DataFrame, actual: str, predicted: str, keys: list[str] | None =
     return pairs.groupBy(*(keys or [])).agg(*agg)
 
 
-def slot_text(slot: Column) -> Column:
-    return F.date_format(from_epoch(slot), "yyyy-MM-dd HH:mm:ss")
-
-
 __all__ = [
-    "DEFAULT_STEPS", "DEFAULT_PEAK_WINDOWS", "DEFAULT_WEIGHTS", "GRANULARITY_SECONDS", "peak_flag",
+    "DEFAULT_STEPS", "DEFAULT_PEAK_WINDOWS", "DEFAULT_WEIGHTS", "peak_flag",
     "future_grid", "seasonal_lookup", "weighted_baseline", "fallback_forecast", "fallback_interval",
     "congestion_index", "baseline_residuals", "model_gate", "forecast_mae", "mae",
 ]

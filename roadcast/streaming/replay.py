@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED, TRAFFIC_DETAIL_COLUMNS
+from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED
 from roadcast.session import scratch_path
 from roadcast.sinks.files import CSV_NULL, read_traffic_detail, read_weather_detail
 from roadcast.sources.tables import read_table

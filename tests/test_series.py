@@ -5,8 +5,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
-
 from roadcast.operators.series import fill_interpolate, series_fill, series_profile, series_resample
 from roadcast.sources.history import history_from_log
 

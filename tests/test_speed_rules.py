@@ -3,8 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from roadcast.operators.decode import traffic_decode
 from roadcast.operators.speed import imputation_mix, minute_speed, speed_impute, traffic_reject_report
 
