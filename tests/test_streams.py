@@ -130,3 +130,32 @@ def test_update_log_snapshots_feed_history(spark, scratch):
     mean = history_scan(spark, out, now, fmt="csv", snapshots="mean").collect()
     assert [r.avg_speed for r in latest] == [20.0]
     assert sorted(r.avg_speed for r in mean) == [10.0, 20.0]
+
+
+def test_watermark_drops_a_record_behind_it(spark, scratch):
+    import json
+
+    import pyarrow as pa
+
+    def msg(i, clock, speed):
+        # a made-up traffic record
+        rec = {"road_id": "r1", "road_name": "Ring", "dt": "2026-03-02", "collect_time": f"2026-03-02 {clock}",
+               "city": "C", "district": "D", "speed": speed, "free_flow_speed": 60.0}
+        return {"msg_id": i, "topic_partition": 0, "topic_offset": i, "published_at": datetime(2026, 3, 2, 10, 0),
+                "value": json.dumps(rec)}
+
+    schema = pa.schema([("msg_id", pa.int64()), ("topic_partition", pa.int32()), ("topic_offset", pa.int64()),
+                        ("published_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    live = scratch / "topic"
+    live.mkdir()
+    pq.write_table(pa.Table.from_pylist([msg(1, "10:00:05", 50.0)], schema), live / "part-000.parquet")
+    pq.write_table(pa.Table.from_pylist([msg(2, "10:01:00", 40.0)], schema), live / "part-001.parquet")
+    pq.write_table(pa.Table.from_pylist([msg(3, "08:00:00", 30.0), msg(4, "10:00:30", 60.0)], schema),
+                   live / "part-002.parquet")
+    out = str(scratch / "wm")
+    stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
+    jobs.start_minute_speed(stream, out, str(scratch / "ckpt"), ONCE, watermark="10 minutes").awaitTermination()
+    final = {r.minute_bucket: (r.avg_speed, r.record_count)
+             for r in final_minute_state(read_minute_snapshots(spark, out)).collect()}
+    # the 08:00 record is two hours behind the watermark and is ignored; 10:00:30 is still on time
+    assert final == {"2026-03-02 10:00:00": (55.0, 2), "2026-03-02 10:01:00": (40.0, 1)}
