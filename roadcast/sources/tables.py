@@ -17,5 +17,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     at scale; a table stored as one large row group would otherwise be parsed
     by a single task.  Use before expensive per-row work such as JSON parsing.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
