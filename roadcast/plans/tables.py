@@ -83,12 +83,27 @@ def collection_stamp(spark, tables_dir):
     return I.collection_stamp(_t(spark, tables_dir, "landed_payloads"))
 
 
+def _ingest_round(spark, tables_dir) -> str:
+    """Publish all landed payloads as one round (messages and rejects) into a new folder."""
+    from roadcast.plans.ingest import publish_round
+
+    path = scratch_path(spark, "ingest")
+    publish_round(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"), path, 0)
+    return path
+
+
 def traffic_ingest(spark, tables_dir):
-    return I.traffic_ingest(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"))
+    """Parse, quarantine, join the active catalog and publish; return the published traffic records."""
+    from roadcast.plans.ingest import published_records
+
+    return published_records(spark, _ingest_round(spark, tables_dir), "traffic")
 
 
 def weather_ingest(spark, tables_dir):
-    return I.weather_ingest(_t(spark, tables_dir, "landed_payloads"))
+    """Parse, quarantine and publish; return the published weather records."""
+    from roadcast.plans.ingest import published_records
+
+    return published_records(spark, _ingest_round(spark, tables_dir), "weather")
 
 
 def payload_rejects(spark, tables_dir):
@@ -96,7 +111,8 @@ def payload_rejects(spark, tables_dir):
 
 
 def message_publish(spark, tables_dir):
-    return I.message_publish(traffic_ingest(spark, tables_dir))
+    return I.message_publish(I.traffic_ingest(_t(spark, tables_dir, "landed_payloads"),
+                                              _t(spark, tables_dir, "road_catalog")))
 
 
 def raw_archive(spark, tables_dir):

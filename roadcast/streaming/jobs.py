@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions.schemas import MINUTE_KEYS, TRAFFIC_DETAIL_COLUMNS, WEATHER_DETAIL_COLUMNS
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
-from roadcast.operators.ingest import payload_rejects, to_message, traffic_ingest, weather_ingest
 from roadcast.operators.speed import SPEED_FIELDS, aggregate_minutes, imputed_records
+from roadcast.plans.ingest import publish_round
 from roadcast.sinks.files import CSV_NULL
-from roadcast.functions.schemas import TRAFFIC_RECORD, WEATHER_RECORD
 
 
 def _trigger(writer, trigger: dict | None):
@@ -85,18 +84,7 @@ def start_minute_speed(messages: DataFrame, output_path: str, checkpoint_path: s
 
 def _ingest_batch(catalog: DataFrame, output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            traffic = to_message(traffic_ingest(batch, catalog), TRAFFIC_RECORD).withColumn("kind", F.lit("traffic"))
-            weather = to_message(weather_ingest(batch), WEATHER_RECORD).withColumn("kind", F.lit("weather"))
-            out = traffic.unionByName(weather).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("kind", "batch_id").parquet(f"{output_path}/published"))
-            rejects = payload_rejects(batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{output_path}/rejects"))
-        finally:
-            batch.unpersist()
+        publish_round(batch, catalog, output_path, batch_id)
     return write
 
 

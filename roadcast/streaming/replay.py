@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED
+from roadcast.plans.ingest import read_published
 from roadcast.session import scratch_path
 from roadcast.sinks.files import CSV_NULL, read_traffic_detail, read_weather_detail
 from roadcast.sources.tables import read_table
@@ -83,4 +84,4 @@ def payload_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = read_table(spark, tables_dir, "road_catalog")
     q = jobs.start_payload_ingest(landed, catalog, out, f"{out}/checkpoint", ONCE)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/published").select("kind", "value")
+    return read_published(spark, out).select("kind", "value")

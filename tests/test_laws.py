@@ -92,3 +92,15 @@ def test_backtest_equals_separate_runs(spark):
             assert got[key][1] == pytest.approx(total / pairs)
         else:
             assert got[key][1] is None
+
+
+def test_ingest_job_publishes_exactly_the_ingested_records(spark):
+    from roadcast.plans import tables
+
+    root = data_root() / "odd"
+    landed = spark.read.parquet(str(root / "landed_payloads.parquet"))
+    catalog = spark.read.parquet(str(root / "road_catalog.parquet"))
+    names = [f.name for f in TRAFFIC_RECORD.fields]
+    got = tables.traffic_ingest(spark, str(root))
+    assert got.columns == names
+    assert _canon(got.collect(), names) == _canon(traffic_ingest(landed, catalog).collect(), names)
