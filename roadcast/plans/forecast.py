@@ -1,6 +1,6 @@
 """Forecast runs: fallback-only and seasonal baseline plus residual model.
 
-One plan covers every road of a granularity; nothing loops over roads on the
+One plan covers every road and granularity; nothing loops over roads on the
 driver.  The filled series are materialised once (reliable checkpoint) because
 the profile, the lookups, the residual training data and the model all read
 them.  Only the one-row summary ever reaches the driver, and only when asked.
