@@ -45,3 +45,24 @@ def test_summary_of_empty_history(spark):
     assert (s.rows_written, s.roads_total, s.roads_success, s.roads_fallback) == (0, 0, 0, 0)
     assert s.warnings == ["empty_input"]
     assert res.forecasts.count() == 0
+
+
+def test_hot_road_spreads_by_minute(spark):
+    import re
+
+    from roadcast.operators.decode import traffic_decode
+    from roadcast.operators.series import series_resample
+    from roadcast.operators.speed import SPEED_FIELDS, minute_speed
+
+    root = data_root() / "sf0.001"
+    msgs = spark.read.parquet(str(root / "traffic_messages.parquet"))
+    plan = _plan(minute_speed(traffic_decode(msgs, fields=SPEED_FIELDS)))
+    first = re.search(r"hashpartitioning\(([^)]*)\)", plan).group(1)
+    assert "minute_bucket" in first and "road_id" in first
+    assert "partial_avg" in plan  # aggregated before the shuffle
+
+    log = spark.read.parquet(str(root / "minute_speed_log.parquet"))
+    plan = _plan(series_resample(history_from_log(log, "2026-03-23 08:30:00")))
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    # raw rows move only on (road, minute); only per-minute results are grouped by road alone
+    assert any("ts" in s for s in shuffles)
