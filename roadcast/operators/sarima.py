@@ -38,6 +38,11 @@ MODEL_SCHEMA = StructType([
     StructField("resid_std", DoubleType()), StructField("error", StringType()),
 ])
 
+RESIDUAL_SCHEMA = StructType([
+    StructField("road_id", StringType()), StructField("granularity", StringType()),
+    StructField("slot", LongType()), StructField("fitted", DoubleType()), StructField("residual", DoubleType()),
+])
+
 FORECAST_SCHEMA = StructType([
     StructField("road_id", StringType()), StructField("granularity", StringType()),
     StructField("k", IntegerType()), StructField("residual_forecast", DoubleType()),
@@ -216,6 +221,8 @@ def fit_css(y: np.ndarray, order: SarimaOrder, max_iter: int = 50, tol: float =
     m = len(_diff_poly(order)) - 1
     return {
         "params": x, "sigma2": sigma2, "aic": aic, "resid": e,
+        # e[i] is the one-step error of y[start + i]
+        "start": len(y) - len(e),
         "w_tail": w[len(w) - (len(ar_poly) - 1):] if len(ar_poly) > 1 else w[:0],
         "e_tail": e[len(e) - (len(ma_poly) - 1):] if len(ma_poly) > 1 else e[:0],
         "y_tail": y[len(y) - m:] if m else y[:0],
@@ -298,6 +305,37 @@ def fit_models(residuals: DataFrame, specs: dict, bias_points: dict,
             .applyInPandas(_fit_group(specs, bias_points, quantiles), MODEL_SCHEMA))
 
 
+def _residual_group(specs: dict):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("slot")
+        cols = [f.name for f in RESIDUAL_SCHEMA.fields]
+        try:
+            y = pdf["residual"].to_numpy(dtype=float)
+            res = fit_css(y, specs[pdf["granularity"].iloc[0]])
+        except Exception:
+            return pd.DataFrame([], columns=cols)
+        e, start = res["resid"], res["start"]
+        out = pdf.iloc[start:][["road_id", "granularity", "slot"]].copy()
+        out["fitted"] = y[start:] - e
+        out["residual"] = e
+        return out[cols]
+
+    return run
+
+
+def model_residuals(residuals: DataFrame, specs: dict) -> DataFrame:
+    """One-step residuals and fitted values of each series' model, per slot after its start-up slots.
+
+    Series whose fit fails give no rows (their model row carries the error).
+    """
+    _ship_by_value()
+    parts = int(residuals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (residuals.select("road_id", "granularity", "slot", "residual")
+            .repartition(parts, "road_id", "granularity")
+            .groupBy("road_id", "granularity")
+            .applyInPandas(_residual_group(specs), RESIDUAL_SCHEMA))
+
+
 def forecast_models(models: DataFrame, steps: dict) -> DataFrame:
     """Residual forecasts for k = 1..steps per model row, computed from the stored tails only."""
     steps = dict(steps)

@@ -62,3 +62,19 @@ def test_seasonal_model_fits_and_forecasts_finite():
     assert np.all(np.abs(res["params"]) < 1)
     fc = forecast_state(order, res["params"], res["w_tail"], res["e_tail"], res["y_tail"], 8)
     assert np.all(np.isfinite(fc)) and np.max(np.abs(fc)) < 20
+
+
+def test_one_step_residuals_per_slot(spark):
+    from roadcast.operators.sarima import model_residuals
+
+    y = _arma(400, 0.6, 0.0, seed=5)
+    rows = [("r", "15m", 900 * i, float(v)) for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "road_id string, granularity string, slot long, residual double")
+    order = SarimaOrder.of((1, 0, 0))
+    phi = fit_css(y, order)["params"][0]
+    got = model_residuals(df, {"15m": order}).orderBy("slot").collect()
+    assert len(got) == 399 and got[0].slot == 900
+    for r in got[:5] + got[-5:]:
+        i = r.slot // 900
+        assert r.residual == pytest.approx(y[i] - phi * y[i - 1])
+        assert r.fitted + r.residual == pytest.approx(y[i])
