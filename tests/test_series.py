@@ -101,3 +101,22 @@ def test_latest_snapshot_against_mean(spark):
     latest = series_resample(history_from_log(log, now), ["1m"]).collect()
     mean = series_resample(history_from_log(log, now, snapshots="mean"), ["1m"]).collect()
     assert latest[0].speed == pytest.approx(20.0) and mean[0].speed == pytest.approx(15.0)
+
+
+def test_interpolation_matches_numpy_on_random_gaps(spark):
+    rng = np.random.default_rng(4)
+    rows, want = [], {}
+    for s in range(20):
+        n = int(rng.integers(1, 60))
+        vals = np.where(rng.random(n) < 0.6, np.nan, rng.normal(50, 10, n))
+        known = ~np.isnan(vals)
+        idx = np.arange(n)
+        filled = np.interp(idx, idx[known], vals[known]) if known.any() else np.full(n, np.nan)
+        for i in range(n):
+            rows.append((f"r{s}", "15m", 900 * i, None if np.isnan(vals[i]) else float(vals[i])))
+            want[(f"r{s}", 900 * i)] = None if np.isnan(filled[i]) else float(filled[i])
+    df = spark.createDataFrame(rows, "road_id string, granularity string, slot long, seasonal double")
+    got = {(r.road_id, r.slot): r.interpolated for r in fill_interpolate(df).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (got[k] is None) if v is None else got[k] == pytest.approx(v)
