@@ -83,12 +83,13 @@ def collection_stamp(spark, tables_dir):
     return I.collection_stamp(_t(spark, tables_dir, "landed_payloads"))
 
 
-def _ingest_round(spark, tables_dir) -> str:
-    """Publish all landed payloads as one round (messages and rejects) into a new folder."""
+def _ingest_round(spark, tables_dir, kind: str) -> str:
+    """Publish the landed payloads of one kind as one round (messages and rejects) into a new folder."""
     from roadcast.plans.ingest import publish_round
 
     path = scratch_path(spark, "ingest")
-    publish_round(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"), path, 0)
+    publish_round(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"), path, 0,
+                  kinds=(kind,))
     return path
 
 
@@ -96,14 +97,14 @@ def traffic_ingest(spark, tables_dir):
     """Parse, quarantine, join the active catalog and publish; return the published traffic records."""
     from roadcast.plans.ingest import published_records
 
-    return published_records(spark, _ingest_round(spark, tables_dir), "traffic")
+    return published_records(spark, _ingest_round(spark, tables_dir, "traffic"), "traffic")
 
 
 def weather_ingest(spark, tables_dir):
     """Parse, quarantine and publish; return the published weather records."""
     from roadcast.plans.ingest import published_records
 
-    return published_records(spark, _ingest_round(spark, tables_dir), "weather")
+    return published_records(spark, _ingest_round(spark, tables_dir, "weather"), "weather")
 
 
 def payload_rejects(spark, tables_dir):
