@@ -40,9 +40,26 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def latest_logged_minute(spark: SparkSession, tables_dir: str) -> datetime:
-    """The latest minute of the log that parses exactly; the default replay time."""
+    """The latest minute of the log that parses exactly; the default replay time.
+
+    The latest day partition is found first, then only the last days are
+    searched for the latest minute, so the scan is pruned by ``dt`` rather
+    than reading every minute ever logged.
+    """
+    from datetime import timedelta
+
     log = _t(spark, tables_dir, "minute_speed_log")
-    row = log.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
+    last_dt = log.agg(F.max("dt").alias("d")).first()["d"]
+    recent = log
+    if last_dt is not None:
+        try:
+            floor = (datetime.strptime(last_dt, "%Y-%m-%d") - timedelta(days=2)).strftime("%Y-%m-%d")
+            recent = log.filter(F.col("dt") >= floor)
+        except ValueError:
+            recent = log
+    row = recent.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
+    if (row is None or row["m"] is None) and recent is not log:
+        row = log.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
     if row is None or row["m"] is None:
         raise ValueError("the minute-speed log has no parseable minute")
     return row["m"].replace(tzinfo=None)
