@@ -104,3 +104,18 @@ def test_ingest_job_publishes_exactly_the_ingested_records(spark):
     got = tables.traffic_ingest(spark, str(root))
     assert got.columns == names
     assert _canon(got.collect(), names) == _canon(traffic_ingest(landed, catalog).collect(), names)
+
+
+def test_rerunning_a_round_replaces_it(spark, scratch):
+    from roadcast.plans.ingest import publish_round, read_published, read_rejects
+
+    root = data_root() / "odd"
+    landed = spark.read.parquet(str(root / "landed_payloads.parquet"))
+    catalog = spark.read.parquet(str(root / "road_catalog.parquet"))
+    out = str(scratch / "round")
+    publish_round(landed, catalog, out, 7)
+    first = (read_published(spark, out).count(), read_rejects(spark, out).count())
+    publish_round(landed, catalog, out, 7)  # a retry of the same round
+    assert (read_published(spark, out).count(), read_rejects(spark, out).count()) == first
+    publish_round(landed, catalog, out, 8)  # the next round adds its own partitions
+    assert read_published(spark, out).count() == 2 * first[0]
