@@ -106,7 +106,7 @@ def test_mae_skips_missing_pairs(spark):
     assert empty.pairs == 0 and empty.mae is None
 
 
-def test_pipeline_case_models_every_series(spark):
+def test_one_road_end_to_end_models_every_series(spark):
     """One road, one row per minute for 16.35 days, AR(1) residual models at both granularities."""
     start = datetime(2026, 4, 1)
     points = [(start + timedelta(minutes=i), 45 + 8 * math.sin(i / 20)) for i in range(23551)]
