@@ -41,16 +41,19 @@ REPLY_ARROW = pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("bucket",
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as byte planes, least significant first, without the planes that are all zero."""
+    """Integers as compressed byte planes, least significant first, without the planes that are all zero."""
     values = np.ascontiguousarray(values, dtype=np.uint64)
     width = (int(values.max()).bit_length() + 7) // 8 if len(values) else 0
-    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
 
 
 def unpack(data: bytes, n: int) -> np.ndarray:
     out = np.zeros((n, 8), dtype=np.uint8)
     width = data[0]
-    out[:, :width] = np.frombuffer(data, np.uint8, n * width, 1).reshape(width, n).T
+    if n and width:
+        planes = pa.decompress(memoryview(data)[1:], n * width, "zstd", asbytes=True)
+        out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, n).T
     return out.view(np.uint64).reshape(-1)
 
 
