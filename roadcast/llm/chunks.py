@@ -28,13 +28,13 @@ CHUNK_BYTES = 8 << 20
 #: Text bytes per bucket of hashes; with more input there are more buckets, not larger ones.
 BUCKET_BYTES = 12 << 20
 
-CHUNK = "chunk bigint, n_bytes bigint, ids array<bigint>, flags array<boolean>, sizes array<bigint>, text binary"
+CHUNK = "chunk bigint, n_bytes bigint, ids array<bigint>, flags array<boolean>, sizes array<bigint>, text binary, rest binary"
 PIECE = "bucket bigint, chunk bigint, kind int, keys binary, vals array<binary>"
 REPLY = "chunk bigint, kind int, bucket bigint, vals binary"
 
 _CHUNK_ARROW = pa.schema([
     ("chunk", pa.int64()), ("n_bytes", pa.int64()), ("ids", pa.list_(pa.int64())), ("flags", pa.list_(pa.bool_())),
-    ("sizes", pa.list_(pa.int64())), ("text", pa.binary())])
+    ("sizes", pa.list_(pa.int64())), ("text", pa.binary()), ("rest", pa.binary())])
 PIECE_ARROW = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("kind", pa.int32()), ("keys", pa.binary()),
                          ("vals", pa.list_(pa.binary()))])
 REPLY_ARROW = pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("bucket", pa.int64()), ("vals", pa.binary())])
@@ -66,16 +66,18 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data[8:], int.from_bytes(data[:8], "little")), dtype=np.uint64)
 
 
-def write_chunks(docs: DataFrame, label: str, flag: Column | None = None,
-                 chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
+def write_chunks(docs: DataFrame, label: str, flag: Column | None = None, chunk_bytes: int = CHUNK_BYTES,
+                 with_rest: bool = False) -> tuple[DataFrame, int]:
     """Store ``docs`` (``doc_id``, ``text``) as a table of chunks; return it and its bytes of text.
 
-    ``flag`` is an optional boolean column kept with each document.
+    ``flag`` is an optional boolean column kept with each document, and
+    ``with_rest`` keeps all columns but the text, whatever their names.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, label)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       (F.lit(False) if flag is None else F.coalesce(flag, F.lit(False))).alias("flag"))
+                       (F.lit(False) if flag is None else F.coalesce(flag, F.lit(False))).alias("flag"),
+                       *([F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")] if with_rest else []))
     rows.mapInArrow(lambda batches: _to_chunks(batches, chunk_bytes), CHUNK).write.parquet(path)
     chunks = spark.read.schema(CHUNK).parquet(path)
     return chunks, chunks.agg(F.sum("n_bytes")).first()[0] or 0
@@ -104,7 +106,15 @@ def _chunk(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
                                         table.column("doc_id").combine_chunks()),
         "flags": pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()),
                                           table.column("flag").combine_chunks()),
-        "sizes": [np.diff(bounds)], "text": [packed]}, schema=_CHUNK_ARROW)
+        "sizes": [np.diff(bounds)], "text": [packed],
+        "rest": [_stored(table.select(["rest"])) if "rest" in table.column_names else None]}, schema=_CHUNK_ARROW)
+
+
+def _stored(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
 
 
 class Chunk:
@@ -114,9 +124,14 @@ class Chunk:
         self.number, self.ids = row["chunk"], row["ids"]
         self.flags = np.array(row["flags"], dtype=bool)
         self.bounds = np.concatenate([[0], np.cumsum(np.array(row["sizes"], dtype=np.int64))]).astype(np.int64)
-        n = row["n_bytes"]
+        self.stored, n = row["rest"], row["n_bytes"]
         self.data = np.frombuffer(pa.decompress(row["text"], n, "zstd", asbytes=True) if n else b"", np.uint8)
 
+    def rest(self) -> pa.Table:
+        """The other columns of the documents, if the chunk was stored with them."""
+        column = pa.ipc.open_stream(self.stored).read_all().column("rest").combine_chunks()
+        return pa.Table.from_arrays(column.flatten(), names=[f.name for f in column.type])
+
 
 def rows_of(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
     for i in range(table.num_rows):

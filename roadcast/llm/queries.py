@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm import bpe, decontaminate, katz, repeats, warc
+from roadcast.llm import bpe, decontaminate, katz, near_copies, neighbours, repeats, toxicity, warc
 from roadcast.session import scratch_path
 from roadcast.sources.tables import read_table
 
@@ -36,10 +36,31 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier documents hold."""
-    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), with_text=False).drop("kept")
+    return repeats.report_repeats(read_table(spark, tables_dir, "documents"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each document repeats benchmark items, and whether it counts as contaminated."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return decontaminate.report(decontaminate.find(docs, read_table(spark, tables_dir, "benchmark")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by nearly equal sets of word pairs."""
+    return near_copies.group(read_table(spark, tables_dir, "documents"), width=2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a classifier learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _fold("doc_id", 3) == 1
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    scored = toxicity.add_scores(docs.select("doc_id", "lang", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+                         toxicity.rejected(model).alias("rejected"))

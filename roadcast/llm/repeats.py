@@ -26,12 +26,12 @@ each other.  Only ``doc_id`` and ``text`` are used.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from roadcast.llm import chunks as C
 from roadcast.llm.words import BLOCK, running_hash, span_hash
@@ -41,7 +41,7 @@ SEED = 24
 #: Smaller than for words: there is a fingerprint per byte, not per word.
 CHUNK_BYTES = 4 << 20
 
-KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
+REMOVED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 _NO_ID = np.iinfo(np.int64).max
 _SEEDS, _SEGMENTS, _WINDOWS = 1, 2, 3
 
@@ -234,13 +234,10 @@ def _spans(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(begins))[bounds])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True) -> DataFrame:
-    """Each document of ``docs`` (``doc_id``, ``text``) without the passages of earlier ones.
-
-    Returns ``KEPT``: what was removed, and the kept bytes (null unless
-    ``with_text``), which may begin or end inside a character.
-    """
-    chunks, n_bytes = C.write_chunks(docs, "repeats-documents", chunk_bytes=CHUNK_BYTES)
+def _searched(docs: DataFrame, length: int, with_rest: bool, schema: str | StructType,
+              kept: Callable[[C.Chunk, np.ndarray], pa.Table]) -> DataFrame:
+    """``kept`` of every chunk and the marks of its repeated bytes."""
+    chunks, n_bytes = C.write_chunks(docs, "repeats-documents", chunk_bytes=CHUNK_BYTES, with_rest=with_rest)
     bits = C.bucket_bits(n_bytes)
 
     def ask_seeds(chunk):
@@ -257,21 +254,44 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
         keys, ids = earliest(hashes, search.segments.doc[owners])
         return pa.Table.from_batches([C.pieces(chunk.number, _WINDOWS, keys, bits, ids.view(np.uint64))])
 
-    def kept(chunk, told):
-        marks = Search(chunk, told, bits, length).removed()
-        texts = [chunk.data[i:j][~marks[i:j]].tobytes() for i, j in zip(chunk.bounds, chunk.bounds[1:])]
-        sizes = np.diff(chunk.bounds)
+    def answered(pieces: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return pieces.groupBy("bucket").applyInArrow(answer, C.REPLY)
+
+    told = answered(C.ask(chunks, ask_seeds), _answer_seeds)
+    for question, answer in ((ask_segments, _answer_segments), (ask_windows, _answer_windows)):
+        told = told.unionByName(answered(C.with_replies(chunks, told, question, C.PIECE), answer))
+    return C.with_replies(chunks, told, lambda chunk, replies: kept(chunk, Search(chunk, replies, bits, length).removed()), schema)
+
+
+def _kept_texts(chunk: C.Chunk, marks: np.ndarray) -> list[bytes]:
+    return [chunk.data[i:j][~marks[i:j]].tobytes() for i, j in zip(chunk.bounds, chunk.bounds[1:])]
+
+
+def report_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What ``REMOVED`` says of every document of ``docs`` (``doc_id``, ``text``): how much goes, and a digest of the rest."""
+    def kept(chunk, marks):
+        texts, sizes = _kept_texts(chunk, marks), np.diff(chunk.bounds)
         return pa.Table.from_pydict({
             "doc_id": pa.array(chunk.ids, pa.int64()), "n_bytes": sizes,
             "n_removed": sizes - np.array([len(x) for x in texts], dtype=np.int64),
             "n_spans": _spans(marks, chunk.bounds).astype(np.int64),
-            "kept_sha256": [sha256(x).hexdigest() for x in texts],
-            "kept": pa.array(texts if with_text else [None] * len(texts), pa.binary())})
+            "kept_sha256": [sha256(x).hexdigest() for x in texts]})
 
-    def answered(pieces: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return pieces.groupBy("bucket").applyInArrow(answer, C.REPLY)
+    return _searched(docs, length, False, REMOVED, kept)
 
-    told = answered(C.ask(chunks, ask_seeds), _answer_seeds)
-    for question, answer in ((ask_segments, _answer_segments), (ask_windows, _answer_windows)):
-        told = reduce(DataFrame.unionByName, [told, answered(C.with_replies(chunks, told, question, C.PIECE), answer)])
-    return C.with_replies(chunks, told, kept, KEPT)
+
+def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with all columns, their texts without the repeated passages.
+
+    A character that is cut through goes as a whole.  Documents of which only
+    white space is left go; those that had nothing to cut stay as they are.
+    """
+    columns = docs.columns
+
+    def kept(chunk, marks):
+        texts = [x.decode(errors="ignore") for x in _kept_texts(chunk, marks)]
+        cut = np.diff(np.append(0, np.cumsum(marks))[chunk.bounds]) > 0
+        table = chunk.rest().append_column("text", pa.array(texts, pa.string()))
+        return table.select(columns).filter(pa.array([bool(x.strip()) or not c for x, c in zip(texts, cut)], pa.bool_()))
+
+    return _searched(docs, length, True, docs.schema, kept)
