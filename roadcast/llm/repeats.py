@@ -187,8 +187,10 @@ class Search:
         within = np.arange(len(owners)) - np.searchsorted(owners, owners)
         starts = np.concatenate([s.first[whole], (s.first[owners] + within)[repeated]])
         ends = np.concatenate([(s.first + s.windows)[whole], (s.first[owners] + within)[repeated] + 1]) + s.length - 1
-        n = len(s.chunk.data) + 1
-        return np.cumsum(np.bincount(starts, minlength=n) - np.bincount(ends, minlength=n))[:-1] > 0
+        cover = np.zeros(len(s.chunk.data) + 1, dtype=np.int32)
+        np.add.at(cover, starts, 1)
+        np.subtract.at(cover, ends, 1)
+        return np.cumsum(cover, dtype=np.int32, out=cover)[:-1] > 0
 
 
 def _answer_seeds(table: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 LONG_WORD = 256
 #: Bytes hashed at once: bounds the 8-byte work arrays, whatever a text's length.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
