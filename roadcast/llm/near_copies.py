@@ -8,8 +8,8 @@ times in a million.  Meeting documents are then compared on their full sets.
 Documents with equal sets count as one from the start.  A bucket of many
 documents is not compared pair by pair: each is compared with the bucket's
 *hub*, of which a group has several in its different bands, and what that links
-is one component.  Only members of a bucket that are still in different
-components are then compared with each other, so no link that joins two
+is one component.  Members still outside the bucket's largest component are then
+searched in it, and compared with each other.  So no link that joins two
 components is lost, and a large group costs a few comparisons per member.
 
 A document with fewer words than a shingle has its whole sequence as one.  Null
@@ -34,6 +34,8 @@ from roadcast.session import materialize, scratch_path
 BANDS, ROWS = 40, 6
 SIMILARITY = 80  # per cent
 HUBS = 8
+#: Documents of a component that one task compares with others.
+BLOCK = 2000
 
 SKETCH = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"
 _SKETCH_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()),
@@ -104,6 +106,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _between(held: DataFrame, asking: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
+    """Links from ``asking`` to ``held`` documents with the same ``place`` but another ``component``.
+
+    Each asking document gets one link to every component that it has any with.
+    Both sides come in blocks of about ``BLOCK`` documents, and a block's sets are
+    searched through one index of their shingles, so no pair becomes a row.
+    """
+    counts = (held.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
+              .join(asking.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("m")), "place"))
+
+    def dealt(df: DataFrame, own: str, own_n: str, other: str, other_n: str):
+        blocks = df.join(counts, "place").join(sets, "doc_id").select(
+            "place", F.pmod(F.xxhash64("doc_id"), F.col(own_n)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_n) - 1)).alias(other), "doc_id", "component", "members")
+        # New aliases, since both sides stem from the same tables.
+        return blocks.select(*[F.col(c).alias(c) for c in ("place", "i", "j", "doc_id", "component", "members")]).groupBy("place", "i", "j")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        pairs = _first_links(left, right, per_cent) if left.num_rows and right.num_rows else []
+        return pa.Table.from_pydict({"a": [min(p) for p in pairs], "b": [max(p) for p in pairs]},
+                                    schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return (dealt(held, "i", "n", "j", "m").cogroup(dealt(asking, "j", "m", "i", "n"))
+            .applyInArrow(search, "a bigint, b bigint"))
+
+
+def _first_links(held: pa.Table, asking: pa.Table, per_cent: int) -> list[tuple[int, int]]:
+    ids, labels = held["doc_id"].to_numpy(), held["component"].to_numpy()
+    sets = [unpack_sorted(x.as_py()) for x in held["members"]]
+    sizes = np.array([len(x) for x in sets])
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    links = []
+    for doc, label, packed in zip(*(asking[c].to_pylist() for c in ("doc_id", "component", "members"))):
+        own = unpack_sorted(packed)
+        low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+        both = np.bincount(np.concatenate([owner[i:j] for i, j in zip(low, high)]), minlength=len(sets))
+        near = np.flatnonzero((100 * both >= per_cent * (sizes + len(own) - both)) & (labels != label))
+        links.extend((doc, int(ids[near[k]])) for k in np.unique(labels[near], return_index=True)[1])
+    return links
+
+
 def _pair(x: str, y: str):
     return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
@@ -142,15 +187,32 @@ def group(docs: DataFrame, width: int = 5, per_cent: int = SIMILARITY) -> DataFr
     links = materialize(_similar(checked, sets, per_cent))
     found = connected_components(links)
     placed = (met.join(found.withColumnRenamed("node", "member"), "member", "left")
-              .withColumn("component", F.coalesce("component", "member")))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("several"))
+              .select("bucket", "member", F.coalesce("component", "member").alias("component")))
+    main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+            .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("several"))
             .filter("several > 1").drop("several"))
-    split = placed.join(main, "bucket")
-    apart = (split.filter("component != main").select("bucket", F.col("member").alias("x"), F.col("component").alias("cx"))
-             .join(split.select("bucket", F.col("member").alias("y"), F.col("component").alias("cy")), "bucket")
-             .filter("cx != cy").select(*_pair("x", "y")).distinct().join(checked, ["a", "b"], "left_anti"))
-    more = materialize(_similar(apart, sets, per_cent))
+    others = materialize(placed.join(main, "bucket").filter("component != main"))
+
+    # Members outside a bucket's main component look for a link into it.  If that is one document, they may have met it.
+    asking = others.select(F.col("member").alias("doc_id"), "component", F.col("main").alias("place")).distinct()
+    several = found.select(F.col("component").alias("place")).distinct().withColumn("several", F.lit(True))
+    met_it = checked.unionByName(checked.select(F.col("b").alias("a"), F.col("a").alias("b"))).toDF("doc_id", "place")
+    asking = asking.join(several, "place", "left")
+    asking = asking.filter("several").unionByName(asking.filter("several is null").join(met_it, ["doc_id", "place"], "left_anti"))
+    places = asking.select("place").distinct()
+    held = places.join(found.select(F.col("node").alias("doc_id"), "component", F.col("component").alias("place")), "place", "left")
+    held = held.select("place", *[F.coalesce(c, "place").alias(c) for c in ("doc_id", "component")])
+    more = materialize(_between(held, asking.drop("several"), sets, per_cent))
+    if not more.isEmpty():
+        links = materialize(links.unionByName(more))
+        found = connected_components(links)
+
+    # They have not met each other yet.
+    others = (others.select(F.col("bucket").alias("place"), F.col("member").alias("doc_id"))
+              .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    apart = others.groupBy("place").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("place")
+    others = materialize(others.join(apart, "place", "left_semi"))
+    more = materialize(_between(others, others, sets, per_cent))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
