@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _CORRUPT = "_corrupt_text"
+#: Text such as "NaN" or "Infinity" is not a number.
+NUMBERS = {"allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a complete JSON object; truncated, non-object or blank text is false."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    # The parser stops at the object's end, so what follows it must be looked at too.
+    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -23,8 +26,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     came from a wrong-typed field).  Well-formed text is parsed only once.
     """
     flagged = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
-    parsed = F.from_json(text, flagged, {"columnNameOfCorruptRecord": _CORRUPT})
-    complete = parsed.getField(_CORRUPT).isNull() | is_json_object(text)
+    parsed = F.from_json(text, flagged, {"columnNameOfCorruptRecord": _CORRUPT, **NUMBERS})
+    complete = text.rlike(r"\}\s*$") & (parsed.getField(_CORRUPT).isNull() | is_json_object(text))
     return F.when(parsed.isNotNull() & complete, parsed)
 
 

@@ -126,13 +126,9 @@ def difference(y: np.ndarray, order: SarimaOrder) -> np.ndarray:
 
 
 def css_residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray) -> np.ndarray:
-    """One-step errors e_t for t >= max AR lag, with earlier errors taken as zero."""
-    t0 = len(ar_poly) - 1
-    n = len(w)
-    if n <= t0:
-        return np.zeros(0)
+    """One-step errors of every slot, with values and errors before the start taken as zero."""
     # AR part, vectorised: sum_k ar_poly[k] * w[t-k]
-    x = np.convolve(w, ar_poly, mode="valid") if t0 else w.copy()
+    x = np.convolve(w, ar_poly)[:len(w)] if len(w) else np.zeros(0)
     lags = [(j, float(ma_poly[j])) for j in range(1, len(ma_poly)) if ma_poly[j] != 0.0]
     if not lags:
         return x

@@ -173,13 +173,11 @@ def free_flow_resolve(profile: DataFrame, history: DataFrame, catalog_ff: DataFr
     Each tier counts only when positive.  The history tier takes the value of
     the row with the greatest (ts, value) among non-null ones.
     """
-    from roadcast.session import broadcast_if_small
-
     hist = (history.filter(F.col("free_flow_speed").isNotNull())
             .groupBy("road_id").agg(F.max(F.struct("ts", "free_flow_speed")).alias("_h"))
             .select("road_id", F.col("_h.free_flow_speed").alias("history_free_flow")))
     df = (profile.select(*SERIES, "p90_speed")
-          .join(broadcast_if_small(catalog_ff), "road_id", "left")
+          .join(catalog_ff, "road_id", "left")
           .join(hist, "road_id", "left"))
     tiers = [("catalog", F.col("catalog_free_flow")), ("history", F.col("history_free_flow")),
              ("percentile", F.col("p90_speed"))]

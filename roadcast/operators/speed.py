@@ -14,7 +14,6 @@ from roadcast.functions.imputation import ESTIMATE_RULES, SPEED_MAX, SPEED_MIN,
 from roadcast.functions.numeric import congestion_index
 from roadcast.functions.schemas import MINUTE_KEYS
 from roadcast.functions.timefmt import MINUTE_FORMAT, parse_exact
-from roadcast.session import broadcast_if_small
 
 ESTIMATE_LABELS = [r[0] for r in ESTIMATE_RULES]
 
@@ -130,6 +129,6 @@ def current_congestion(history: DataFrame, catalog_ff: DataFrame) -> DataFrame:
     per_ts = (history.filter(F.col("avg_speed").isNotNull() & F.col("road_id").isNotNull())
               .groupBy("road_id", "ts").agg(F.avg("avg_speed").alias("speed")))
     latest = per_ts.groupBy("road_id").agg(F.max_by(F.struct("ts", "speed"), "ts").alias("_l"))
-    out = latest.select("road_id", "_l.ts", "_l.speed").join(broadcast_if_small(catalog_ff), "road_id", "left")
+    out = latest.select("road_id", "_l.ts", "_l.speed").join(catalog_ff, "road_id", "left")
     return out.select("road_id", "ts", "speed", F.col("catalog_free_flow").alias("free_flow_speed"),
                       congestion_index(F.col("speed"), F.col("catalog_free_flow")).alias("congestion_index"))

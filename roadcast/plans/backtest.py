@@ -71,7 +71,7 @@ def fallback_backtest(log: DataFrame, catalog_ff: DataFrame, times, settings) ->
     stats = profile.select(*SERIES, "median_speed", "std_speed", "slots")
     fb = fallback_interval(fallback_forecast(seasonal_lookup(future, filled, now_sec).join(stats, SERIES, "left")),
                            settings.speed_min, settings.speed_max)
-    forecasts = fb.select(F.substring_index("road_id", _SEP, -1).alias("road"), "granularity", "predict_slot",
+    forecasts = fb.select(F.expr(f"substring(road_id, instr(road_id, '{_SEP}') + 1)").alias("road"), "granularity", "predict_slot",
                           "pred_speed")
     # Actual values run past the last forecast time, up to its furthest horizon.
     horizon = max(int(k) * sec for g, sec in GRANULARITY_SECONDS.items()

@@ -18,6 +18,7 @@ from roadcast.functions.timefmt import MINUTE_FORMAT, parse_exact
 from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
 from roadcast.operators import ingest as I
+from roadcast.operators import reports as RP
 from roadcast.operators import series as S
 from roadcast.operators import speed as SP
 from roadcast.plans import forecast as FC
@@ -42,24 +43,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def latest_logged_minute(spark: SparkSession, tables_dir: str) -> datetime:
     """The latest minute of the log that parses exactly; the default replay time.
 
-    The latest day partition is found first, then only the last days are
-    searched for the latest minute, so the scan is pruned by ``dt`` rather
-    than reading every minute ever logged.
+    The whole log is searched, since a day partition may hold other days' minutes.
+    Pass ``now`` to jobs that should not read it all.
     """
-    from datetime import timedelta
-
     log = _t(spark, tables_dir, "minute_speed_log")
-    last_dt = log.agg(F.max("dt").alias("d")).first()["d"]
-    recent = log
-    if last_dt is not None:
-        try:
-            floor = (datetime.strptime(last_dt, "%Y-%m-%d") - timedelta(days=2)).strftime("%Y-%m-%d")
-            recent = log.filter(F.col("dt") >= floor)
-        except ValueError:
-            recent = log
-    row = recent.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
-    if (row is None or row["m"] is None) and recent is not log:
-        row = log.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
+    row = log.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
     if row is None or row["m"] is None:
         raise ValueError("the minute-speed log has no parseable minute")
     return row["m"].replace(tzinfo=None)
@@ -129,8 +117,11 @@ def payload_rejects(spark, tables_dir):
 
 
 def message_publish(spark, tables_dir):
-    return I.message_publish(I.traffic_ingest(_t(spark, tables_dir, "landed_payloads"),
-                                              _t(spark, tables_dir, "road_catalog")))
+    """Publish traffic records as message text to a text folder, and read it back."""
+    path = scratch_path(spark, "traffic-topic")
+    sinks.publish_text(I.message_publish(I.traffic_ingest(_t(spark, tables_dir, "landed_payloads"),
+                                                          _t(spark, tables_dir, "road_catalog"))), path)
+    return spark.read.text(path)
 
 
 def raw_archive(spark, tables_dir):
@@ -190,7 +181,20 @@ def imputation_mix(spark, tables_dir):
 
 
 def traffic_reject_report(spark, tables_dir):
-    return SP.traffic_reject_report(_t(spark, tables_dir, "traffic_messages"))
+    """Store each rejected message's id and reason, and count messages by reason."""
+    path = scratch_path(spark, "traffic-rejects")
+    rejects = SP.traffic_rejects(_t(spark, tables_dir, "traffic_messages"))
+    rejects.withColumn("rejected", F.col("reason") != "ok").write.partitionBy("rejected").parquet(path)
+    return spark.read.parquet(path).groupBy("reason").agg(F.count("*").alias("messages"))
+
+
+def weather_hourly(spark, tables_dir):
+    detail = D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
+    return RP.weather_hourly(detail)
+
+
+def road_name_variants(spark, tables_dir):
+    return RP.road_name_variants(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"))
 
 
 # ---- speed history and series ------------------------------------------------------------------
@@ -238,7 +242,10 @@ def _filled(spark, tables_dir, now):
 
 
 def series_fill(spark, tables_dir, now=None):
-    return _filled(spark, tables_dir, now).select("road_id", "granularity", "ts", "speed", "observed")
+    """Store the filled series for later steps, and return them."""
+    path = scratch_path(spark, "series")
+    _filled(spark, tables_dir, now).select("road_id", "granularity", "ts", "speed", "observed").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def series_profile(spark, tables_dir, now=None):
@@ -357,8 +364,9 @@ def _run(spark, tables_dir, now):
 
 
 def forecast_run(spark, tables_dir, now=None):
-    """Forecast, save one model row per fitted series, append the forecasts, and return them."""
+    """Forecast, save the models and the run's summary, append the forecasts, and return them."""
     res = _run(spark, tables_dir, now)
+    res.summary.write.json(scratch_path(spark, "forecast-summary"))
     sinks.save_models(res.models, scratch_path(spark, "models"))
     return _stored_forecasts(spark, res.forecasts)
 

@@ -1,12 +1,10 @@
-"""Session-level helpers: durable materialisation and size-checked broadcasts."""
+"""Session-level helpers: scratch folders and durable materialisation."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -19,8 +17,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
     if not found and sc.master.startswith("local"):
-        # A single-machine session (tests, local runs) may use its own scratch folder.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadcast-checkpoint-"))
+        # A single-machine session (tests, local runs) may use its own warehouse folder.
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
@@ -46,12 +44,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used where CPU-heavy work must keep its parallelism."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined with a shuffle.  Use on
-    dimension tables (the road catalog), never on fact tables.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

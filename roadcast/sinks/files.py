@@ -24,13 +24,23 @@ FORECAST_FILE = StructType([f for f in FORECAST.fields if f.name not in ("dt", "
 # CSV text for a null value.  Spark's default (an empty field) would make empty
 # text and null indistinguishable after a round trip, merging distinct keys.
 CSV_NULL = "\\N"
+# Text comes back as it was: blanks at the edges, quotes and line breaks included.
+CSV_TEXT = {"nullValue": CSV_NULL, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {**CSV_TEXT, "multiLine": "true"}
+# Files with line breaks inside values are read by one task each.
+CSV_RECORDS = 1_000_000
 
 
 def _replace_partitions(df: DataFrame, path: str, fmt: str, partition_by: list[str], **options) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
        .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def with_day(df: DataFrame) -> DataFrame:
+    """Restore a blank ``dt``, which Spark stores as a null partition.  Rows with a null ``dt`` are never written."""
+    return df.withColumn("dt", F.coalesce("dt", F.lit("")))
+
+
 def write_traffic_detail(df: DataFrame, path: str) -> None:
     """Parquet partitioned by ``dt``; only the days written are replaced."""
     _replace_partitions(df, path, "parquet", ["dt"])
@@ -38,28 +48,29 @@ def write_traffic_detail(df: DataFrame, path: str) -> None:
 
 def read_traffic_detail(spark: SparkSession, path: str) -> DataFrame:
     """Read the traffic detail table back with ``dt`` kept as text."""
-    return spark.read.schema(TRAFFIC_DETAIL).parquet(path)
+    return with_day(spark.read.schema(TRAFFIC_DETAIL).parquet(path))
 
 
 def write_weather_detail(df: DataFrame, path: str) -> None:
     """Headerless CSV partitioned by ``dt``; the column order is the file contract."""
-    _replace_partitions(df.select(*WEATHER_DETAIL_COLUMNS), path, "csv", ["dt"], header="false", nullValue=CSV_NULL)
+    _replace_partitions(df.select(*WEATHER_DETAIL_COLUMNS), path, "csv", ["dt"], header="false",
+                        maxRecordsPerFile=CSV_RECORDS, **CSV_TEXT)
 
 
 def read_weather_detail(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless weather detail CSV back with its declared schema."""
-    return spark.read.schema(WEATHER_DETAIL).option("header", "false").option("nullValue", CSV_NULL).csv(path)
+    return with_day(spark.read.schema(WEATHER_DETAIL).options(header="false", **CSV_READ).csv(path))
 
 
 def write_minute_speed(df: DataFrame, path: str) -> None:
     """CSV with header partitioned by ``dt``."""
-    _replace_partitions(df, path, "csv", ["dt"], header="true", nullValue=CSV_NULL)
+    _replace_partitions(df, path, "csv", ["dt"], header="true", maxRecordsPerFile=CSV_RECORDS, **CSV_TEXT)
 
 
 def read_minute_speed(spark: SparkSession, path: str) -> DataFrame:
     """Read minute speeds back with their declared schema."""
-    return (spark.read.schema(MINUTE_SPEED).option("header", "true").option("nullValue", CSV_NULL).csv(path)
-            .select(*MINUTE_SPEED.fieldNames()))
+    return with_day(spark.read.schema(MINUTE_SPEED).options(header="true", **CSV_READ).csv(path)
+                    .select(*MINUTE_SPEED.fieldNames()))
 
 
 ARCHIVE = StructType([StructField("archive_name", StringType()), StructField("collect_time", StringType()),
@@ -69,7 +80,7 @@ ARCHIVE = StructType([StructField("archive_name", StringType()), StructField("co
 
 def write_archive(df: DataFrame, path: str) -> None:
     """Append raw payloads to the archive, partitioned by kind and day."""
-    df.write.mode("append").partitionBy("kind", "dt").parquet(path)
+    df.hint("rebalance", "kind", "dt").write.mode("append").partitionBy("kind", "dt").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +97,7 @@ def write_forecasts(df: DataFrame, path: str) -> bool:
     try:
         if rows.isEmpty():
             return False
-        rows.write.mode("append").option("header", "true").option("nullValue", CSV_NULL) \
+        rows.write.mode("append").options(header="true", maxRecordsPerFile=CSV_RECORDS, **CSV_TEXT) \
             .partitionBy("dt", "granularity").csv(path)
         return True
     finally:
@@ -139,7 +150,7 @@ def load_latest_models(spark: SparkSession, path: str, as_of: str | None = None)
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Read forecasts back with their declared schema."""
-    return (spark.read.schema(FORECAST_FILE).option("header", "true").option("nullValue", CSV_NULL).csv(path)
+    return (spark.read.schema(FORECAST_FILE).options(header="true", **CSV_READ).csv(path)
             .select(*FORECAST_COLUMNS))
 
 

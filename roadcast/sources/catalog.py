@@ -1,8 +1,8 @@
 """The road catalog: active roads, one row per road for joins, and catalog free-flow speeds.
 
 The catalog is a CSV kept by hand, so every value is text that may carry
-spaces, tabs or junk.  It is a dimension table (one row per road), which is why
-its joins are broadcast after a size check.
+spaces, tabs or junk.  It is a dimension table (one row per road); Spark decides by its
+size how to join it.
 """
 
 from __future__ import annotations
@@ -40,10 +40,11 @@ def road_lookup(catalog: DataFrame) -> DataFrame:
     """One active, named road per id, for attaching catalog attributes to requests.
 
     An id listed more than once keeps the row with the greatest free-flow speed
-    (null lowest), then the smallest name.
+    (null lowest), then the smallest name and the smallest other attributes.
     """
     roads = active_roads(catalog).filter(F.col("road_name") != "")
-    w = Window.partitionBy("road_id").orderBy(F.col("free_flow_speed").desc_nulls_last(), F.col("road_name").asc())
+    w = Window.partitionBy("road_id").orderBy(F.col("free_flow_speed").desc_nulls_last(), F.col("road_name").asc(),
+                                                *[c for c in CATALOG_TEXT_COLUMNS if c not in ("road_id", "road_name")])
     return (roads.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank"))
 
 

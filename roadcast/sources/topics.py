@@ -8,8 +8,6 @@ how stored dumps are replayed through the same streaming jobs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -37,19 +35,13 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, startin
         F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))
 
 
-def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
-                 parallelism: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder, or a single ``.parquet`` file) in arrival order.
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder, or a single file) in arrival order, a bounded number at a time.
 
-    ``parallelism`` spreads each micro-batch over that many tasks, for dumps
-    stored as a few large files.
+    The last character of the path is given as a pattern that only it matches.
+    Spark then lists the path itself, wherever it is stored, and accepts a
+    single file as well as a folder.
     """
-    reader = spark.readStream.schema(schema)
-    if path.rstrip("/").endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
-    return df.repartition(parallelism) if parallelism else df
+    path = path.rstrip("/")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))

@@ -18,7 +18,7 @@ from roadcast.functions.schemas import MINUTE_KEYS, TRAFFIC_DETAIL_COLUMNS, WEAT
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.speed import SPEED_FIELDS, aggregate_minutes, imputed_records
 from roadcast.plans.ingest import publish_round
-from roadcast.sinks.files import CSV_NULL
+from roadcast.sinks.files import CSV_TEXT
 
 
 def _trigger(writer, trigger: dict | None):
@@ -38,8 +38,7 @@ def start_weather_detail(messages: DataFrame, output_path: str, checkpoint_path:
                          trigger: dict | None = None) -> StreamingQuery:
     """Decoded weather records with a city and time, appended as headerless CSV partitioned by ``dt``."""
     detail = weather_detail(weather_decode(messages, fields=WEATHER_DETAIL_COLUMNS))
-    w = (detail.writeStream.format("csv").outputMode("append").partitionBy("dt").option("header", "false")
-         .option("nullValue", CSV_NULL)
+    w = (detail.writeStream.format("csv").outputMode("append").partitionBy("dt").options(header="false", **CSV_TEXT)
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start(output_path)
 
@@ -48,8 +47,8 @@ def _write_batch_snapshot(output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # One action per batch; a retried batch replaces exactly its own partitions.
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
-         .option("nullValue", CSV_NULL).partitionBy("dt", "batch_id").csv(output_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(header="true", **CSV_TEXT)
+         .partitionBy("dt", "batch_id").csv(output_path))
     return write
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED
 from roadcast.plans.ingest import read_published
 from roadcast.session import scratch_path
-from roadcast.sinks.files import CSV_NULL, read_traffic_detail, read_weather_detail
+from roadcast.sinks.files import CSV_READ, read_traffic_detail, read_weather_detail, with_day
 from roadcast.sources.tables import read_table
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
 from roadcast.streaming import jobs
@@ -23,16 +23,15 @@ _LANDED_SCHEMA = "file_name string, kind string, road_id string, collected_at ti
 ONCE = {"availableNow": True}
 
 
-def _messages(spark, tables_dir, name, max_files=None):
-    return table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TOPIC_MESSAGE, max_files,
-                        spark.sparkContext.defaultParallelism)
+def _messages(spark, tables_dir, name):
+    return table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TOPIC_MESSAGE)
 
 
 def read_minute_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Every snapshot row the minute-speed stream wrote, with its ``batch_id``."""
     schema = StructType([*MINUTE_SPEED.fields, StructField("batch_id", LongType())])
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", CSV_NULL).csv(path)
-            .select(*[f.name for f in schema.fields]))
+    return with_day(spark.read.schema(schema).options(header="true", **CSV_READ).csv(path)
+                    .select(*[f.name for f in schema.fields]))
 
 
 def final_minute_state(snapshots: DataFrame) -> DataFrame:
@@ -79,8 +78,7 @@ def minute_speed_watermarked(spark: SparkSession, tables_dir: str, watermark: st
 def payload_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "payload-ingest")
     landed = table_stream(spark, f"{tables_dir.rstrip('/')}/landed_payloads.parquet",
-                          spark.createDataFrame([], _LANDED_SCHEMA).schema,
-                          parallelism=spark.sparkContext.defaultParallelism)
+                          spark.createDataFrame([], _LANDED_SCHEMA).schema)
     catalog = read_table(spark, tables_dir, "road_catalog")
     q = jobs.start_payload_ingest(landed, catalog, out, f"{out}/checkpoint", ONCE)
     q.awaitTermination()

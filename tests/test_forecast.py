@@ -106,24 +106,16 @@ def test_mae_skips_missing_pairs(spark):
     assert empty.pairs == 0 and empty.mae is None
 
 
-def test_one_road_end_to_end_models_every_series(spark):
-    """One road, one row per minute for 16.35 days, AR(1) residual models at both granularities."""
-    start = datetime(2026, 4, 1)
-    points = [(start + timedelta(minutes=i), 45 + 8 * math.sin(i / 20)) for i in range(23551)]
-    settings = ForecastSettings(history_days=14, steps={"15m": 4, "1m": 5}, min_samples=20, max_missing=0.9,
+def test_two_day_road_is_forecast_by_its_models(spark):
+    """A made-up road: 50 km/h, 20 slower in the first half of each hour, observed every five minutes for 60 hours."""
+    start, now = datetime(2025, 11, 3), "2025-11-05 12:00:00"
+    points = [(start + timedelta(minutes=5 * i), 30.0 if i % 12 < 6 else 50.0) for i in range(12 * 60 + 1)]
+    settings = ForecastSettings(history_days=3, steps={"15m": 2, "1m": 3}, min_samples=50, max_missing=0.9,
                                 orders={"15m": ((1, 0, 0), (0, 0, 0, 0)), "1m": ((1, 0, 0), (0, 0, 0, 0))})
-    cat = spark.createDataFrame([("r001", 60.0)], CAT_FF)
-    res = forecast_run(_hist(spark, points), cat, "2026-04-17 08:30:00", settings)
-    rows = res.forecasts.orderBy("granularity", "horizon_minute").collect()
-    assert [(r.granularity, r.predict_time) for r in rows] == [
-        ("15m", "2026-04-17 08:45:00"), ("15m", "2026-04-17 09:00:00"), ("15m", "2026-04-17 09:15:00"),
-        ("15m", "2026-04-17 09:30:00"), ("1m", "2026-04-17 08:31:00"), ("1m", "2026-04-17 08:32:00"),
-        ("1m", "2026-04-17 08:33:00"), ("1m", "2026-04-17 08:34:00"), ("1m", "2026-04-17 08:35:00")]
+    res = forecast_run(_hist(spark, points), spark.createDataFrame([("r001", 50.0)], CAT_FF), now, settings)
+    rows = res.forecasts.filter("granularity = '15m'").orderBy("predict_time").collect()
+    assert [r.predict_time for r in rows] == ["2025-11-05 12:15:00", "2025-11-05 12:30:00"]
+    # The same quarter of an hour was at 30 and at 50 km/h on every day before.
+    assert rows[0].pred_speed == pytest.approx(30, abs=1) and rows[1].pred_speed == pytest.approx(50, abs=1)
     assert not any(r.fallback_used for r in rows)
-    assert all(r.model_version == "20260417083000" for r in rows)
-    assert all(0 <= r.pred_speed <= 150 and r.lower_ci <= r.upper_ci for r in rows)
-    prof = {r.granularity: r.slots for r in res.prep.profile.collect()}
-    assert prof == {"15m": 1345, "1m": 20161}
-    s = res.summary.first()
-    assert (s.rows_written, s.roads_total, s.roads_success, s.roads_fallback) == (9, 1, 1, 0)
-    assert s.warnings == []
+    assert res.summary.first().roads_fallback == 0

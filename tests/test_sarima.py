@@ -47,7 +47,7 @@ def test_seasonal_difference_and_forecast_continue_pattern():
 
 def test_short_series_fails_cleanly():
     with pytest.raises(ValueError):
-        fit_css(np.ones(120), SarimaOrder.of((1, 1, 1), (1, 1, 1, 96)))
+        fit_css(np.ones(105), SarimaOrder.of((1, 1, 1), (1, 1, 1, 96)))
     with pytest.raises(ValueError):
         fit_css(np.array([]), SarimaOrder.of((1, 0, 1)))
 
@@ -73,8 +73,8 @@ def test_one_step_residuals_per_slot(spark):
     order = SarimaOrder.of((1, 0, 0))
     phi = fit_css(y, order)["params"][0]
     got = model_residuals(df, {"15m": order}).orderBy("slot").collect()
-    assert len(got) == 399 and got[0].slot == 900
-    for r in got[:5] + got[-5:]:
+    assert len(got) == 400 and got[0].residual == pytest.approx(y[0])
+    for r in got[1:5] + got[-5:]:
         i = r.slot // 900
         assert r.residual == pytest.approx(y[i] - phi * y[i - 1])
         assert r.fitted + r.residual == pytest.approx(y[i])
