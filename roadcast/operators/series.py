@@ -50,23 +50,34 @@ def lag_by_seconds(value: Column, seconds: int, window: Window, granularity: Col
     return expr
 
 
+def series_keys(history: DataFrame, granularities=DEFAULT_GRANULARITIES) -> DataFrame:
+    """The series that ``history`` gives: every road at every granularity, with its step."""
+    return (history.select("road_id").distinct()
+            .select("road_id", F.explode(_granularity_table(granularities)).alias("_g")).select("road_id", "_g.*"))
+
+
+def minute_means(history: DataFrame, speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX) -> DataFrame:
+    """Mean clipped speed ``v`` per road and timestamp."""
+    clipped = history.select("road_id", "ts", clip(F.col("avg_speed"), speed_min, speed_max).alias("v"))
+    return clipped.groupBy("road_id", "ts").agg(F.avg("v").alias("v"))
+
+
 def series_resample(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
-                    speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX,
-                    partitions: int | None = None) -> DataFrame:
+                    speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX) -> DataFrame:
     """Mean of per-timestamp means per left-closed bucket labelled by its start.
 
     Speeds are clipped to [speed_min, speed_max] first (null stays null).
-    ``partitions`` fixes the number of road partitions for CPU-heavy callers;
-    by default adaptive execution sizes them.
     ``record_count`` plays no part.  A bucket whose values are all null keeps a
     row with a null speed.
     """
     # Per-timestamp means first: a partial (map-side) aggregate shuffled on (road, ts), so a
     # road holding a large share of the rows still spreads over many tasks.  Only then are
     # the at most one-row-per-slot results co-located by road for the grid and the fills.
-    clipped = history.select("road_id", "ts", clip(F.col("avg_speed"), speed_min, speed_max).alias("v"))
-    per_ts = clipped.groupBy("road_id", "ts").agg(F.avg("v").alias("v"))
-    per_ts = per_ts.repartition(partitions, "road_id") if partitions else per_ts.repartition("road_id")
+    return bucket_means(minute_means(history, speed_min, speed_max).repartition("road_id"), granularities)
+
+
+def bucket_means(per_ts: DataFrame, granularities=DEFAULT_GRANULARITIES) -> DataFrame:
+    """Mean of the per-timestamp means ``v`` in each bucket of each granularity."""
     per_g = per_ts.select("road_id", epoch(F.col("ts")).alias("sec"), "v",
                           F.explode(_granularity_table(granularities)).alias("_g"))
     per_g = per_g.select("road_id", "_g.granularity", "_g.step",
@@ -129,14 +140,18 @@ def fill_interpolate(seasonal: DataFrame, value: str = "seasonal", out: str = "i
 
 def series_fill(history: DataFrame, granularities=DEFAULT_GRANULARITIES,
                 speed_min: float = SPEED_MIN, speed_max: float = SPEED_MAX) -> DataFrame:
-    """Resample, grid, seasonal fill, interpolation and constant fill in one plan.
+    """Resample, grid, seasonal fill, interpolation and constant fill in one plan."""
+    return fill_gaps(series_resample(history, granularities, speed_min, speed_max))
+
+
+def fill_gaps(resampled: DataFrame) -> DataFrame:
+    """Gap-free series from bucket means.
 
     Output: road_id, granularity, step, slot, ts, speed (filled), observed.
     Only a series whose slots are all null is left for the constant fill, and
     its observed median is null, so it becomes 0.0.
     """
-    grid = series_grid(series_resample(history, granularities, speed_min, speed_max))
-    filled = fill_interpolate(fill_seasonal(grid))
+    filled = fill_interpolate(fill_seasonal(series_grid(resampled)))
     return filled.select("road_id", "granularity", "step", "slot", from_epoch(F.col("slot")).alias("ts"),
                          F.coalesce(F.col("interpolated"), F.lit(0.0)).alias("speed"),
                          F.col("speed").isNotNull().alias("observed"))

@@ -77,10 +77,9 @@ def model_version(now) -> str:
 class PreparedSeries:
     filled: DataFrame       # road_id, granularity, step, slot, ts, speed, observed (materialised)
     profile: DataFrame      # one row per series
-    names: DataFrame        # road_id, road_name
-    free_flow: DataFrame    # road_id, granularity, free_flow_speed, source
     now_sec: Column
-    granularities: list
+    names: DataFrame | None = None      # road_id, road_name
+    free_flow: DataFrame | None = None  # road_id, granularity, free_flow_speed, source
 
 
 def prepare_series(history: DataFrame, catalog_ff: DataFrame, now, settings: ForecastSettings,
@@ -93,7 +92,7 @@ def prepare_series(history: DataFrame, catalog_ff: DataFrame, now, settings: For
     return PreparedSeries(
         filled=filled, profile=profile, names=road_name_resolve(history),
         free_flow=free_flow_resolve(profile, history, catalog_ff, settings.speed_max),
-        now_sec=now_seconds(now), granularities=grans)
+        now_sec=now_seconds(now))
 
 
 def _forecast_rows(df: DataFrame, prep: PreparedSeries, version: Column, fallback: bool) -> DataFrame:
@@ -169,6 +168,16 @@ def model_forecast_rows(models: DataFrame, prep: PreparedSeries, settings: Forec
     return residual_interval(df.filter(F.col("error").isNull() & F.col("pred_speed").isNotNull()))
 
 
+def complete_model_rows(models: DataFrame, prep: PreparedSeries,
+                        settings: ForecastSettings) -> tuple[DataFrame, DataFrame]:
+    """Model forecasts of the series that have a finite value for every step, and those series."""
+    modelled = materialize(model_forecast_rows(models, prep, settings))
+    want = F.when(F.col("granularity") == "15m", F.lit(int(settings.steps.get("15m", 0)))) \
+            .otherwise(F.lit(int(settings.steps.get("1m", 0))))
+    complete = modelled.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == want).select(*SERIES)
+    return modelled.join(complete, SERIES, "left_semi"), complete
+
+
 def residual_interval(df: DataFrame) -> DataFrame:
     """Bounds = prediction plus the residual quantiles (q_lo, q_hi).
 
@@ -195,12 +204,8 @@ def forecast_run(history: DataFrame, catalog_ff: DataFrame, now,
     version = model_version(now)
     prep = prepare_series(history, catalog_ff, now, settings)
     models, gate = fit_residual_models(prep, settings, version)
-    modelled = materialize(model_forecast_rows(models, prep, settings))
-    steps_per = modelled.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"), F.first("step").alias("_step"))
-    want = F.when(F.col("granularity") == "15m", F.lit(int(settings.steps.get("15m", 0)))) \
-            .otherwise(F.lit(int(settings.steps.get("1m", 0))))
-    complete = steps_per.filter(F.col("_n") == want).select(*SERIES)
-    model_part = _forecast_rows(modelled.join(complete, SERIES, "left_semi"), prep, F.lit(version), False)
+    modelled, complete = complete_model_rows(models, prep, settings)
+    model_part = _forecast_rows(modelled, prep, F.lit(version), False)
     fb = fallback_rows(prep, settings).join(complete, SERIES, "left_anti")
     forecasts = model_part.unionByName(_forecast_rows(fb, prep, F.lit("fallback"), True))
     errors = models.filter(F.col("error").isNotNull()).select(*SERIES, F.col("error").alias("model_error"))

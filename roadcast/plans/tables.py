@@ -8,7 +8,7 @@ they use the latest minute recorded in the log.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,17 @@ from roadcast.functions.timefmt import MINUTE_FORMAT, parse_exact
 from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
 from roadcast.operators import ingest as I
+from roadcast.operators import log_repair as LR
 from roadcast.operators import reports as RP
 from roadcast.operators import series as S
 from roadcast.operators import speed as SP
+from roadcast.plans import backtest as BT
 from roadcast.plans import forecast as FC
 from roadcast.sources.catalog import active_roads as _active_roads, catalog_free_flow
-from roadcast.sources.history import history_normalize as _history_normalize, history_scan as read_history
-from roadcast.session import scratch_path
+from roadcast.sources.history import (
+    history_from_log, history_normalize as _history_normalize, history_scan as read_history, whole_log,
+)
+from roadcast.session import materialize, scratch_path
 from roadcast.sinks import files as sinks
 from roadcast.sources.tables import read_table, spread
 
@@ -40,17 +44,22 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df) if name in _JSON_TABLES else df
 
 
+def logged_span(spark: SparkSession, tables_dir: str) -> tuple[datetime, datetime]:
+    """The first and the latest minute of the log that parse exactly."""
+    minute = parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)
+    first, last = _t(spark, tables_dir, "minute_speed_log").agg(F.min(minute), F.max(minute)).first()
+    if last is None:
+        raise ValueError("the minute-speed log has no parseable minute")
+    return first.replace(tzinfo=None), last.replace(tzinfo=None)
+
+
 def latest_logged_minute(spark: SparkSession, tables_dir: str) -> datetime:
     """The latest minute of the log that parses exactly; the default replay time.
 
     The whole log is searched, since a day partition may hold other days' minutes.
     Pass ``now`` to jobs that should not read it all.
     """
-    log = _t(spark, tables_dir, "minute_speed_log")
-    row = log.select(F.max(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)).alias("m")).first()
-    if row is None or row["m"] is None:
-        raise ValueError("the minute-speed log has no parseable minute")
-    return row["m"].replace(tzinfo=None)
+    return logged_span(spark, tables_dir)[1]
 
 
 def _now(spark, tables_dir, now):
@@ -188,9 +197,34 @@ def traffic_reject_report(spark, tables_dir):
     return spark.read.parquet(path).groupBy("reason").agg(F.count("*").alias("messages"))
 
 
+def _weather(spark, tables_dir):
+    return D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
+
+
 def weather_hourly(spark, tables_dir):
-    detail = D.weather_detail(D.weather_decode(_t(spark, tables_dir, "weather_messages"), fields=WEATHER_DETAIL_COLUMNS))
-    return RP.weather_hourly(detail)
+    return RP.weather_hourly(_weather(spark, tables_dir))
+
+
+def weather_speed_effect(spark, tables_dir):
+    """How fast each road runs in each kind of weather, over the whole log."""
+    return RP.weather_speed_effect(whole_log(_t(spark, tables_dir, "minute_speed_log")), _weather(spark, tables_dir))
+
+
+def minute_speed_reconcile(spark, tables_dir):
+    """Compare the log with speeds computed anew from the topic; store every key by state, and count them."""
+    path = scratch_path(spark, "reconcile")
+    minutes = materialize(SP.minute_speed(_speed_records(spark, tables_dir)))
+    LR.compare_log(minutes, _t(spark, tables_dir, "minute_speed_log")).write.partitionBy("state").parquet(path)
+    return LR.count_states(spark.read.parquet(path))
+
+
+def minute_speed_backfill(spark, tables_dir):
+    """Write the minutes that the log lacks, computed from archived responses, and read them back."""
+    path = scratch_path(spark, "backfill")
+    responses = _t(spark, tables_dir, "landed_payloads").filter("kind = 'traffic'").distinct()
+    records = I.traffic_ingest(responses, _t(spark, tables_dir, "road_catalog")).withColumn("msg_id", F.lit(None))
+    sinks.write_minute_speed(LR.missing_minutes(SP.minute_speed(records), _t(spark, tables_dir, "minute_speed_log")), path)
+    return sinks.read_minute_speed(spark, path)
 
 
 def road_name_variants(spark, tables_dir):
@@ -269,6 +303,14 @@ def stale_series_report(spark, tables_dir, now=None):
     return S.stale_series_report(profile, FC.now_seconds(now))
 
 
+def congestion_episodes(spark, tables_dir):
+    """Each road's slowdowns over the whole log."""
+    first, last = logged_span(spark, tables_dir)
+    hist = history_from_log(_t(spark, tables_dir, "minute_speed_log"), last, (last - first).days + 1)
+    series = materialize(S.series_fill(hist, ("15m",)))
+    return RP.congestion_episodes(series, S.free_flow_resolve(S.series_profile(series), hist, _catalog_ff(spark, tables_dir)))
+
+
 def peak_flag(spark, tables_dir):
     log = _t(spark, tables_dir, "minute_speed_log")
     ts = log.select(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT).alias("ts")).filter("ts IS NOT NULL").distinct()
@@ -289,8 +331,9 @@ def _slot_ts(df: DataFrame, name: str = "predict_time") -> DataFrame:
 
 
 def future_grid(spark, tables_dir, now=None):
-    prep = _prep_all(spark, tables_dir, now)
-    return _slot_ts(B.future_grid(prep.profile, prep.now_sec, SETTINGS.steps)).select(
+    now = _now(spark, tables_dir, now)
+    series = S.series_keys(history_scan(spark, tables_dir, now))
+    return _slot_ts(B.future_grid(series, FC.now_seconds(now), SETTINGS.steps)).select(
         "road_id", "granularity", "predict_time", "horizon_minute")
 
 
@@ -377,15 +420,16 @@ def run_summary(spark, tables_dir, now=None):
 
 def fallback_backtest(spark, tables_dir, times=None):
     """Score fallback forecasts made at each time in ``times`` (default: the last 24 hours, hourly)."""
-    from datetime import timedelta
+    if times is None:
+        times = BT.full_hours(latest_logged_minute(spark, tables_dir) - timedelta(hours=1))
+    return BT.fallback_backtest(_t(spark, tables_dir, "minute_speed_log"), times, SETTINGS)
 
-    from roadcast.plans.backtest import fallback_backtest as _bt
 
+def model_backtest(spark, tables_dir, times=None):
+    """Score full forecasts made at each time in ``times`` (default: the last 24 full hours) beside the fallback."""
     if times is None:
-        end = latest_logged_minute(spark, tables_dir).replace(minute=0, second=0)
-        times = [end - timedelta(hours=h) for h in range(24, 0, -1)]
-    log = _t(spark, tables_dir, "minute_speed_log")
-    return _bt(log, _catalog_ff(spark, tables_dir), times, SETTINGS)
+        times = BT.full_hours(latest_logged_minute(spark, tables_dir))
+    return BT.model_backtest(_t(spark, tables_dir, "minute_speed_log"), times, SETTINGS)
 
 
 # ---- residual model ----------------------------------------------------------------------------------

@@ -472,6 +472,52 @@ SELECT p.road_id, p.ts, p.speed, c.catalog_free_flow AS free_flow_speed,
        THEN least(greatest(1.0 - p.speed / greatest(c.catalog_free_flow, 1e-6), 0.0), 1.0) END AS congestion_index
 FROM per_ts p JOIN latest l USING (road_id, ts) LEFT JOIN cat_ff c ON c.road_id = p.road_id"""
 
+_WHOLE_LOG = "INTERVAL 100000 DAY"
+
+WEATHER_SPEED_EFFECT = f"""WITH {_HISTORY.replace('INTERVAL 21 DAY', _WHOLE_LOG)},
+speeds AS (
+  SELECT row_number() OVER () AS id, road_id, city, ts, avg(avg_speed) AS speed
+  FROM top WHERE record_count = mx
+  GROUP BY dt, minute_bucket, city, district, road_id, road_name, ts HAVING avg(avg_speed) IS NOT NULL),
+readings AS (
+  SELECT city, try_strptime(collect_time, '%Y-%m-%d %H:%M:%S') AS taken, weather_text
+  FROM ({WEATHER_DETAIL}) WHERE weather_text IS NOT NULL),
+found AS (
+  SELECT s.id, arg_min(r.weather_text, (-epoch(r.taken), r.weather_text)) AS weather_text
+  FROM speeds s JOIN readings r ON r.city = s.city AND r.taken BETWEEN s.ts - INTERVAL 60 MINUTE AND s.ts
+  GROUP BY s.id),
+usual AS (SELECT road_id, hour(ts) AS h, avg(speed) AS usual FROM speeds GROUP BY ALL)
+SELECT s.road_id, f.weather_text, count(*)::BIGINT AS minutes, avg(s.speed) AS mean_speed, avg(u.usual) AS usual_speed
+FROM speeds s JOIN found f USING (id) JOIN usual u ON u.road_id = s.road_id AND u.h = hour(s.ts)
+GROUP BY s.road_id, f.weather_text"""
+
+MINUTE_SPEED_RECONCILE = f"""WITH topic AS ({MINUTE_SPEED}),
+logged AS (
+  SELECT dt, minute_bucket, city, district, road_id, road_name, max(record_count) AS n
+  FROM minute_speed_log
+  WHERE road_id IS NOT NULL AND try_strptime(minute_bucket, '%Y-%m-%d %H:%M:00')
+    BETWEEN (SELECT min(minute_bucket)::TIMESTAMP FROM topic) AND (SELECT max(minute_bucket)::TIMESTAMP FROM topic)
+  GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(t.road_id, l.road_id) AS road_id, coalesce(t.dt, l.dt) AS dt, t.record_count AS t, l.n AS l
+  FROM topic t FULL JOIN logged l ON t.road_id = l.road_id AND t.minute_bucket = l.minute_bucket
+    AND t.dt IS NOT DISTINCT FROM l.dt AND t.city IS NOT DISTINCT FROM l.city
+    AND t.district IS NOT DISTINCT FROM l.district AND t.road_name IS NOT DISTINCT FROM l.road_name)
+SELECT road_id, dt, count(*) FILTER (WHERE t = l)::BIGINT AS matching, count(*) FILTER (WHERE t <> l)::BIGINT AS differing,
+  count(*) FILTER (WHERE l IS NULL)::BIGINT AS topic_only, count(*) FILTER (WHERE t IS NULL)::BIGINT AS log_only
+FROM pairs GROUP BY road_id, dt"""
+
+CONGESTION_EPISODES = f"""WITH {_SERIES.replace('INTERVAL 21 DAY', _WHOLE_LOG)}, {_FREE_FLOW},
+slow AS (
+  SELECT r.road_id, r.slot, r.speed, ff.free_flow_speed AS f FROM res r JOIN ff USING (road_id, granularity)
+  WHERE r.granularity = '15m' AND r.speed <= 0.75 * ff.free_flow_speed),
+starts AS (
+  SELECT *, CASE WHEN lag(slot) OVER (PARTITION BY road_id ORDER BY slot) = slot - 900 THEN 0 ELSE 1 END AS is_start FROM slow),
+runs AS (SELECT *, sum(is_start) OVER (PARTITION BY road_id ORDER BY slot) AS run FROM starts)
+SELECT road_id, make_timestamp(min(slot) * 1000000) AS start_time, make_timestamp((max(slot) + 900) * 1000000) AS end_time,
+  avg(speed) AS mean_speed, max(least(greatest(1.0 - speed / greatest(f, 1e-6), 0.0), 1.0)) AS worst_index
+FROM runs GROUP BY road_id, run"""
+
 # A stream's final result equals its batch form, so streams share the batch statements.
 REFERENCE_SQL = {
     "traffic_decode": TRAFFIC_DECODE,
@@ -494,6 +540,9 @@ REFERENCE_SQL = {
     "imputation_mix": IMPUTATION_MIX,
     "traffic_reject_report": TRAFFIC_REJECT_REPORT,
     "current_congestion": CURRENT_CONGESTION,
+    "weather_speed_effect": WEATHER_SPEED_EFFECT,
+    "minute_speed_reconcile": MINUTE_SPEED_RECONCILE,
+    "congestion_episodes": CONGESTION_EPISODES,
     "history_scan": HISTORY_SCAN,
     "history_normalize": HISTORY_NORMALIZE,
     "series_resample": SERIES_RESAMPLE,

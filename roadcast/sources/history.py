@@ -57,6 +57,12 @@ def resolve_snapshots(log_rows: DataFrame, partitions: int | None = None) -> Dat
     return top.groupBy(*keys).agg(F.avg("avg_speed").alias("avg_speed"))
 
 
+def whole_log(log_rows: DataFrame) -> DataFrame:
+    """Every minute of the log, one row per key with its place and names; no time window."""
+    ts = parse_exact(F.col("minute_bucket"), MINUTE_FORMAT)
+    return resolve_snapshots(log_rows.withColumn("ts", ts).filter("road_id is not null and ts is not null"))
+
+
 def history_from_log(log_rows: DataFrame, now, history_days: int = 21, snapshots: str = "latest",
                      partitions: int | None = None) -> DataFrame:
     """Typed speed history from minute-speed log rows already loaded as a DataFrame.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.schemas import TRAFFIC_RECORD, WEATHER_RECORD
 from roadcast.operators.ingest import traffic_ingest, weather_ingest
 from roadcast.operators.sarima import forecast_models
-from roadcast.plans.backtest import fallback_backtest
+from roadcast.plans.backtest import fallback_backtest, model_backtest
 from roadcast.plans.forecast import ForecastSettings, forecast_fallback_run, forecast_run
 from roadcast.sinks.files import load_latest_models, save_models
 from roadcast.sources.history import history_from_log
@@ -70,7 +70,7 @@ def test_backtest_equals_separate_runs(spark):
     cat = spark.createDataFrame([], "road_id string, catalog_free_flow double")
     settings = ForecastSettings()
     times = [datetime(2026, 3, 22, 7, 0), datetime(2026, 3, 22, 12, 0), datetime(2026, 3, 22, 7, 0)]
-    got = {(r.road_id, r.granularity): (r.pairs, r.mae) for r in fallback_backtest(log, cat, times, settings).collect()}
+    got = {(r.road_id, r.granularity): (r.pairs, r.mae) for r in fallback_backtest(log, times, settings).collect()}
 
     # brute force: one forecast run per distinct time, scored against the clipped per-minute means
     sums = {}
@@ -119,3 +119,59 @@ def test_rerunning_a_round_replaces_it(spark, scratch):
     assert (read_published(spark, out).count(), read_rejects(spark, out).count()) == first
     publish_round(landed, catalog, out, 8)  # the next round adds its own partitions
     assert read_published(spark, out).count() == 2 * first[0]
+
+
+def test_model_backtest_equals_separate_runs(spark):
+    """Made-up speeds: one road with enough history for a model, one without, and no later minutes for the last slots."""
+    start, now = datetime(2026, 4, 1), datetime(2026, 4, 3, 12, 0)
+    rows = [(t.strftime("%Y-%m-%d"), t.strftime("%Y-%m-%d %H:%M:00"), None, None, road, road, 40 + 9 * math.sin(i / 30), 1)
+            for road, first in (("a|1", 0), ("b", 3300)) for i in range(first, 3500)
+            for t in [start + timedelta(minutes=i)]]
+    log = spark.createDataFrame(rows, "dt string, minute_bucket string, city string, district string, road_id string, "
+                                      "road_name string, avg_speed double, record_count long")
+    cat = spark.createDataFrame([], "road_id string, catalog_free_flow double")
+    settings, times = ForecastSettings(), [now - timedelta(hours=5), now - timedelta(hours=3)]
+    slots = {}
+    for r in rows:
+        t = datetime.strptime(r[1], "%Y-%m-%d %H:%M:%S")
+        slots.setdefault((r[4], t.replace(minute=t.minute // 15 * 15)), []).append(r[6])
+    want = {}
+    for n in times:
+        history = history_from_log(log, n)
+        plain = {(r.road_id, r.predict_time): r.pred_speed
+                 for r in forecast_fallback_run(history, cat, n, settings).filter("granularity = '15m'").collect()}
+        for r in forecast_run(history, cat, n, settings).forecasts.filter("granularity = '15m'").collect():
+            seen = slots.get((r.road_id, datetime.strptime(r.predict_time, "%Y-%m-%d %H:%M:%S")))
+            acc = want.setdefault(r.road_id, [[], [], [], []])
+            acc[2].append(r.fallback_used)
+            if seen:
+                acc[0].append(abs(r.pred_speed - sum(seen) / len(seen)))
+                acc[1].append(abs(plain[r.road_id, r.predict_time] - sum(seen) / len(seen)))
+                if "07:00:00" <= r.predict_time[11:] <= "09:00:00":
+                    acc[3].append(acc[0][-1])
+    got = {r.road_id: r for r in model_backtest(log, times * 2, settings).filter("granularity = '15m'").collect()}
+    assert set(got) == set(want) == {"a|1", "b"}
+    for road, (errors, plain_errors, fell_back, at_peak) in want.items():
+        assert got[road].pairs == len(errors) > 0
+        assert got[road].mae == pytest.approx(sum(errors) / len(errors))
+        assert got[road].fallback_mae == pytest.approx(sum(plain_errors) / len(errors))
+        assert got[road].fallback_rate == pytest.approx(sum(fell_back) / len(fell_back))
+        assert got[road].peak_mae == (pytest.approx(sum(at_peak) / len(at_peak)) if at_peak else None)
+    assert (got["a|1"].fallback_rate, got["b"].fallback_rate) == (0, 1)
+
+
+def test_backfill_writes_exactly_the_missing_minutes(spark):
+    from roadcast.operators.log_repair import missing_minutes
+    from roadcast.operators.speed import minute_speed
+    from roadcast.plans import tables
+
+    root = data_root() / "odd"
+    landed = spark.read.parquet(str(root / "landed_payloads.parquet")).filter("kind = 'traffic'").distinct()
+    records = traffic_ingest(landed, spark.read.parquet(str(root / "road_catalog.parquet")))
+    log = spark.read.parquet(str(root / "minute_speed_log.parquet")).select("road_id", "minute_bucket")
+    logged = {tuple(r) for r in log.collect()}
+    minutes = minute_speed(records.withColumn("msg_id", F.lit(None))).collect()
+    got = tables.minute_speed_backfill(spark, str(root))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        (tuple(r[c] for c in got.columns) for r in minutes if (r.road_id, r.minute_bucket) not in logged), key=repr)
+    assert missing_minutes(got, log.unionByName(got.select("road_id", "minute_bucket"))).isEmpty()
