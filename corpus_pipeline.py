@@ -30,13 +30,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out passages that an earlier document holds; documents of which nothing is left go."""
-    cut = repeats.cut_texts(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
+    return _counted(repeats.cut_texts(docs))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark items."""
-    return decontaminate.remove(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop documents that largely repeat benchmark items, and cut benchmark passages out of the others."""
+    return _counted(decontaminate.remove(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,6 +43,11 @@ def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return bpe.encode_texts(docs, bpe.tokenizer_file()).drop("decoded", "decoded_sha256")
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with the length of their present texts in ``n_chars``, if they have that column."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def _columns(df: DataFrame) -> list:
     return [F.col(f"`{c}`") for c in df.columns]
 

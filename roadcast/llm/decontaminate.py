@@ -11,6 +11,9 @@ workers in blocks of at most ``BLOCK_WORDS`` words (one longer item is a block
 of its own).  With several blocks the documents are read once per block, and
 what was found so far is kept in a stored table.
 
+``remove`` drops documents that consist of benchmark text to a large part, and
+cuts long benchmark passages out of the others.
+
 A null or empty text has no words and is clean; items without words or with a
 null id match nothing.  Rows repeat freely, and other columns are not touched.
 """
@@ -18,6 +21,8 @@ null id match nothing.  Rows repeat freely, and other columns are not touched.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from roadcast.llm.words import ALNUM, slices, words
+from roadcast.llm.words import ALNUM, slices, word_spans, words
 from roadcast.session import scratch_path
 
 WINDOW = 13
 BLOCK_WORDS = 200_000
 #: A document is contaminated if at least one in so many of its words is hit.
 SHARE = 20
+#: Runs of at least so many hit words are cut out.  Shorter ones are whole items of a few words, which occur by chance.
+CUT_WORDS = 8
 
 _FOUND = [StructField("n_words", LongType()), StructField("hit_words", ArrayType(LongType())),
           StructField("item_ids", ArrayType(LongType()))]
@@ -142,7 +149,7 @@ class Automaton:
         return found
 
 
-_built: dict[int, Automaton] = {}
+_built: dict[str, Automaton] = {}
 
 
 def _automaton(shared, window: int) -> Automaton:
@@ -180,7 +187,7 @@ def find(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: i
     schema = StructType([*rows.schema.fields, *_FOUND])
     spark = docs.sparkSession
     for number, block in enumerate(_item_blocks(items, block_words)):
-        shared = spark.sparkContext.broadcast((number + id(block), block))
+        shared = spark.sparkContext.broadcast((uuid4().hex, block))
         if number:
             path = scratch_path(spark, "decontaminate")
             rows.write.parquet(path)
@@ -222,6 +229,46 @@ def report(found: DataFrame) -> DataFrame:
                         contaminated().alias("contaminated"))
 
 
+def _has_long_run():
+    """Whether ``CUT_WORDS`` hit words follow each other."""
+    more = CUT_WORDS - 1
+    runs = F.transform("hit_words", lambda word, i: F.get("hit_words", i + more) == word + more)
+    return F.coalesce(F.exists(runs, lambda run: run), F.lit(False))
+
+
+def _without_runs(text: str, hit_words: list[int]) -> str:
+    """``text`` without its long runs of hit words and what stands between their words."""
+    data, hits = text.encode(), np.array(hit_words)
+    starts, ends = word_spans(np.frombuffer(data.lower(), np.uint8), np.array([0, len(data)]), ALNUM)
+    kept, at = [], 0
+    for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1):
+        if len(run) >= CUT_WORDS:
+            kept.append(data[at:starts[run[0]]])
+            at = ends[run[-1]]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            texts = [_without_runs(*row) for row in zip(part.column("text").to_pylist(), part.column("hit_words").to_pylist())]
+            place = part.schema.get_field_index("text")
+            yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
+
+
 def remove(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones; all columns as they were."""
-    return find(docs, items).filter(~contaminated()).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the contaminated ones, and without long benchmark passages in the texts of the others.
+
+    A cut brings words together that stood apart, so what is left of a text is
+    searched again, until nothing more is found.  Other columns stay as they were.
+    """
+    spark, columns, done = docs.sparkSession, [F.col(f"`{c}`") for c in docs.columns], []
+    while True:
+        found, path = find(docs, items).filter(~contaminated()), scratch_path(spark, "decontaminated")
+        found.write.parquet(path)
+        found = spark.read.schema(found.schema).parquet(path)
+        done.append(found.filter(~_has_long_run()).select(*columns))
+        rest = found.filter(_has_long_run())
+        if rest.isEmpty():
+            return reduce(DataFrame.union, done)
+        docs = rest.mapInArrow(_cut, rest.schema).select(*columns)

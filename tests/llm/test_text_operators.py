@@ -135,6 +135,18 @@ def test_decontamination_matches_every_window(spark, docs, nothing):
     assert decontaminate.remove(nothing, items).count() == 0
 
 
+def test_benchmark_passages_are_cut_from_long_documents(spark):
+    """Invented words; one item stands inside another, which is whole only after the first cut."""
+    outer, inner = ([f"{c}{i}" for i in range(20)] for c in "ab")
+    start, end = "É, two words. " + "x " * 400, "! " + "two words; y " * 200
+    passage = " ".join([*outer[:10], "-".join(inner).upper(), *outer[10:]])
+    texts = [start + passage + end, start + end, "short " + passage, None, start + " ".join(inner[:12]) + end]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    items = spark.createDataFrame([(1, " ".join(outer)), (2, " ".join(inner)), (3, "É two")], "item_id int, text string")
+    left = {r.doc_id: (r.text, r.lang) for r in decontaminate.remove(docs, items).collect()}
+    assert left == {0: (start + end, "kept"), 1: (texts[1], "kept"), 3: (None, "kept"), 4: (texts[4], "kept")}
+
+
 def test_single_words_sum_to_one():
     often = (12, 5, 3, 2, 1, 1)
     totals = katz.Totals(12 + 10 + 9 + 8 + 5 + 6 + 7, 25, often)
