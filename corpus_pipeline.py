@@ -23,7 +23,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of each id."""
+    docs = _one_row_each(docs)
     kept = near_copies.group(docs).filter("kept or doc_id is null").select("doc_id").distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
@@ -43,6 +44,16 @@ def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return bpe.encode_texts(docs, bpe.tokenizer_file()).drop("decoded", "decoded_sha256")
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each id, which has a text if any has; rows without an id all stay."""
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    one = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+           .agg(F.max_by(F.struct(*_columns(docs)), F.struct("text")).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*_columns(docs)).unionByName(one)
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with the length of their present texts in ``n_chars``, if they have that column."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs

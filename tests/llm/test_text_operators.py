@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadcast.llm import bpe, components, decontaminate, katz, near_copies, repeats, toxicity
 from roadcast.llm.words import word_hashes, words
 
@@ -100,6 +101,15 @@ def test_near_copies_match_all_pairs(docs, nothing, width):
     assert near_copies.group(nothing).count() == 0
 
 
+def test_a_table_appended_twice_keeps_one_row_of_each_id(spark, scratch):
+    rows = [(i, None if i == 3 else f"text number {i} " * 9) for i in range(6)] + [(None, "no id")]
+    once = spark.createDataFrame(rows, "doc_id bigint, text string")
+    twice = once.union(once).union(spark.createDataFrame([(5, None)], once.schema))
+    for docs, alone in ((once, 1), (twice, 2)):
+        found = corpus_pipeline.without_near_copies(spark, docs, str(scratch)).collect()
+        assert Counter(map(tuple, found)) == Counter(rows[:-1] + rows[-1:] * alone)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (5, 4)]
     found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
