@@ -6,7 +6,9 @@ encoding of everything up to it.  That token is the only one whose pair with
 the token before it would survive the merge list.  No token is longer than
 ``lookahead`` symbols, so what comes next can only build on the last
 ``lookahead`` positions; tokens that all of these agree on are stable and are
-emitted.  Texts and words of any length need the same memory.
+emitted.  Texts are read, and their tokens decoded and digested, ``PIECE``
+characters at a time, so texts and words of any length need the same memory
+besides the text itself and the columns that are asked for.
 
 ``Decoder`` turns token ids back into text piece by piece.  It holds back the
 bytes of an unfinished character until the rest of it has come.
@@ -19,8 +21,9 @@ from __future__ import annotations
 import codecs
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
+from itertools import batched
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -34,6 +37,8 @@ from roadcast.llm.words import slices
 TOKENIZER = "word_bpe_49k.json"
 #: Distinct words whose tokens a worker remembers.
 REMEMBERED = 500_000
+#: Characters of a text that are encoded together, up to the next white space.
+PIECE = 1 << 16
 _NEVER = 1 << 60
 #: Python takes these control characters for white space, but patterns do not.
 _CONTROL, _SPACE = regex.compile(r"[\x1c-\x1f]"), regex.compile(r"\s+")
@@ -153,17 +158,29 @@ class Encoder:
         split = next((s for s in steps("pre_tokenizer", "pretokenizers") if s["type"] == "Split"), None)
         if split is None:
             raise ValueError("the tokenizer file has no split pattern")
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.words = regex.compile(split["pattern"]["Regex"])
         special = sorted(self.merges.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
-        special, ids = self.merges.special, []
-        for part in self.marks.split(text) if self.marks else [text]:
-            if part in special:
-                ids.append(special[part])
-                continue
+        return [i for ids in self.pieces(text) for i in ids]
+
+    def pieces(self, text: str) -> Iterator[Sequence[int]]:
+        """Token ids of ``text``, a bounded number at a time."""
+        at = 0
+        for mark in self.marks.finditer(text) if self.marks else ():
+            yield from self._between(text, at, mark.start())
+            yield [self.merges.special[mark[0]]]
+            at = mark.end()
+        yield from self._between(text, at, len(text))
+
+    def _between(self, text: str, at: int, end: int) -> Iterator[Sequence[int]]:
+        """Token ids of a range without special tokens.  Normal forms never reach across white space."""
+        while at < end:
+            space = _SPACE.search(text, at + PIECE, end) if end - at > PIECE else None
+            to = space.start() if space else end
+            part, ids, at = text[at:to], [], to
             if self.composed and not is_normalized("NFC", part):
                 part = normalize("NFC", part)
             if self.lower:
@@ -171,13 +188,23 @@ class Encoder:
             known = self.known
             for piece in _SPACE.split(part) if _CONTROL.search(part) else part.split():
                 found = known.get(piece)
-                ids.extend(self._encode(piece) if found is None else found)
-        return ids
+                if found is None and len(piece) > PIECE:
+                    yield ids
+                    yield from batched(self._encode_long(piece), PIECE)
+                    ids = []
+                else:
+                    ids.extend(self._encode(piece) if found is None else found)
+            yield ids
+
+    def _encode_long(self, piece: str) -> Iterator[int]:
+        symbols = self.merges.symbols
+        for word in self.words.finditer(piece):
+            yield from self.merges.encode(symbols[b] for b in word[0].encode())
 
     def _encode(self, piece: str) -> Iterable[int]:
         """Token ids of what stands between white space."""
         symbols, found = self.merges.symbols, []
-        for word in self.words(piece):
+        for word in self.words.findall(piece):
             ids = self.known.get(word)
             found.extend(self.merges.encode([symbols[b] for b in word.encode()]) if ids is None else ids)
         if len(piece) < 64:
@@ -256,13 +283,22 @@ def encode_texts(docs: DataFrame, description: str, with_ids: bool = True) -> Da
 def _coded(part: pa.RecordBatch, encoder: Encoder, decoder: Decoder, with_ids: bool) -> pa.RecordBatch:
     counts, all_ids, texts, id_digests, text_digests = [], [], [], [], []
     for text in part.column("text"):
-        ids = encoder.encode(text.as_py() or "")
-        decoded = decoder.push(ids) + decoder.finish()
-        counts.append(len(ids))
-        id_digests.append(sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest())
-        text_digests.append(sha256(decoded.encode()).hexdigest())
+        count, ids, decoded, id_digest, text_digest = 0, [], [], sha256(), sha256()
+        for piece in encoder.pieces(text.as_py() or ""):
+            shown = decoder.push(piece)
+            count += len(piece)
+            id_digest.update(np.array(piece, dtype="<u4").tobytes())
+            text_digest.update(shown.encode())
+            if with_ids:
+                ids.extend(piece)
+                decoded.append(shown)
+        rest = decoder.finish()
+        text_digest.update(rest.encode())
+        counts.append(count)
+        id_digests.append(id_digest.hexdigest())
+        text_digests.append(text_digest.hexdigest())
         all_ids.append(ids if with_ids else None)
-        texts.append(decoded if with_ids else None)
+        texts.append("".join([*decoded, rest]) if with_ids else None)
     new = [pa.array(counts, pa.int64()), pa.array(all_ids, pa.list_(pa.int32())), pa.array(texts, pa.string()),
            pa.array(id_digests), pa.array(text_digests)]
     return pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, *(f.name for f in _CODED)])

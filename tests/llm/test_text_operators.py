@@ -236,6 +236,19 @@ def test_tokens_equal_those_of_the_library(spark, docs):
         assert r.decoded == known.decode(r.ids, skip_special_tokens=False)
 
 
+def test_long_texts_are_encoded_in_pieces(monkeypatch):
+    tokens = {s + end: 2 * b + bool(end) for b, s in enumerate(bpe.byte_symbols()) for end in ("", "</w>")}
+    encoder = bpe.Encoder({
+        "model": {"vocab": tokens, "merges": [], "end_of_word_suffix": "</w>"}, "added_tokens": [{"content": "<| |>", "id": 600}],
+        "normalizer": {"type": "NFC"}, "pre_tokenizer": {"type": "Split", "pattern": {"Regex": r"\p{L}+|[^\s\p{L}]+"}}})
+    text = "one two\u2000\u0301e\u0301 <| |> three\x1c4 " * 20 + "long" * 50 + "1" * 90 + " end  "
+    whole = encoder.encode(text)
+    monkeypatch.setattr(bpe, "PIECE", 10)
+    encoder.known.clear()
+    pieces = [*encoder.pieces(text)]
+    assert [i for ids in pieces for i in ids] == whole and max(map(len, pieces)) <= 40
+
+
 def test_decoder_holds_back_unfinished_characters():
     symbols = bpe.byte_symbols()
     tokens = {symbols[b]: b for b in range(256)}
