@@ -23,8 +23,8 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document with a backoff model learned from four fifths of them."""
-    return katz.score(read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) != 1)
+    """Score every document with a backoff model of three words, learned from four fifths of them."""
+    return katz.score(read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) != 1, order=3)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

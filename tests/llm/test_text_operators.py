@@ -202,6 +202,32 @@ def test_katz_matches_plain_probabilities(spark):
         assert r.score == pytest.approx(sum(np.log10(two(a, b)) for a, b in zip(w, w[1:])))
 
 
+def test_katz_backs_off_step_by_step(spark):
+    """Three words against dictionaries; a context that was never seen leaves the word to the shorter one."""
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices("aaaabbbccdefgh", k=draw.randint(0, 12))) for _ in range(80)] + ["a new word", None]
+    padded = [["begin", *(t or "").split(), "end"] for t in texts]
+    grams = {k: Counter(tuple(w[i:i + k]) for n, w in enumerate(padded) if n % 4 for i in range(k == 1, len(w) - k + 1)) for k in (1, 2, 3)}
+    kept = {k: dict(enumerate(katz.discounts(tuple([*found.values()].count(r) for r in range(1, 7))), 1)) for k, found in grams.items()}
+
+    def chance(*gram):
+        k, context = len(gram), gram[:-1]
+        after = {g: n for g, n in grams[k].items() if g[:-1] == context}
+        if not after:
+            return chance(*gram[1:])
+        left = sum((1 - kept[k].get(n, 1)) * n for n in after.values())
+        extra = (0 if left else 0.5) if k == 1 else not left
+        size = sum(after.values()) + extra
+        if gram in after:
+            return kept[k].get(after[gram], 1) * after[gram] / size
+        return (left + extra) / size * (chance(*gram[1:]) / (1 - sum(chance(*g[1:]) for g in after)) if k > 1 else 1)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in katz.score(df, F.col("doc_id") % 4 != 0, order=3).collect():
+        w = padded[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(*w[max(0, i - 2):i + 1])) for i in range(1, len(w))))
+
+
 def test_katz_prefers_text_like_its_training(spark, docs, nothing):
     """Invented texts in which each word mostly follows from the one before."""
     draw, texts = random.Random(6), []
