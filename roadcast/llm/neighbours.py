@@ -39,9 +39,10 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 class Lines:
-    """A block of vectors, sorted along random lines."""
+    """A block of vectors and their ids, sorted along random lines."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self.ids, self.repeated = ids, len(np.unique(ids)) < len(ids)
         self.vectors, self.norms = vectors, np.sqrt((vectors * vectors).sum(axis=1))
         self.directions = np.random.default_rng(17).standard_normal((vectors.shape[1], LINES))
         places = (vectors / self.norms[:, None]) @ self.directions
@@ -74,6 +75,8 @@ class Lines:
             seen[near] = True
             found = np.append(found, near)
             scores = np.append(scores, (self.vectors[near] * query).sum(axis=1) / (self.norms[near] * norm))
+            if self.repeated:
+                found, scores = self._merged(found, scores)
             if len(found) >= k:
                 best = np.argpartition(-scores, k - 1)[:k]
                 if 2 - 2 * scores[best].min() <= width * width:
@@ -81,6 +84,12 @@ class Lines:
         keep = scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf)
         return found[keep], scores[keep]
 
+    def _merged(self, found: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each id once, with its best score."""
+        order = np.argsort(-scores, kind="stable")
+        best = order[np.unique(self.ids[found[order]], return_index=True)[1]]
+        return found[best], scores[best]
+
 
 def usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -110,7 +119,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         ids, asked = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         own = np.argsort(ids, kind="stable")
         first, last = (np.searchsorted(ids[own], asked, side=s) for s in ("left", "right"))
-        hits = list(Lines(_matrix(left["embedding"])).search(
+        hits = list(Lines(_matrix(left["embedding"]), ids).search(
             _matrix(right["embedding"]), [own[i:j] for i, j in zip(first, last)], k))
         return pa.Table.from_pydict({
             "query_id": np.repeat(asked, [len(i) for i, _ in hits]), "vec_id": ids[np.concatenate([i for i, _ in hits])],

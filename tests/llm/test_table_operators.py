@@ -100,3 +100,11 @@ def test_neighbours_match_all_pairs(spark, monkeypatch):
     assert hits >= 0.9 * 45 * 5
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 20][:2] == [40, 60]
     assert neighbours.nearest(df.limit(0), df).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    draw = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, draw.normal(size=8).tolist()) for i in range(60)], "vec_id bigint, embedding array<double>")
+    once, thrice = ({(r.query_id, r["rank"], r.vec_id) for r in neighbours.nearest(x, df.filter("vec_id < 9")).collect()}
+                    for x in (df, df.union(df).union(df)))
+    assert len(once) == 9 * 5 and thrice == once
