@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm import bpe, decontaminate, katz, near_copies, neighbours, repeats, toxicity, warc
+from roadcast.llm import bpe, decontaminate, katz, near_copies, neighbours, repeats, token_groups, toxicity, warc
 from roadcast.session import scratch_path
 from roadcast.sources.tables import read_table
 
@@ -56,6 +56,11 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.group(read_table(spark, tables_dir, "documents"), width=2)
 
 
+def overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined where their sets of four-word shingles overlap by 85% or more."""
+    return token_groups.join(read_table(spark, tables_dir, "documents"), width=4, per_cent=85)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a classifier learned from two thirds of the labels."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _fold("doc_id", 3) == 1
