@@ -258,14 +258,20 @@ def report(vectors: DataFrame, column: str, components: int) -> DataFrame:
     model = fit(whole, components)
     if model is None:
         return spark.createDataFrame([], REPORT)
-    sums = whole.agg(*[F.sum(F.get(column, F.lit(i))).cast("decimal(20,0)") for i in range(len(model.mean))]).first()
-    sums = F.array(*[F.lit(s) for s in sums])
-    off = F.zip_with(column, sums, lambda x, s: x.cast("decimal(18,0)") * F.lit(model.n) - s)
-    squares = F.transform(off, lambda x: (x.cast("decimal(19,0)") * x.cast("decimal(19,0)")).cast("decimal(38,0)"))
-    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, x: (a + x).cast("decimal(38,0)"))
+    sums = whole.agg(*[F.sum(F.get(column, F.lit(i))) for i in range(len(model.mean))]).first()
+    sums = np.array([int(x) for x in sums], dtype=np.int64)
+
+    @F.pandas_udf("bigint")
+    def deviation(rows: pd.Series) -> pd.Series:
+        off = np.stack(rows.to_numpy()).astype(np.int64) * model.n - sums
+        if abs(off).max() < (1 << 62) ** 0.5 // len(sums):
+            return pd.Series((off * off).sum(axis=1))
+        exact = (off.astype(object) ** 2).sum(axis=1)  # numbers without a fixed size
+        return pd.Series([x if x < 1 << 63 else None for x in exact], dtype="Int64")
+
     explained, error = F.array(*[F.lit(float(x)) for x in model.explained()]), identity_error(whole, model)
     return (add_components(whole, model)
-            .select("vec_id", F.lit(model.n).cast("bigint").alias("n"), deviation.try_cast("bigint").alias("deviation"),
+            .select("vec_id", F.lit(model.n).cast("bigint").alias("n"), deviation(column).alias("deviation"),
                     F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
