@@ -129,7 +129,9 @@ def _look_up(held: DataFrame, asking: DataFrame, sets: DataFrame, per_cent: int,
     held, asking = held.join(sets, "doc_id"), asking.join(sets, "doc_id")
     counts = _blocks(held, "n")
     (held.join(counts, "place").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n")))
-     .select("place", "block", "doc_id", "component", "shingles").groupBy("place", "block").applyInArrow(_row, MATRIX)
+     .select("place", "block", "doc_id", "component", "shingles")
+     .repartition("place", "block")  # else the blocks of a group would stay in the task of the join
+     .groupBy("place", "block").applyInArrow(_row, MATRIX)
      .write.parquet(path))
     parts = _blocks(asking, "parts")
     matrix = (spark.read.schema(MATRIX).parquet(path).join(parts, "place")
