@@ -129,7 +129,7 @@ def words_of_bytes(data: np.ndarray, bounds: np.ndarray,
     return word_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
-def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 8 << 20):
+def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 1 << 20):
     """Consecutive row ranges of about ``most_bytes`` of ``column`` (one row at least)."""
     if not table.num_rows:
         return
