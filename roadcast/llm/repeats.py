@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from roadcast.llm import chunks as C
-from roadcast.llm.words import BLOCK, running_hash, span_hash
+from roadcast.llm.words import BLOCK, mix, running_hash, span_hash
 
 LENGTH = 50
 SEED = 24
@@ -121,7 +121,8 @@ class Segments:
         first = np.flatnonzero(new)
         windows = np.diff(np.append(first, j - i))
         first, windows = first[whole[first]], windows[whole[first]]
-        return first + i, windows, least[first], span_hash(sums, first, first + windows + length - 1)
+        # The smallest of many hashes is nearly always small; mixed, they spread over all buckets.
+        return first + i, windows, mix(least[first]), span_hash(sums, first, first + windows + length - 1)
 
     def window_hashes(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all windows of the segments ``which`` (their indices, in order), and each one's segment."""
