@@ -218,12 +218,28 @@ def minute_speed_reconcile(spark, tables_dir):
     return LR.count_states(spark.read.parquet(path))
 
 
-def minute_speed_backfill(spark, tables_dir):
-    """Write the minutes that the log lacks, computed from archived responses, and read them back."""
-    path = scratch_path(spark, "backfill")
+def minute_speed_backfill(spark, tables_dir, log_path=None, run=1):
+    """Compute the minutes that the log lacks from archived responses, write them, and read them back.
+
+    They go to the log at ``log_path`` as ``run``, or to a new folder if the log is
+    the table.  Repeating a run, or running again later, adds no minute twice.
+    """
     responses = _t(spark, tables_dir, "landed_payloads").filter("kind = 'traffic'").distinct()
     records = I.traffic_ingest(responses, _t(spark, tables_dir, "road_catalog")).withColumn("msg_id", F.lit(None))
-    sinks.write_minute_speed(LR.missing_minutes(SP.minute_speed(records), _t(spark, tables_dir, "minute_speed_log")), path)
+    log = (_t(spark, tables_dir, "minute_speed_log") if log_path is None
+           else sinks.read_minute_runs(spark, log_path).filter(F.col("batch_id") != run))
+    path = log_path or scratch_path(spark, "backfill")
+    sinks.write_minute_speed(LR.missing_minutes(SP.minute_speed(records), log), path, run)
+    return sinks.read_minute_runs(spark, path).filter(F.col("batch_id") == run).drop("batch_id")
+
+
+def minute_speed_compact(spark, tables_dir):
+    """Write a new log that has only each minute's final row, in few files per day, and read it back.
+
+    The old log stays untouched; readers move to the new one when it is complete.
+    """
+    path = scratch_path(spark, "compacted-log")
+    sinks.write_minute_speed(LR.compact(_t(spark, tables_dir, "minute_speed_log")), path)
     return sinks.read_minute_speed(spark, path)
 
 

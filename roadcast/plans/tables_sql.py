@@ -519,6 +519,15 @@ SELECT road_id, make_timestamp(min(slot) * 1000000) AS start_time, make_timestam
 FROM runs GROUP BY road_id, run"""
 
 # A stream's final result equals its batch form, so streams share the batch statements.
+MINUTE_SPEED_COMPACT = """
+WITH keys AS (
+  SELECT *, max(record_count) OVER (PARTITION BY dt, minute_bucket, city, district, road_id, road_name) AS top
+  FROM minute_speed_log)
+SELECT dt, minute_bucket, city, district, road_id, road_name, avg(avg_speed) AS avg_speed, any_value(record_count) AS record_count,
+       max({'a': api_count, 'e': estimated_count}).a AS api_count, max({'a': api_count, 'e': estimated_count}).e AS estimated_count
+FROM keys WHERE record_count IS NOT DISTINCT FROM top
+GROUP BY dt, minute_bucket, city, district, road_id, road_name"""
+
 REFERENCE_SQL = {
     "traffic_decode": TRAFFIC_DECODE,
     "weather_ingest": WEATHER_INGEST_FIELDS,
@@ -543,6 +552,7 @@ REFERENCE_SQL = {
     "weather_speed_effect": WEATHER_SPEED_EFFECT,
     "minute_speed_reconcile": MINUTE_SPEED_RECONCILE,
     "congestion_episodes": CONGESTION_EPISODES,
+    "minute_speed_compact": MINUTE_SPEED_COMPACT,
     "history_scan": HISTORY_SCAN,
     "history_normalize": HISTORY_NORMALIZE,
     "series_resample": SERIES_RESAMPLE,

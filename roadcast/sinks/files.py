@@ -62,15 +62,25 @@ def read_weather_detail(spark: SparkSession, path: str) -> DataFrame:
     return with_day(spark.read.schema(WEATHER_DETAIL).options(header="false", **CSV_READ).csv(path))
 
 
-def write_minute_speed(df: DataFrame, path: str) -> None:
-    """CSV with header partitioned by ``dt``."""
-    _replace_partitions(df, path, "csv", ["dt"], header="true", maxRecordsPerFile=CSV_RECORDS, **CSV_TEXT)
+def write_minute_speed(df: DataFrame, path: str, run: int = 0) -> None:
+    """Add the minutes that ``run`` produced to a log: CSV with header, partitioned by ``dt`` and run.
+
+    Other runs' rows stay as they are, on the same days too.  Writing a run again
+    replaces what it wrote before, so a retry repeats nothing.
+    """
+    _replace_partitions(df.withColumn("batch_id", F.lit(run).cast("long")), path, "csv", ["dt", "batch_id"], header="true",
+                        maxRecordsPerFile=CSV_RECORDS, **CSV_TEXT)
+
+
+def read_minute_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of a minute-speed log, with the run that wrote it as ``batch_id``."""
+    schema = StructType([*MINUTE_SPEED.fields, StructField("batch_id", LongType())])
+    return with_day(spark.read.schema(schema).options(header="true", **CSV_READ).csv(path).select(*schema.fieldNames()))
 
 
 def read_minute_speed(spark: SparkSession, path: str) -> DataFrame:
-    """Read minute speeds back with their declared schema."""
-    return with_day(spark.read.schema(MINUTE_SPEED).options(header="true", **CSV_READ).csv(path)
-                    .select(*MINUTE_SPEED.fieldNames()))
+    """Minute speeds of all runs, with their declared schema."""
+    return read_minute_runs(spark, path).drop("batch_id")
 
 
 ARCHIVE = StructType([StructField("archive_name", StringType()), StructField("collect_time", StringType()),

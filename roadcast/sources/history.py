@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.schemas import HISTORY, MINUTE_KEYS
 from roadcast.functions.timefmt import MINUTE_FORMAT, as_datetime, parse_exact, parse_lenient, ts_literal
+from roadcast.sinks.files import CSV_READ
 
 log = logging.getLogger(__name__)
 
@@ -98,14 +99,11 @@ def history_scan(spark: SparkSession, path: str, now, history_days: int = 21, sn
     """
     try:
         if fmt == "csv":
-            from roadcast.sinks.files import CSV_NULL
-
-            raw = spark.read.option("header", True).option("nullValue", CSV_NULL).schema(
-                "dt string, minute_bucket string, city string, district string, road_id string, "
-                "road_name string, avg_speed string, record_count string, api_count string, "
-                "estimated_count string").csv(path)
-            raw = raw.withColumn("avg_speed", F.col("avg_speed").try_cast("double")) \
-                     .withColumn("record_count", F.col("record_count").try_cast("long"))
+            # Columns go by their header name, so a log may lack some or have others.
+            raw = spark.read.options(header="true", **CSV_READ).csv(path)
+            for name, kind in (("dt", "string"), ("avg_speed", "double"), ("record_count", "long")):
+                if name in raw.columns:
+                    raw = raw.withColumn(name, F.col(name).try_cast(kind))
         else:
             raw = spark.read.format(fmt).load(path)
     except Exception as exc:  # only a missing path is tolerated
@@ -119,8 +117,9 @@ def history_scan(spark: SparkSession, path: str, now, history_days: int = 21, sn
         return empty_history(spark)
     if "dt" not in raw.columns:
         raw = raw.withColumn("dt", F.substring("minute_bucket", 1, 10))
-    if "road_name" not in raw.columns:
-        raw = raw.withColumn("road_name", F.lit(None).cast("string"))
+    for name in MINUTE_KEYS:
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast("string"))
     return history_from_log(raw, now, history_days, snapshots)
 
 

@@ -18,7 +18,7 @@ from roadcast.functions.schemas import MINUTE_KEYS, TRAFFIC_DETAIL_COLUMNS, WEAT
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.speed import SPEED_FIELDS, aggregate_minutes, imputed_records
 from roadcast.plans.ingest import publish_round
-from roadcast.sinks.files import CSV_TEXT
+from roadcast.sinks.files import CSV_TEXT, write_minute_speed
 
 
 def _trigger(writer, trigger: dict | None):
@@ -43,15 +43,6 @@ def start_weather_detail(messages: DataFrame, output_path: str, checkpoint_path:
     return _trigger(w, trigger).start(output_path)
 
 
-def _write_batch_snapshot(output_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # One action per batch; a retried batch replaces exactly its own partitions.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(header="true", **CSV_TEXT)
-         .partitionBy("dt", "batch_id").csv(output_path))
-    return write
-
-
 def minute_speed_updates(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """The streaming per-minute aggregate.
 
@@ -76,7 +67,7 @@ def start_minute_speed(messages: DataFrame, output_path: str, checkpoint_path: s
                        trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
     """Stateful per-minute speed in update mode; each micro-batch's changed rows become a snapshot."""
     updates = minute_speed_updates(messages, watermark)
-    w = (updates.writeStream.outputMode("update").foreachBatch(_write_batch_snapshot(output_path))
+    w = (updates.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_minute_speed(batch, output_path, number))
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start()
 

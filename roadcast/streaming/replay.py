@@ -6,14 +6,13 @@ below the session's checkpoint directory, then reads back what it published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from roadcast.functions.schemas import MINUTE_KEYS, MINUTE_SPEED
 from roadcast.plans.ingest import read_published
 from roadcast.session import scratch_path
-from roadcast.sinks.files import CSV_READ, read_traffic_detail, read_weather_detail, with_day
+from roadcast.sinks.files import read_minute_runs, read_traffic_detail, read_weather_detail
 from roadcast.sources.tables import read_table
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
 from roadcast.streaming import jobs
@@ -27,18 +26,11 @@ def _messages(spark, tables_dir, name):
     return table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TOPIC_MESSAGE)
 
 
-def read_minute_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Every snapshot row the minute-speed stream wrote, with its ``batch_id``."""
-    schema = StructType([*MINUTE_SPEED.fields, StructField("batch_id", LongType())])
-    return with_day(spark.read.schema(schema).options(header="true", **CSV_READ).csv(path)
-                    .select(*[f.name for f in schema.fields]))
-
-
 def final_minute_state(snapshots: DataFrame) -> DataFrame:
     """The aggregate's final state: per key, the row of the latest micro-batch that changed it."""
-    w = Window.partitionBy(*MINUTE_KEYS).orderBy(F.col("batch_id").desc())
-    return (snapshots.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select(*[f.name for f in MINUTE_SPEED.fields]))
+    values = [f.name for f in MINUTE_SPEED.fields if f.name not in MINUTE_KEYS]
+    return (snapshots.groupBy(*MINUTE_KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+            .select(*MINUTE_KEYS, "last.*"))
 
 
 def traffic_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +52,7 @@ def _minute_stream(spark, tables_dir, watermark=None):
     q = jobs.start_minute_speed(_messages(spark, tables_dir, "traffic_messages"), f"{out}/table",
                                 f"{out}/checkpoint", ONCE, watermark)
     q.awaitTermination()
-    return read_minute_snapshots(spark, f"{out}/table")
+    return read_minute_runs(spark, f"{out}/table")
 
 
 def minute_speed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.speed import minute_speed
-from roadcast.sinks.files import read_traffic_detail, read_weather_detail
+from roadcast.sinks.files import read_minute_runs, read_traffic_detail, read_weather_detail
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
 from roadcast.streaming import jobs
-from roadcast.streaming.replay import final_minute_state, read_minute_snapshots
+from roadcast.streaming.replay import final_minute_state
 from tests.conftest import data_root
 
 ONCE = {"availableNow": True}
@@ -58,7 +58,7 @@ def test_minute_stream_final_state_equals_batch_after_restart(spark, scratch, to
         (live / f.name).write_bytes(f.read_bytes())
     stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
     jobs.start_minute_speed(stream, out, ckpt, ONCE).awaitTermination()
-    snaps = read_minute_snapshots(spark, out)
+    snaps = read_minute_runs(spark, out)
     assert snaps.select("batch_id").distinct().count() == 4
     batch = minute_speed(traffic_decode(spark.read.parquet(str(src))))
     got, want = _rows(final_minute_state(snaps)), _rows(batch)
@@ -93,7 +93,7 @@ def test_watermark_bounds_state_and_drops_late_rows(spark, scratch, topic):
     out, ckpt = str(scratch / "wm"), str(scratch / "ckpt")
     stream = table_stream(spark, str(staged), TOPIC_MESSAGE, max_files_per_trigger=1)
     jobs.start_minute_speed(stream, out, ckpt, ONCE, watermark="10 minutes").awaitTermination()
-    final = final_minute_state(read_minute_snapshots(spark, out))
+    final = final_minute_state(read_minute_runs(spark, out))
     batch = minute_speed(traffic_decode(spark.read.parquet(str(src))))
     total = lambda df: df.agg(F.sum("record_count")).first()[0]
     # late records past the watermark are ignored, never double counted
@@ -123,7 +123,7 @@ def test_update_log_snapshots_feed_history(spark, scratch):
     out = str(scratch / "minute")
     stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
     jobs.start_minute_speed(stream, out, str(scratch / "ckpt"), ONCE).awaitTermination()
-    snaps = sorted((r.batch_id, r.avg_speed, r.record_count) for r in read_minute_snapshots(spark, out).collect())
+    snaps = sorted((r.batch_id, r.avg_speed, r.record_count) for r in read_minute_runs(spark, out).collect())
     assert [(s[1], s[2]) for s in snaps] == [(10.0, 1), (20.0, 3)]
     now = "2026-03-02 09:00:00"
     latest = history_scan(spark, out, now, fmt="csv").collect()
@@ -156,6 +156,6 @@ def test_watermark_drops_a_record_behind_it(spark, scratch):
     stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
     jobs.start_minute_speed(stream, out, str(scratch / "ckpt"), ONCE, watermark="10 minutes").awaitTermination()
     final = {r.minute_bucket: (r.avg_speed, r.record_count)
-             for r in final_minute_state(read_minute_snapshots(spark, out)).collect()}
+             for r in final_minute_state(read_minute_runs(spark, out)).collect()}
     # the 08:00 record is two hours behind the watermark and is ignored; 10:00:30 is still on time
     assert final == {"2026-03-02 10:00:00": (55.0, 2), "2026-03-02 10:01:00": (40.0, 1)}
