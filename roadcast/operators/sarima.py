@@ -210,10 +210,24 @@ def fit_css(y: np.ndarray, order: SarimaOrder, max_iter: int = 50, tol: float =
             break
     if not np.isfinite(sse):
         raise ValueError("fit diverged")
+    return _state(y, w, e, order, x)
+
+
+def apply_params(y: np.ndarray, order: SarimaOrder, params) -> dict:
+    """What ``fit_css`` returns, for coefficients that are already known: the series is filtered, nothing is fitted."""
+    y, x = np.asarray(y, dtype=float), np.asarray(params, dtype=float)
+    w = difference(y, order)
+    if not len(w) or not np.all(np.isfinite(w)):
+        raise ValueError("series too short or not finite")
+    return _state(y, w, css_residuals(w, *_polys(order, x)), order, x)
+
+
+def _state(y: np.ndarray, w: np.ndarray, e: np.ndarray, order: SarimaOrder, x: np.ndarray) -> dict:
+    """Fit statistics, and the ends of the series from which forecasts continue."""
     ar_poly, ma_poly = _polys(order, x)
     n_e = len(e)
-    sigma2 = sse / n_e
-    aic = n_e * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1) + 2 * (k + 1)
+    sigma2 = float(np.dot(e, e)) / n_e
+    aic = n_e * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1) + 2 * (order.n_params + 1)
     m = len(_diff_poly(order)) - 1
     return {
         "params": x, "sigma2": sigma2, "aic": aic, "resid": e,
@@ -251,37 +265,31 @@ def forecast_state(order: SarimaOrder, params, w_tail, e_tail, y_tail, steps: in
     return np.asarray(out)
 
 
-def _fit_group(specs: dict, bias_points: dict, quantiles: tuple[float, float]):
-    lo_q, hi_q = quantiles
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("slot")
-        road, gran = pdf["road_id"].iloc[0], pdf["granularity"].iloc[0]
-        order = specs[gran]
-        row = {"road_id": road, "granularity": gran, "order": order.as_list(), "params": None,
-               "sigma2": None, "aic": None, "n_obs": int(len(pdf)), "n_resid": 0, "w_tail": None,
-               "e_tail": None, "y_tail": None, "bias": None, "q_lo": None, "q_hi": None,
-               "resid_std": None, "error": None}
-        try:
-            res = fit_css(pdf["residual"].to_numpy(dtype=float), order)
-            e = res["resid"]
-            kb = bias_points[gran]
-            tail = e[-kb:] if len(e) else e
-            row.update({
-                "params": [float(v) for v in res["params"]], "sigma2": float(res["sigma2"]),
-                "aic": float(res["aic"]), "n_resid": int(len(e)),
-                "w_tail": [float(v) for v in res["w_tail"]], "e_tail": [float(v) for v in res["e_tail"]],
-                "y_tail": [float(v) for v in res["y_tail"]],
-                "bias": float(np.mean(tail)) if len(tail) and np.all(np.isfinite(tail)) else 0.0,
-                "q_lo": float(np.quantile(e, lo_q)) if len(e) else None,
-                "q_hi": float(np.quantile(e, hi_q)) if len(e) else None,
-                "resid_std": float(np.std(e, ddof=1)) if len(e) > 1 else None,
-            })
-        except Exception as exc:  # a failing series falls back alone
-            row["error"] = f"{type(exc).__name__}: {exc}"
-        return pd.DataFrame([row])
-
-    return fit
+def _model_row(pdf: pd.DataFrame, order: SarimaOrder, run, bias_points: dict, quantiles: tuple[float, float]) -> pd.DataFrame:
+    """The model row that ``run`` (values, order) gives for one series; a series that fails has only its error."""
+    pdf = pdf.sort_values("slot")
+    road, gran = pdf["road_id"].iloc[0], pdf["granularity"].iloc[0]
+    row = {"road_id": road, "granularity": gran, "order": order.as_list(), "params": None,
+           "sigma2": None, "aic": None, "n_obs": int(len(pdf)), "n_resid": 0, "w_tail": None,
+           "e_tail": None, "y_tail": None, "bias": None, "q_lo": None, "q_hi": None,
+           "resid_std": None, "error": None}
+    try:
+        res = run(pdf["residual"].to_numpy(dtype=float), order)
+        e = res["resid"]
+        tail = e[-bias_points[gran]:]
+        row.update({
+            "params": [float(v) for v in res["params"]], "sigma2": float(res["sigma2"]),
+            "aic": float(res["aic"]), "n_resid": int(len(e)),
+            "w_tail": [float(v) for v in res["w_tail"]], "e_tail": [float(v) for v in res["e_tail"]],
+            "y_tail": [float(v) for v in res["y_tail"]],
+            "bias": float(np.mean(tail)) if len(tail) and np.all(np.isfinite(tail)) else 0.0,
+            "q_lo": float(np.quantile(e, quantiles[0])) if len(e) else None,
+            "q_hi": float(np.quantile(e, quantiles[1])) if len(e) else None,
+            "resid_std": float(np.std(e, ddof=1)) if len(e) > 1 else None,
+        })
+    except Exception as exc:  # a failing series falls back alone
+        row["error"] = f"{type(exc).__name__}: {exc}"
+    return pd.DataFrame([row])
 
 
 def fit_models(residuals: DataFrame, specs: dict, bias_points: dict,
@@ -298,7 +306,31 @@ def fit_models(residuals: DataFrame, specs: dict, bias_points: dict,
     return (residuals.select("road_id", "granularity", "slot", "residual")
             .repartition(parts, "road_id", "granularity")
             .groupBy("road_id", "granularity")
-            .applyInPandas(_fit_group(specs, bias_points, quantiles), MODEL_SCHEMA))
+            .applyInPandas(lambda pdf: _model_row(pdf, specs[pdf["granularity"].iloc[0]], fit_css, bias_points, quantiles),
+                           MODEL_SCHEMA))
+
+
+def update_models(residuals: DataFrame, models: DataFrame, bias_points: dict,
+                  quantiles: tuple[float, float] = (0.10, 0.90)) -> DataFrame:
+    """Bring stored ``models`` up to date with ``residuals`` that reach further, keeping their coefficients.
+
+    One row per series that has both; its state, bias and quantiles are those of
+    the whole series of residuals.
+    """
+    _ship_by_value()
+    parts = int(residuals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(series: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or model.empty:
+            return pd.DataFrame(columns=MODEL_SCHEMA.fieldNames())
+        known = model.iloc[0]
+        return _model_row(series, SarimaOrder(*[int(v) for v in known["order"]]),
+                          lambda y, order: apply_params(y, order, known["params"]), bias_points, quantiles)
+
+    keys = ("road_id", "granularity")
+    return (residuals.select(*keys, "slot", "residual").repartition(parts, *keys).groupBy(*keys)
+            .cogroup(models.select(*keys, "order", "params").repartition(parts, *keys).groupBy(*keys))
+            .applyInPandas(run, MODEL_SCHEMA))
 
 
 def _residual_group(specs: dict):

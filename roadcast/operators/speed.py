@@ -23,12 +23,12 @@ SPEED_FIELDS = ["road_id", "road_name", "dt", "collect_time", "speed", "section_
 
 
 def speed_validate(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX,
-                   keep_record: bool = False) -> DataFrame:
+                   keep_record: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with road, name, day and an exactly parseable collection time.
 
     ``collect_ts`` is the parsed time; ``raw_speed`` is the speed when it lies
     within [lo, hi], else null.  With ``keep_record`` the decoded fields needed
-    downstream travel along, so imputation needs no join back.
+    downstream travel along, so imputation needs no join back; ``keep`` names more.
     """
     ts = parse_exact(F.col("collect_time"))
     ok = (F.col("road_id").isNotNull() & F.col("road_name").isNotNull() & F.col("dt").isNotNull()
@@ -37,7 +37,7 @@ def speed_validate(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_
             raw_speed(F.col("speed"), lo, hi).alias("raw_speed")]
     extra = ([F.col(c) for c in ("dt", "city", "district", "section_status", "overall_status",
                                  "overall_status_desc", "free_flow_speed")] if keep_record else [])
-    return records.filter(ok).select(*base, *extra)
+    return records.filter(ok).select(*base, *extra, *keep)
 
 
 def with_final_speed(validated: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX) -> DataFrame:
@@ -56,9 +56,9 @@ def speed_impute(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MA
     return rated.filter(F.col("final_speed").isNotNull()).select("msg_id", "final_speed", "speed_source")
 
 
-def imputed_records(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX) -> DataFrame:
-    """Validated records with their final speed, minute bucket and grouping keys; dropped rows removed."""
-    rated = with_final_speed(speed_validate(records, lo, hi, keep_record=True), lo, hi)
+def imputed_records(records: DataFrame, lo: float = SPEED_MIN, hi: float = SPEED_MAX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validated records with their final speed, minute bucket, grouping keys and ``keep``; dropped rows removed."""
+    rated = with_final_speed(speed_validate(records, lo, hi, keep_record=True, keep=keep), lo, hi)
     return (rated.filter(F.col("final_speed").isNotNull())
             .withColumn("minute_bucket", F.date_format(F.date_trunc("minute", F.col("collect_ts")), MINUTE_FORMAT)))
 

@@ -21,7 +21,7 @@ from roadcast.operators.baseline import (
     DEFAULT_PEAK_WINDOWS, DEFAULT_WEIGHTS, baseline_residuals, fallback_forecast, fallback_interval,
     future_grid, model_gate, parse_peak_windows, seasonal_lookup, weighted_baseline,
 )
-from roadcast.operators.sarima import SarimaOrder, fit_models, forecast_models
+from roadcast.operators.sarima import SarimaOrder, fit_models, forecast_models, update_models
 from roadcast.operators.series import SERIES, free_flow_resolve, road_name_resolve, series_fill, series_profile
 from roadcast.session import materialize
 from roadcast.sources.history import history_window
@@ -140,12 +140,16 @@ class ForecastResult:
     prep: PreparedSeries
 
 
+def eligible_residuals(prep: PreparedSeries, gate: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Baseline residuals of the series that passed the gate."""
+    eligible = gate.filter("eligible").select(*SERIES)
+    return baseline_residuals(prep.filled, settings.weights).join(eligible, SERIES, "left_semi")
+
+
 def fit_residual_models(prep: PreparedSeries, settings: ForecastSettings, version: str) -> tuple[DataFrame, DataFrame]:
     """Gate the series, fit the eligible ones and return (model rows, gate rows)."""
     gate = model_gate(prep.profile, settings.min_samples, settings.max_missing)
-    eligible = gate.filter("eligible").select(*SERIES)
-    train = baseline_residuals(prep.filled, settings.weights).join(eligible, SERIES, "left_semi")
-    models = fit_models(train, settings.specs(), settings.bias_points(), tuple(settings.quantiles))
+    models = fit_models(eligible_residuals(prep, gate, settings), settings.specs(), settings.bias_points(), tuple(settings.quantiles))
     models = (models.join(prep.profile.select(*SERIES, "slots", "missing_rate"), SERIES, "left")
               .withColumn("version", F.lit(version))
               .withColumn("freq", F.when(F.col("granularity") == "15m", "15min").otherwise("1min"))
@@ -194,6 +198,31 @@ def residual_interval(df: DataFrame) -> DataFrame:
     return df.withColumn("lower_ci", lower).withColumn("upper_ci", upper)
 
 
+def forecasts_from(models: DataFrame, prep: PreparedSeries, settings: ForecastSettings) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of all series, from ``models`` (with their ``version``) or else the fallback; and the series that models served.
+
+    The forecasts are computed once and kept, since callers write, count and return them.
+    """
+    modelled, complete = complete_model_rows(models, prep, settings)
+    modelled = modelled.join(models.select(*SERIES, "version"), SERIES)
+    fb = fallback_rows(prep, settings).join(complete, SERIES, "left_anti")
+    return materialize(_forecast_rows(modelled, prep, F.col("version"), False)
+                       .unionByName(_forecast_rows(fb, prep, F.lit("fallback"), True))), complete
+
+
+def forecast_from_stored(history: DataFrame, catalog_ff: DataFrame, now, models: DataFrame,
+                         settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Forecasts for ``now`` from models stored earlier, brought up to date with the newest speeds but not fitted again.
+
+    Series without a stored model, or that fail the gate now, get the fallback.
+    """
+    prep = prepare_series(history, catalog_ff, now, settings)
+    gate = model_gate(prep.profile, settings.min_samples, settings.max_missing)
+    current = update_models(eligible_residuals(prep, gate, settings), models, settings.bias_points(), tuple(settings.quantiles))
+    current = materialize(current.join(models.select(*SERIES, "version"), SERIES))
+    return forecasts_from(current, prep, settings)[0]
+
+
 def forecast_run(history: DataFrame, catalog_ff: DataFrame, now,
                  settings: ForecastSettings = ForecastSettings()) -> ForecastResult:
     """Seasonal baseline plus residual model per eligible series; fallback for the rest.
@@ -204,10 +233,7 @@ def forecast_run(history: DataFrame, catalog_ff: DataFrame, now,
     version = model_version(now)
     prep = prepare_series(history, catalog_ff, now, settings)
     models, gate = fit_residual_models(prep, settings, version)
-    modelled, complete = complete_model_rows(models, prep, settings)
-    model_part = _forecast_rows(modelled, prep, F.lit(version), False)
-    fb = fallback_rows(prep, settings).join(complete, SERIES, "left_anti")
-    forecasts = model_part.unionByName(_forecast_rows(fb, prep, F.lit("fallback"), True))
+    forecasts, complete = forecasts_from(models, prep, settings)
     errors = models.filter(F.col("error").isNotNull()).select(*SERIES, F.col("error").alias("model_error"))
     gate = gate.join(errors, SERIES, "left")
     summary = run_summary(forecasts, prep.names, gate, complete)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.schemas import TRAFFIC_DETAIL_COLUMNS, WEATHER_DETAIL_COLUMNS
-from roadcast.functions.timefmt import MINUTE_FORMAT, parse_exact
+from roadcast.functions.timefmt import MINUTE_FORMAT, as_datetime, parse_exact
 from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
 from roadcast.operators import ingest as I
@@ -520,6 +520,17 @@ def residual_interval(spark, tables_dir, now=None):
                        "lower_ci", "upper_ci")
 
 
+def model_update(spark, tables_dir, now=None, fit_time=None):
+    """Fit and store models at ``fit_time`` (a day before ``now``), then forecast ``now`` from them without fitting again."""
+    now = as_datetime(_now(spark, tables_dir, now))
+    fit_time = now - timedelta(days=1) if fit_time is None else fit_time
+    catalog = _catalog_ff(spark, tables_dir)
+    earlier = FC.prepare_series(history_scan(spark, tables_dir, fit_time), catalog, fit_time, SETTINGS)
+    models, _ = FC.fit_residual_models(earlier, SETTINGS, FC.model_version(fit_time))
+    stored = sinks.load_latest_models(spark, _registry(spark, models), FC.model_version(now))
+    return _stored_forecasts(spark, FC.forecast_from_stored(history_scan(spark, tables_dir, now), catalog, now, stored, SETTINGS))
+
+
 def model_registry_save(spark, tables_dir, now=None):
     """Store one model row per fitted series and read the registry back."""
     _, models = _fitted(spark, tables_dir, now)

@@ -519,6 +519,35 @@ SELECT road_id, make_timestamp(min(slot) * 1000000) AS start_time, make_timestam
 FROM runs GROUP BY road_id, run"""
 
 # A stream's final result equals its batch form, so streams share the batch statements.
+LIVE_CONGESTION_ALERTS = f"""WITH {_DECODED}, {_RATED}, {_CAT_FF},
+once AS (SELECT min(msg_id) AS msg_id FROM traffic_messages GROUP BY value),
+mins AS (
+  SELECT road_id, date_trunc('minute', collect_ts) AS t, avg(final_speed) AS speed
+  FROM rated JOIN once USING (msg_id) WHERE final_speed IS NOT NULL GROUP BY ALL),
+nxt AS (SELECT *, lead(t) OVER (PARTITION BY road_id ORDER BY t) AS following, max(t) OVER () AS latest FROM mins),
+slow AS (SELECT nxt.* FROM nxt JOIN cat_ff USING (road_id) WHERE speed <= 0.75::DOUBLE * catalog_free_flow + 1e-6),
+new AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY road_id ORDER BY t) <= INTERVAL 15 MINUTE AS joined FROM slow),
+runs AS (SELECT *, count(*) FILTER (WHERE joined IS NOT TRUE) OVER (PARTITION BY road_id ORDER BY t) AS run FROM new)
+SELECT road_id, min(t) AS start_time, max(t) AS last_time, count(*) AS slow_minutes, min(speed) AS lowest_speed,
+       CASE WHEN max(latest) <= max(t) + INTERVAL 15 MINUTE THEN 'open'
+            WHEN max_by(coalesce(following <= t + INTERVAL 15 MINUTE, false), t) THEN 'cleared' ELSE 'silent' END AS state
+FROM runs GROUP BY road_id, run"""
+
+TRAFFIC_WEATHER_STREAM = f"""WITH {_DECODED}, {_RATED},
+weather AS (
+  SELECT city, try_strptime(collect_time, '%Y-%m-%d %H:%M:%S') AS weather_time, max(weather_text) AS weather_text,
+         max(temperature) AS temperature, max(precipitation_1h) AS precipitation_1h, max(visibility) AS visibility
+  FROM ({WEATHER_DETAIL}) WHERE try_strptime(collect_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY ALL)
+SELECT msg_id, road_id, collect_ts, final_speed, weather_time, weather_text, temperature, precipitation_1h, visibility
+FROM (SELECT * FROM rated WHERE final_speed IS NOT NULL) r
+ASOF LEFT JOIN weather w ON r.city = w.city AND w.weather_time <= r.collect_ts"""
+# Weather older than an hour does not count.
+TRAFFIC_WEATHER_STREAM = f"""SELECT msg_id, road_id, collect_ts, final_speed,
+  {", ".join(f"CASE WHEN weather_time >= collect_ts - INTERVAL 60 MINUTE THEN {c} END AS {c}"
+             for c in ("weather_time", "weather_text", "temperature", "precipitation_1h", "visibility"))}
+FROM ({TRAFFIC_WEATHER_STREAM})"""
+
 MINUTE_SPEED_COMPACT = """
 WITH keys AS (
   SELECT *, max(record_count) OVER (PARTITION BY dt, minute_bucket, city, district, road_id, road_name) AS top
@@ -553,6 +582,8 @@ REFERENCE_SQL = {
     "minute_speed_reconcile": MINUTE_SPEED_RECONCILE,
     "congestion_episodes": CONGESTION_EPISODES,
     "minute_speed_compact": MINUTE_SPEED_COMPACT,
+    "live_congestion_alerts": LIVE_CONGESTION_ALERTS,
+    "traffic_weather_stream": TRAFFIC_WEATHER_STREAM,
     "history_scan": HISTORY_SCAN,
     "history_normalize": HISTORY_NORMALIZE,
     "series_resample": SERIES_RESAMPLE,

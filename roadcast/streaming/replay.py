@@ -15,7 +15,8 @@ from roadcast.session import scratch_path
 from roadcast.sinks.files import read_minute_runs, read_traffic_detail, read_weather_detail
 from roadcast.sources.tables import read_table
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
-from roadcast.streaming import jobs
+from roadcast.sources.catalog import catalog_free_flow
+from roadcast.streaming import alerts, jobs, weather_join
 
 _LANDED_SCHEMA = "file_name string, kind string, road_id string, collected_at timestamp_ntz, payload string"
 
@@ -75,3 +76,22 @@ def payload_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = jobs.start_payload_ingest(landed, catalog, out, f"{out}/checkpoint", ONCE)
     q.awaitTermination()
     return read_published(spark, out).select("kind", "value")
+
+
+def live_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the alert stream over the traffic topic dump and return its alerts as they stand at the end."""
+    out = scratch_path(spark, "alerts")
+    free_flow = catalog_free_flow(read_table(spark, tables_dir, "road_catalog"))
+    q = alerts.start_alerts(_messages(spark, tables_dir, "traffic_messages"), free_flow, f"{out}/table", f"{out}/checkpoint", ONCE)
+    q.awaitTermination()
+    return alerts.current_alerts(spark.read.schema(alerts.CHANGES).parquet(f"{out}/table"))
+
+
+def traffic_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both topic dumps through the weather join and return every traffic record with its weather."""
+    out = scratch_path(spark, "traffic-weather")
+    started = weather_join.start_traffic_weather(*(_messages(spark, tables_dir, t) for t in ("traffic_messages", "weather_messages")),
+                                                 out, f"{out}/checkpoint", ONCE)
+    for q in started:
+        q.awaitTermination()
+    return weather_join.read_traffic_weather(spark, out)

@@ -1,16 +1,18 @@
 """Round trips and brute-force equivalences for jobs without a single SQL statement."""
 
-import math
+import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadcast.functions.schemas import TRAFFIC_RECORD, WEATHER_RECORD
+from roadcast.operators.baseline import baseline_residuals, weighted_baseline
 from roadcast.operators.ingest import traffic_ingest, weather_ingest
-from roadcast.operators.sarima import forecast_models
+from roadcast.operators.sarima import SarimaOrder, apply_params, forecast_models, forecast_state
 from roadcast.plans.backtest import fallback_backtest, model_backtest
-from roadcast.plans.forecast import ForecastSettings, forecast_fallback_run, forecast_run
+from roadcast.plans.forecast import ForecastSettings, _lookups, forecast_fallback_run, forecast_from_stored, forecast_run
 from roadcast.sinks.files import load_latest_models, save_models
 from roadcast.sources.history import history_from_log
 from roadcast.streaming import replay
@@ -45,18 +47,24 @@ def test_payload_stream_values_parse_back_to_ingest_rows(spark):
         assert _canon(back.collect(), names) == _canon(batch.collect(), names)
 
 
-def _sine_history(spark, days=9):
-    start = datetime(2026, 4, 1)
-    rows = [("r001", "TestRoad", start + timedelta(minutes=i), 45 + 8 * math.sin(i / 20), None)
-            for i in range(days * 1440)]
+def _made_up_history(spark, days=8, seed=11):
+    """An invented road: slower at lunch time, with noise that lasts for some minutes."""
+    draw, noise, rows = random.Random(seed), 0.0, []
+    for i in range(days * 288):
+        t = datetime(2025, 6, 2) + timedelta(minutes=5 * i)
+        noise = 0.7 * noise + draw.gauss(0, 2)
+        rows.append(("lane-7", "Mill Lane", t, 62 - (18 if 11 <= t.hour < 14 else 0) + noise, None))
     return spark.createDataFrame(rows, "road_id string, road_name string, ts timestamp, avg_speed double, "
                                        "free_flow_speed double")
 
 
+NOON = "2025-06-09 08:10:00"
+LANE = ForecastSettings(history_days=8, min_samples=50, max_missing=0.85)
+
+
 def test_stored_models_forecast_the_same(spark, scratch):
-    settings = ForecastSettings(history_days=7, min_samples=20, max_missing=0.9)
-    cat = spark.createDataFrame([("r001", 60.0)], "road_id string, catalog_free_flow double")
-    res = forecast_run(_sine_history(spark), cat, "2026-04-09 08:30:00", settings)
+    settings, cat = LANE, spark.createDataFrame([("lane-7", 64.0)], "road_id string, catalog_free_flow double")
+    res = forecast_run(_made_up_history(spark), cat, NOON, settings)
     path = str(scratch / "models")
     save_models(res.models, path)
     fresh = sorted(map(tuple, forecast_models(res.models, settings.steps).collect()))
@@ -65,6 +73,31 @@ def test_stored_models_forecast_the_same(spark, scratch):
     assert {r.granularity for r in res.models.collect() if r.error is None} == {"15m", "1m"}
 
 
+def test_updated_models_forecast_as_if_filtered_from_the_start(spark, scratch):
+    history, cat = _made_up_history(spark), spark.createDataFrame([], "road_id string, catalog_free_flow double")
+    rows = lambda df: sorted(map(tuple, df.drop("model_version").collect()), key=repr)
+    same_time = forecast_run(history, cat, NOON, LANE)
+    assert rows(forecast_from_stored(history, cat, NOON, same_time.models, LANE)) == rows(same_time.forecasts)
+
+    earlier = forecast_run(history, cat, "2025-06-08 08:10:00", LANE).models
+    later_speeds = history.withColumn("avg_speed", F.when(F.col("ts") > F.lit(NOON), 0.0).otherwise(F.col("avg_speed")))
+    found = forecast_from_stored(later_speeds, cat, NOON, earlier, LANE)
+    assert {(r.model_version, r.fallback_used) for r in found.collect()} == {("20250608081000", False)}
+    # By hand: the stored coefficients over the residuals of the whole series, then baseline + residual + bias.
+    prep = same_time.prep
+    base = {(r.granularity, r.horizon_minute): r.baseline for r in weighted_baseline(_lookups(prep, LANE), LANE.weights).collect()}
+    for model in earlier.collect():
+        y = [r.residual for r in baseline_residuals(prep.filled, LANE.weights)
+             .filter(F.col("granularity") == model.granularity).orderBy("slot").collect()]
+        state = apply_params(np.array(y), SarimaOrder(*model.order), model.params)
+        steps, minutes = (8, 15) if model.granularity == "15m" else (30, 1)
+        bias = state["resid"][-60 // minutes:].mean()
+        ahead = forecast_state(SarimaOrder(*model.order), model.params, state["w_tail"], state["e_tail"], state["y_tail"], steps)
+        got = {r.horizon_minute: r.pred_speed for r in found.filter(F.col("granularity") == model.granularity).collect()}
+        assert bias != 0 and got == {(k + 1) * minutes: pytest.approx(min(150, max(0, base[model.granularity, (k + 1) * minutes] + ahead[k] + bias)))
+                                     for k in range(steps)}
+
+
 def test_backtest_equals_separate_runs(spark):
     log = spark.read.parquet(str(data_root() / "odd" / "minute_speed_log.parquet"))
     cat = spark.createDataFrame([], "road_id string, catalog_free_flow double")
@@ -124,7 +157,7 @@ def test_rerunning_a_round_replaces_it(spark, scratch):
 def test_model_backtest_equals_separate_runs(spark):
     """Made-up speeds: one road with enough history for a model, one without, and no later minutes for the last slots."""
     start, now = datetime(2026, 4, 1), datetime(2026, 4, 3, 12, 0)
-    rows = [(t.strftime("%Y-%m-%d"), t.strftime("%Y-%m-%d %H:%M:00"), None, None, road, road, 40 + 9 * math.sin(i / 30), 1)
+    rows = [(t.strftime("%Y-%m-%d"), t.strftime("%Y-%m-%d %H:%M:00"), None, None, road, road, 40 + i % 90 / 10, 1)
             for road, first in (("a|1", 0), ("b", 3300)) for i in range(first, 3500)
             for t in [start + timedelta(minutes=i)]]
     log = spark.createDataFrame(rows, "dt string, minute_bucket string, city string, district string, road_id string, "

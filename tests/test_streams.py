@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from roadcast.operators.decode import traffic_decode, traffic_detail, weather_decode, weather_detail
 from roadcast.operators.speed import minute_speed
 from roadcast.sinks.files import read_minute_runs, read_traffic_detail, read_weather_detail
+from roadcast.plans.tables_sql import REFERENCE_SQL
+from roadcast.sources.catalog import catalog_free_flow
 from roadcast.sources.topics import TOPIC_MESSAGE, table_stream
-from roadcast.streaming import jobs
+from roadcast.streaming import alerts, jobs, weather_join
 from roadcast.streaming.replay import final_minute_state
+from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 ONCE = {"availableNow": True}
@@ -159,3 +163,52 @@ def test_watermark_drops_a_record_behind_it(spark, scratch):
              for r in final_minute_state(read_minute_runs(spark, out)).collect()}
     # the 08:00 record is two hours behind the watermark and is ignored; 10:00:30 is still on time
     assert final == {"2026-03-02 10:00:00": (55.0, 2), "2026-03-02 10:01:00": (40.0, 1)}
+
+
+def _in_two_runs(spark, scratch, staged, start):
+    """Deliver the files of ``staged`` in two runs of a job, out of order, one file per micro-batch."""
+    live = scratch / "live"
+    live.mkdir()
+    files = sorted(staged.iterdir())
+    for some in ([files[2], files[0]], [files[3], files[1]]):
+        for f in some:
+            (live / f.name).write_bytes(f.read_bytes())
+        for q in start(table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)):
+            q.awaitTermination()
+
+
+def test_alerts_survive_a_restart_and_late_records(spark, scratch, topic):
+    src, staged = topic
+    free_flow = catalog_free_flow(spark.read.parquet(str(data_root() / "odd" / "road_catalog.parquet")))
+    out = str(scratch / "alerts")
+    _in_two_runs(spark, scratch, staged, lambda stream: [alerts.start_alerts(stream, free_flow, out, str(scratch / "c"), ONCE)])
+    changes = spark.read.schema(alerts.CHANGES).parquet(out)
+    assert changes.filter("removed").count() > 0  # late records joined alerts that stood apart
+    assert_same(alerts.current_alerts(changes), duck(data_root() / "odd"), REFERENCE_SQL["live_congestion_alerts"])
+
+
+def test_alert_rules():
+    minute = np.array([0, 60, 120, 1020, 1080, 2000, 5000]) + 7200
+    speed = np.array([10.0, 50.0, 45.0, 45.0, 60.0, 44.0, 60.0])
+    # 15 minutes between slow minutes join them, more do not; 0.75 of free flow is slow.
+    assert alerts.alerts_of(minute, speed, 60.0) == {
+        7200: (8220, 3, 10.0, 8280), 9200: (9200, 1, 44.0, None)}
+    assert alerts.alerts_of(minute, speed, float("nan")) == {} == alerts.alerts_of(minute[:0], speed[:0], 60.0)
+
+
+def test_records_meet_late_weather_after_a_restart(spark, scratch, topic):
+    src, staged = topic
+    weather = str(data_root() / "odd" / "weather_messages.parquet")
+    _split(weather, scratch / "weather-staged", 2)
+    first, second = sorted((scratch / "weather-staged").iterdir())
+    (scratch / "weather").mkdir()
+    out, arriving = str(scratch / "joined"), iter([second, first])  # the older half comes last
+
+    def start(stream):
+        f = next(arriving)
+        (scratch / "weather" / f.name).write_bytes(f.read_bytes())
+        return weather_join.start_traffic_weather(stream, table_stream(spark, str(scratch / "weather"), TOPIC_MESSAGE), out,
+                                                  str(scratch / "c"), ONCE)
+
+    _in_two_runs(spark, scratch, staged, start)
+    assert_same(weather_join.read_traffic_weather(spark, out), duck(data_root() / "odd"), REFERENCE_SQL["traffic_weather_stream"])
