@@ -19,9 +19,11 @@ from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
 from roadcast.operators import ingest as I
 from roadcast.operators import log_repair as LR
+from roadcast.operators import patterns as PT
 from roadcast.operators import reports as RP
 from roadcast.operators import series as S
 from roadcast.operators import speed as SP
+from roadcast.operators import summaries as SM
 from roadcast.plans import backtest as BT
 from roadcast.plans import forecast as FC
 from roadcast.sources.catalog import active_roads as _active_roads, catalog_free_flow
@@ -33,6 +35,8 @@ from roadcast.sinks import files as sinks
 from roadcast.sources.tables import read_table, spread
 
 SETTINGS = FC.ForecastSettings()
+#: Dates whose kind differs from that of their weekday: a make-up workday and a day off.
+CALENDAR = {"2026-03-14": "workday", "2026-03-23": "rest"}
 
 
 # Tables whose rows carry JSON text worth parsing in parallel.
@@ -319,14 +323,59 @@ def stale_series_report(spark, tables_dir, now=None):
     return S.stale_series_report(profile, FC.now_seconds(now))
 
 
+def _whole_history(spark, tables_dir):
+    """Speed history over the whole log."""
+    first, last = logged_span(spark, tables_dir)
+    return history_from_log(_t(spark, tables_dir, "minute_speed_log"), last, (last - first).days + 1)
+
+
+def _quarter_hours(history):
+    """Observed speeds per road and quarter of an hour."""
+    return S.series_resample(history, ("15m",)).filter("speed is not null").select("road_id", "slot", "speed")
+
+
 def congestion_episodes(spark, tables_dir):
     """Each road's slowdowns over the whole log."""
-    first, last = logged_span(spark, tables_dir)
-    hist = history_from_log(_t(spark, tables_dir, "minute_speed_log"), last, (last - first).days + 1)
+    hist = _whole_history(spark, tables_dir)
     series = materialize(S.series_fill(hist, ("15m",)))
     return RP.congestion_episodes(series, S.free_flow_resolve(S.series_profile(series), hist, _catalog_ff(spark, tables_dir)))
 
 
+def speed_level_shifts(spark, tables_dir):
+    """When each road's usual speed changed for good."""
+    return PT.level_shifts(_quarter_hours(_whole_history(spark, tables_dir)))
+
+
+def congestion_spread(spark, tables_dir):
+    """From which roads of its city each road's slowdowns come, and how long after."""
+    cities = _t(spark, tables_dir, "minute_speed_log").select("road_id", "city")
+    return PT.congestion_spread(_quarter_hours(_whole_history(spark, tables_dir)), cities)
+
+
+def road_daily_shapes(spark, tables_dir):
+    """Roads grouped by the hours of the week at which they slow down."""
+    return PT.daily_shapes(_quarter_hours(_whole_history(spark, tables_dir)))
+
+
+def speed_quantile_sketches(spark, tables_dir):
+    """Store speed sketches per road, day and hour, and answer each road's quantiles by hour of day from them."""
+    path = scratch_path(spark, "speed-sketches")
+    SM.write_speed_sketches(_whole_history(spark, tables_dir), path)
+    return SM.speed_quantiles(spark, path)
+
+
+def calendar_forecast(spark, tables_dir, now=None, calendar=None):
+    """Forecast the next day from days of the same kind, append it by day, and read it back.
+
+    ``calendar`` gives the dates whose kind ('workday' or 'rest') differs from their weekday's.
+    """
+    now, path = _now(spark, tables_dir, now), scratch_path(spark, "calendar-forecast")
+    speeds = _quarter_hours(history_scan(spark, tables_dir, now))
+    rows = SM.calendar_forecast(speeds, FC.now_seconds(now), CALENDAR if calendar is None else calendar)
+    rows.withColumn("day", F.to_date("predict_time")).write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def peak_flag(spark, tables_dir):
     log = _t(spark, tables_dir, "minute_speed_log")
     ts = log.select(parse_exact(F.col("minute_bucket"), MINUTE_FORMAT).alias("ts")).filter("ts IS NOT NULL").distinct()

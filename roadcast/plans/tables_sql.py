@@ -519,6 +519,42 @@ SELECT road_id, make_timestamp(min(slot) * 1000000) AS start_time, make_timestam
 FROM runs GROUP BY road_id, run"""
 
 # A stream's final result equals its batch form, so streams share the batch statements.
+_QUARTERS = f"""{_SERIES.replace('INTERVAL 21 DAY', _WHOLE_LOG)},
+q AS (SELECT road_id, slot, to_timestamp(slot)::TIMESTAMP AS t, speed FROM res WHERE granularity = '15m' AND speed IS NOT NULL)"""
+
+CONGESTION_SPREAD = f"""WITH {_QUARTERS},
+dev AS (SELECT road_id, slot, speed - avg(speed) OVER (PARTITION BY road_id, slot % 86400, isodow(t) > 5) AS d FROM q),
+pairs AS (
+  SELECT DISTINCT a.road_id, b.road_id AS source_id FROM minute_speed_log a JOIN minute_speed_log b ON a.city = b.city AND a.road_id <> b.road_id),
+lagged AS (
+  SELECT p.road_id, p.source_id, k AS lag, corr(x.d, y.d) AS r
+  FROM pairs p CROSS JOIN range(0, 5) lags(k) JOIN dev x ON x.road_id = p.source_id
+  JOIN dev y ON y.road_id = p.road_id AND y.slot = x.slot + 900 * k
+  GROUP BY ALL HAVING count(*) >= 96 AND var_pop(x.d) > 1e-9 AND var_pop(y.d) > 1e-9),
+best AS (SELECT * FROM lagged QUALIFY row_number() OVER (PARTITION BY road_id, source_id ORDER BY r DESC, lag) = 1)
+SELECT road_id, source_id, (15 * lag)::INTEGER AS lag_minutes, r AS correlation FROM best WHERE lag > 0 AND r > 0
+QUALIFY row_number() OVER (PARTITION BY road_id ORDER BY r DESC, source_id) <= 5"""
+
+CALENDAR_FORECAST = f"""WITH {_SERIES},
+q AS (
+  SELECT road_id, slot % 86400 AS tod, speed, to_timestamp(slot)::TIMESTAMP::DATE AS day
+  FROM res WHERE granularity = '15m' AND speed IS NOT NULL),
+ahead AS (
+  SELECT road_id, to_timestamp((floor(epoch(now) / 900) + k) * 900)::TIMESTAMP AS predict_time
+  FROM (SELECT DISTINCT road_id FROM q), params, range(1, 97) steps(k)),
+days AS (SELECT DISTINCT day FROM q UNION SELECT DISTINCT predict_time::DATE FROM ahead),
+kinds AS (
+  SELECT day, CASE WHEN day = DATE '2026-03-14' THEN 'workday' WHEN day = DATE '2026-03-23' THEN 'rest'
+                   WHEN isodow(day) < 6 THEN 'workday' ELSE 'rest' END AS day_kind FROM days),
+cand AS (
+  SELECT a.road_id, a.predict_time, ka.day_kind, q.speed,
+         CASE WHEN epoch(a.predict_time)::BIGINT % 86400 <> q.tod THEN 3 WHEN kq.day_kind = ka.day_kind THEN 1 ELSE 2 END AS tier
+  FROM ahead a JOIN kinds ka ON ka.day = a.predict_time::DATE JOIN q USING (road_id) JOIN kinds kq ON kq.day = q.day),
+tiers AS (SELECT *, min(tier) OVER (PARTITION BY road_id, predict_time) AS best FROM cand)
+SELECT road_id, predict_time, day_kind, count(*) AS samples, quantile_cont(speed, 0.5) AS pred_speed,
+       quantile_cont(speed, 0.1) AS lower_ci, quantile_cont(speed, 0.9) AS upper_ci
+FROM tiers WHERE tier <= best GROUP BY ALL"""
+
 LIVE_CONGESTION_ALERTS = f"""WITH {_DECODED}, {_RATED}, {_CAT_FF},
 once AS (SELECT min(msg_id) AS msg_id FROM traffic_messages GROUP BY value),
 mins AS (
@@ -582,6 +618,8 @@ REFERENCE_SQL = {
     "minute_speed_reconcile": MINUTE_SPEED_RECONCILE,
     "congestion_episodes": CONGESTION_EPISODES,
     "minute_speed_compact": MINUTE_SPEED_COMPACT,
+    "congestion_spread": CONGESTION_SPREAD,
+    "calendar_forecast": CALENDAR_FORECAST,
     "live_congestion_alerts": LIVE_CONGESTION_ALERTS,
     "traffic_weather_stream": TRAFFIC_WEATHER_STREAM,
     "history_scan": HISTORY_SCAN,

@@ -7,6 +7,8 @@ are used only where the table is an append log by design.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -173,3 +175,8 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
     """Write message text to a Kafka topic, unkeyed (needs the Kafka connector)."""
     (messages.select(F.col("value").cast("string").alias("value")).write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def kafka_publisher(bootstrap_servers: str, topics: dict[str, str]) -> Callable[[DataFrame, str], None]:
+    """A target for ingest rounds that sends each kind's messages to its topic."""
+    return lambda messages, kind: publish_kafka(messages, bootstrap_servers, topics[kind])

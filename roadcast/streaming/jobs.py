@@ -10,6 +10,8 @@ under its own ``batch_id`` partition, replacing that partition on a retry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,19 +74,16 @@ def start_minute_speed(messages: DataFrame, output_path: str, checkpoint_path: s
     return _trigger(w, trigger).start()
 
 
-def _ingest_batch(catalog: DataFrame, output_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish_round(batch, catalog, output_path, batch_id)
-    return write
-
-
 def start_payload_ingest(landed: DataFrame, catalog: DataFrame, output_path: str, checkpoint_path: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                         publish: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Newly landed payloads to published traffic and weather records, with rejects kept aside.
 
     ``catalog`` is a static DataFrame joined to every micro-batch.  A bad payload
-    only lands in ``rejects``; it never fails the batch.
+    only lands in the rejects; it never fails the batch.  ``publish`` sends each
+    batch's messages on, e.g. to Kafka topics.
     """
-    w = (landed.writeStream.foreachBatch(_ingest_batch(catalog, output_path))
+    w = (landed.writeStream
+         .foreachBatch(lambda batch, number: publish_round(batch, catalog, output_path, number, publish=publish))
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start()

@@ -208,3 +208,18 @@ def test_backfill_writes_exactly_the_missing_minutes(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         (tuple(r[c] for c in got.columns) for r in minutes if (r.road_id, r.minute_bucket) not in logged), key=repr)
     assert missing_minutes(got, log.unionByName(got.select("road_id", "minute_bucket"))).isEmpty()
+
+
+def test_a_round_parses_once_and_sends_what_it_stored(spark, scratch):
+    from roadcast.operators.ingest import ingest_round, payload_rejects
+    from roadcast.plans.ingest import publish_round, read_rejects
+
+    root, sent = data_root() / "odd", {}
+    landed, catalog = (spark.read.parquet(str(root / f"{t}.parquet")) for t in ("landed_payloads", "road_catalog"))
+    publish_round(landed, catalog, str(scratch / "round"), 3, publish=lambda df, kind: sent.update({kind: df.count()}))
+    assert sent == {"traffic": traffic_ingest(landed, catalog).count(), "weather": weather_ingest(landed).count()}
+    columns = ["file_name", "kind", "road_id", "collected_at", "reason"]
+    rejected = lambda df: sorted(map(tuple, df.select(*columns).collect()), key=repr)
+    assert rejected(read_rejects(spark, str(scratch / "round"))) == rejected(payload_rejects(landed, catalog))
+    plan = ingest_round(landed, catalog)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(array(") == 2  # one parse for each kind of response
