@@ -12,8 +12,11 @@ of the job.  Then the transfer framing is taken off.
 
 Archives are plain WARC 1.1 compressed as a whole file, written and read by Spark,
 so they can lie wherever Spark can write.  A null payload is empty; a null url is
-left out of the record.  Page ids should be unique: of several rows with one id and
-equal payloads each gets a record.
+left out of the record, and a page without an id gets a random record id.  Page ids
+should be unique: of several rows with one id and equal payloads each gets a record.
+
+Archives from elsewhere can be read too: their records have a ``record_id`` but no
+``page_id``.  Records about requests, the crawl or the archive itself are passed over.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import re
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby, islice
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +42,17 @@ FILE_RECORDS = 10_000
 
 _CRLF = b"\r\n"
 _ID = "urn:page:"
+#: Types of records that hold a page; "continuation" records are parts of them.
+PAGE_TYPES = {"response", "revisit", "resource", "conversion", "continuation"}
 SEGMENT = "origin string, number int, total bigint, block binary, fields string"
 PAYLOAD = ("page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
-           "url string, payload binary, error string")
+           "url string, payload binary, error string, record_id string")
 
 _SEGMENT_ARROW = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("total", pa.int64()),
                             ("block", pa.binary()), ("fields", pa.string())])
 _PAYLOAD_ARROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()),
-                            ("payload", pa.binary()), ("error", pa.string())])
+                            ("payload", pa.binary()), ("error", pa.string()), ("record_id", pa.string())])
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
@@ -77,25 +83,25 @@ def _record(block: bytes, **fields) -> bytes:
     return _CRLF.join(lines) + _CRLF * 2 + block
 
 
-def records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, digest: str,
+def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, digest: str,
             segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response in one or more segments."""
-    name = f"<{_ID}{page_id}>"
+    name = f"urn:uuid:{uuid4()}" if page_id is None else f"{_ID}{page_id}"
     common = {"WARC_Target_URI": None if url is None else re.sub(r"[\r\n]", "", url),
               "WARC_Payload_Digest": f"sha256:{digest}", "Content_Type": "application/http;msgtype=response"}
     if refers_to is not None:
         head = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record(head, WARC_Type="revisit", WARC_Record_ID=name, WARC_Refers_To=f"<{_ID}{refers_to}>", **common)
+        yield _record(head, WARC_Type="revisit", WARC_Record_ID=f"<{name}>", WARC_Refers_To=f"<{_ID}{refers_to}>", **common)
         return
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     if len(parts) == 1:
-        yield _record(block, WARC_Type="response", WARC_Record_ID=name, **common)
+        yield _record(block, WARC_Type="response", WARC_Record_ID=f"<{name}>", **common)
         return
-    yield _record(parts[0], WARC_Type="response", WARC_Record_ID=name, WARC_Segment_Number=1, **common)
+    yield _record(parts[0], WARC_Type="response", WARC_Record_ID=f"<{name}>", WARC_Segment_Number=1, **common)
     for number, part in enumerate(parts[1:], 2):
-        yield _record(part, WARC_Type="continuation", WARC_Record_ID=f"<{_ID}{page_id}:{number}>",
-                      WARC_Segment_Origin_ID=name, WARC_Segment_Number=number,
+        yield _record(part, WARC_Type="continuation", WARC_Record_ID=f"<{name}:{number}>",
+                      WARC_Segment_Origin_ID=f"<{name}>", WARC_Segment_Number=number,
                       WARC_Segment_Total_Length=len(block) if number == len(parts) else None)
 
 
@@ -141,23 +147,30 @@ def _payload(fields: dict, error: str | None = None) -> dict:
     head, _, body = fields["block"].partition(_CRLF * 2)
     size, payload = None, None
     if kind == "revisit":
-        size = int(re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)[1])
+        told = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)
+        size = int(told[1]) if told else None
     elif not error:
         try:
-            payload = unchunked(body) if re.search(rb"(?i)\r\ntransfer-encoding:\s*chunked", head) else body
+            if kind != "response":
+                payload = fields["block"]  # no HTTP head
+            else:
+                payload = unchunked(body) if re.search(rb"(?i)\r\ntransfer-encoding:\s*chunked", head) else body
         except ValueError as e:
             error = str(e)
         else:
             size, found = len(payload), sha256(payload).hexdigest()
-            error = None if stated in ("", found) else "the payload has another digest"
+            # Digests of another kind (sha1:...) are not checked.
+            error = None if ":" in stated or stated in ("", found) else "the payload has another digest"
             stated = found
     return {"page_id": _page(fields["warc-record-id"]), "payload_bytes": size, "payload_digest": stated, "record_type": kind,
             "refers_to": _page(fields.get("warc-refers-to")), "url": fields.get("warc-target-uri"), "payload": payload,
-            "error": error}
+            "error": error, "record_id": fields["warc-record-id"].strip("<>")}
 
 
 def _page(name: str | None) -> int | None:
-    return None if name is None else int(name.strip("<>").removeprefix(_ID).split(":")[0])
+    """The page that a record id of ours names."""
+    found = re.fullmatch(rf"<?{_ID}(-?\d+)>?", name or "")
+    return int(found[1]) if found else None
 
 
 def join_segments(segments: Iterable[dict]) -> Iterator[dict]:
@@ -187,7 +200,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         return rows_of((x if with_payload else x | {"payload": None} for x in found), _PAYLOAD_ARROW)
 
     def records_of(batches) -> Iterator[dict]:
-        return (r for batch in batches for content in batch.column("content") for r in parse(content.as_py()))
+        return (r for batch in batches for content in batch.column("content") for r in parse(content.as_py())
+                if r.get("warc-type") in PAGE_TYPES)
 
     def whole(batches):
         return dressed(_payload(r) for r in records_of(batches) if "warc-segment-number" not in r)
