@@ -52,8 +52,8 @@ VISIT: dict[str, tuple[str, Callable[[Column], Column]]] = {
 
 
 def _visited(part: Column) -> Column:
-    """One part as text in the turn, attachment type and reference (null for text), and expanded tokens."""
-    out = F.struct(F.coalesce(escape(part["text"]), F.lit("")).alias("content"), F.lit(None).cast("string").alias("type"),
+    """One part as text or placeholder, attachment type and reference (null for text), and expanded tokens."""
+    out = F.struct(F.coalesce(part["text"], F.lit("")).alias("content"), F.lit(None).cast("string").alias("type"),
                    F.lit(None).cast("string").alias("uri"), F.lit(0).cast("bigint").alias("tokens"))
     for kind, (placeholder, tokens) in VISIT.items():
         out = F.when(part["type"] == kind, F.struct(
@@ -62,6 +62,16 @@ def _visited(part: Column) -> Column:
     return out
 
 
+def _content(visited: Column) -> Column:
+    """The parts of a turn joined.  Neighbouring texts are escaped as one, since they could form a control string together."""
+    def add(done: Column, part: Column) -> Column:
+        text = F.struct(done["closed"].alias("closed"), F.concat(done["open"], part["content"]).alias("open"))
+        other = F.struct(F.concat(done["closed"], escape(done["open"]), part["content"]).alias("closed"), F.lit("").alias("open"))
+        return F.when(part["type"].isNull(), text).otherwise(other)
+    return F.aggregate(visited, F.struct(F.lit("").alias("closed"), F.lit("").alias("open")), add,
+                       lambda done: F.concat(done["closed"], escape(done["open"])))
+
+
 def text_messages(rows: DataFrame) -> DataFrame:
     """Messages with one text part each, from rows of ``conv_id``, ``turn``, ``role`` and ``text``."""
     part = F.from_json(F.lit("{}"), PART).withField("type", F.lit("text")).withField("text", F.col("text"))
@@ -73,7 +83,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     turns = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                             F.transform(F.coalesce("parts", F.array()), _visited).alias("visited"))
     turns = turns.select("conv_id", F.struct(
-        "turn", "role", F.array_join(F.transform("visited", lambda v: v["content"]), "").alias("content"),
+        "turn", "role", _content(F.col("visited")).alias("content"),
         F.transform(F.filter("visited", lambda v: v["type"].isNotNull()),
                     lambda v: F.struct(v["type"], v["uri"], v["tokens"])).alias("attachments")).alias("said"))
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
