@@ -262,7 +262,10 @@ def remove(docs: DataFrame, items: DataFrame) -> DataFrame:
     A cut brings words together that stood apart, so what is left of a text is
     searched again, until nothing more is found.  Other columns stay as they were.
     """
-    spark, columns, done = docs.sparkSession, [F.col(f"`{c}`") for c in docs.columns], []
+    spark, done = docs.sparkSession, []
+    # The other columns travel as one, whatever their names are.
+    columns = [F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns]
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text")
     while True:
         found, path = find(docs, items).filter(~contaminated()), scratch_path(spark, "decontaminated")
         found.write.parquet(path)
@@ -271,4 +274,4 @@ def remove(docs: DataFrame, items: DataFrame) -> DataFrame:
         rest = found.filter(_has_long_run())
         if rest.isEmpty():
             return reduce(DataFrame.union, done)
-        docs = rest.mapInArrow(_cut, rest.schema).select(*columns)
+        docs = rest.mapInArrow(_cut, rest.schema).select("rest", "text")
