@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.words import slices, text_bytes
+from roadcast.llm.words import give_back_memory, slices, text_bytes
 from roadcast.session import scratch_path
 
 CHUNK_BYTES = 8 << 20
@@ -193,7 +193,9 @@ def with_replies(chunks: DataFrame, told: DataFrame,
                  function: Callable[[Chunk, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to each chunk and the replies addressed to it."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.concat_tables([function(Chunk(r), right) for r in rows_of(left)])
+        out = pa.concat_tables([function(Chunk(r), right) for r in rows_of(left)])
+        give_back_memory()
+        return out
 
     return chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(run, schema)
 
@@ -204,6 +206,7 @@ def ask(chunks: DataFrame, function: Callable[[Chunk], Iterable[pa.RecordBatch]]
         for batch in batches:
             for row in rows_of(batch):
                 yield from function(Chunk(row))
+                give_back_memory()
 
     return chunks.mapInArrow(run, PIECE)
 

@@ -8,6 +8,7 @@ one by one, since the polynomial is weak on very long periodic strings.
 
 from __future__ import annotations
 
+import ctypes
 from functools import cache
 from hashlib import blake2b
 
@@ -129,8 +130,22 @@ def words_of_bytes(data: np.ndarray, bounds: np.ndarray,
     return word_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
+@cache
+def _trim():
+    try:
+        return ctypes.CDLL("libc.so.6").malloc_trim
+    except (OSError, AttributeError):
+        return lambda _: 0  # another C library
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.  Python workers serve many tasks, and would keep the most that one of them took."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 1 << 20):
-    """Consecutive row ranges of about ``most_bytes`` of ``column`` (one row at least)."""
+    """Consecutive row ranges of about ``most_bytes`` of ``column`` (one row at least).  Memory is given back after the last."""
     if not table.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(table.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -140,3 +155,4 @@ def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 1 <<
         j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + most_bytes, side="right")))
         yield table.slice(i, j - i)
         i = j
+    give_back_memory()

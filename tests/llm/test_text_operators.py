@@ -157,6 +157,25 @@ def test_benchmark_passages_are_cut_from_long_documents(spark):
     assert left == {0: (start + end, "kept"), 1: (texts[1], "kept"), 3: (None, "kept"), 4: (texts[4], "kept")}
 
 
+def test_removal_leaves_columns_of_any_name_alone(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, "a b", 7, "mine", 2.5), (2, words, 8, "x", 1.0), (3, words + " y" * 900, 9, None, 0.5)],
+                                 "n_words int, text string, doc_id int, item_ids string, `hit_words` double")
+    left = decontaminate.remove(docs, spark.createDataFrame([(1, words)], "item_id int, text string"))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [(1, "a b", 7, "mine", 2.5), (3, " y" * 900, 9, None, 0.5)]
+
+
+def test_hot_buckets_stay_even():
+    """Smallest strings of real-looking text spread over the buckets that search them."""
+    draw = random.Random(9)
+    text = " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60000)).encode()
+    chunk = type("Chunk", (), {"data": np.frombuffer(text, np.uint8), "bounds": np.array([0, len(text)]), "ids": [1]})
+    seeds = np.unique(repeats.Segments(chunk, 50).seed)
+    counts = np.bincount((seeds >> np.uint64(61)).astype(int), minlength=8)
+    assert counts.max() < 1.2 * counts.mean()
+
+
 def test_single_words_sum_to_one():
     often = (12, 5, 3, 2, 1, 1)
     totals = katz.Totals(12 + 10 + 9 + 8 + 5 + 6 + 7, 25, often)
