@@ -519,6 +519,33 @@ SELECT road_id, make_timestamp(min(slot) * 1000000) AS start_time, make_timestam
 FROM runs GROUP BY road_id, run"""
 
 # A stream's final result equals its batch form, so streams share the batch statements.
+_WEATHER_TEXTS = ["source", "data_type", "api_message", "collect_time", "dt", "country", "province", "city", "district", "district_id",
+                  "weather_text", "wind_class", "wind_dir", "raw_collect_time", "raw_json"]
+_WEATHER_NUMBERS = ["temperature", "feels_like", "precipitation_1h"]
+_WEATHER_ORDER = ["source", "data_type", "api_status", "api_message", "collect_time", "dt", "country", "province", "city", "district",
+                  "district_id", "weather_text", "temperature", "feels_like", "humidity", "wind_class", "wind_dir", "precipitation_1h",
+                  "clouds", "visibility", "aqi", "pm25", "pm10", "pressure", "raw_collect_time", "raw_json"]
+WEATHER_DECODE = f"""WITH m AS (SELECT msg_id, {_obj('value')} AS j FROM weather_messages)
+SELECT msg_id, {", ".join(f"{(_s if c in _WEATHER_TEXTS else _d if c in _WEATHER_NUMBERS else _i)('j', '$.' + c)} AS {c}"
+                          for c in _WEATHER_ORDER)}
+FROM m"""
+
+WEATHER_HOURLY = f"""SELECT city, district, date_trunc('hour', try_strptime(collect_time, '%Y-%m-%d %H:%M:%S')) AS hour,
+  avg(temperature) AS temperature, avg(humidity) AS humidity, avg(visibility) AS visibility, max(aqi) AS worst_aqi
+FROM (SELECT DISTINCT * FROM ({WEATHER_DETAIL})) WHERE try_strptime(collect_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL"""
+
+ROAD_NAME_VARIANTS = f"""WITH lp AS (
+  SELECT row_number() OVER () AS response, road_id, {_obj('payload')} AS j
+  FROM (SELECT DISTINCT * FROM landed_payloads) WHERE kind = 'traffic' AND road_id IS NOT NULL),
+names AS (
+  SELECT response, road_id, json_extract_string(road, '$.road_name') AS road_name
+  FROM (SELECT response, road_id, unnest(json_extract(j, '$.road_traffic[*]')) AS road FROM lp)),
+known AS (SELECT DISTINCT coalesce({_trim('road_id')}, '') AS road_id, coalesce({_trim('road_name')}, '') AS road_name FROM road_catalog)
+SELECT n.road_id, n.road_name, count(DISTINCT response) AS responses, bool_or(k.road_id IS NOT NULL) AS in_catalog
+FROM names n LEFT JOIN known k ON k.road_id = n.road_id AND k.road_name = n.road_name
+WHERE n.road_name IS NOT NULL GROUP BY ALL"""
+
 _QUARTERS = f"""{_SERIES.replace('INTERVAL 21 DAY', _WHOLE_LOG)},
 q AS (SELECT road_id, slot, to_timestamp(slot)::TIMESTAMP AS t, speed FROM res WHERE granularity = '15m' AND speed IS NOT NULL)"""
 
@@ -618,6 +645,9 @@ REFERENCE_SQL = {
     "minute_speed_reconcile": MINUTE_SPEED_RECONCILE,
     "congestion_episodes": CONGESTION_EPISODES,
     "minute_speed_compact": MINUTE_SPEED_COMPACT,
+    "weather_decode": WEATHER_DECODE,
+    "weather_hourly": WEATHER_HOURLY,
+    "road_name_variants": ROAD_NAME_VARIANTS,
     "congestion_spread": CONGESTION_SPREAD,
     "calendar_forecast": CALENDAR_FORECAST,
     "live_congestion_alerts": LIVE_CONGESTION_ALERTS,
