@@ -17,6 +17,7 @@ from roadcast.functions.schemas import TRAFFIC_DETAIL_COLUMNS, WEATHER_DETAIL_CO
 from roadcast.functions.timefmt import MINUTE_FORMAT, as_datetime, parse_exact
 from roadcast.operators import baseline as B
 from roadcast.operators import decode as D
+from roadcast.operators import drift as DR
 from roadcast.operators import ingest as I
 from roadcast.operators import log_repair as LR
 from roadcast.operators import patterns as PT
@@ -251,6 +252,11 @@ def road_name_variants(spark, tables_dir):
     return RP.road_name_variants(_t(spark, tables_dir, "landed_payloads"), _t(spark, tables_dir, "road_catalog"))
 
 
+def payload_schema_drift(spark, tables_dir):
+    """Every field that the provider sends, with its types and dates."""
+    return DR.payload_schema_drift(_t(spark, tables_dir, "landed_payloads"))
+
+
 # ---- speed history and series ------------------------------------------------------------------
 
 def history_scan(spark, tables_dir, now=None):

@@ -238,6 +238,8 @@ SELECT dt, strftime(date_trunc('minute', collect_ts), '%Y-%m-%d %H:%M:00') AS mi
 FROM rated WHERE final_speed IS NOT NULL
 GROUP BY ALL"""
 
+DEDUPLICATED_MINUTES = MINUTE_SPEED.replace("FROM traffic_messages", "FROM (SELECT min(msg_id) AS msg_id, value FROM traffic_messages GROUP BY value)")
+
 IMPUTATION_MIX = f"""WITH {_DECODED}, {_RATED}
 SELECT road_id, dt,
   count(*) FILTER (WHERE speed_source = 'api')::BIGINT AS api,
@@ -546,6 +548,21 @@ SELECT n.road_id, n.road_name, count(DISTINCT response) AS responses, bool_or(k.
 FROM names n LEFT JOIN known k ON k.road_id = n.road_id AND k.road_name = n.road_name
 WHERE n.road_name IS NOT NULL GROUP BY ALL"""
 
+PAYLOAD_SCHEMA_DRIFT = f"""WITH lp AS (
+  SELECT row_number() OVER () AS response, kind, collected_at, {_obj('payload')} AS j FROM (SELECT DISTINCT * FROM landed_payloads)),
+found AS (
+  SELECT response, kind, collected_at, regexp_replace(replace(substr(fullkey, 3), '"', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+    CASE WHEN type IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'integer' WHEN type = 'DOUBLE' THEN 'decimal'
+      WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type
+  FROM lp, json_tree(j) WHERE fullkey <> '$')
+SELECT kind, path, json_type, count(DISTINCT response) AS payloads, min(collected_at) AS first_seen, max(collected_at) AS last_seen,
+  regexp_full_match(path, CASE kind
+    WHEN 'traffic' THEN '(status|message|description|evaluation([.]status(_desc)?)?|road_traffic(\\[\\]([.]road_name|[.]congestion_sections'
+      '(\\[\\]([.](section_desc|road_type|congestion_distance|speed|status|congestion_trend))?)?)?)?)'
+    ELSE '(status|message|result([.]location([.](country|province|city|name|id))?|[.]now([.](text|temp|feels_like|rh|wind_class|wind_dir'
+      '|prec_1h|clouds|vis|aqi|pm25|pm10|pressure|uptime))?)?)' END) AS known
+FROM found GROUP BY ALL"""
+
 _QUARTERS = f"""{_SERIES.replace('INTERVAL 21 DAY', _WHOLE_LOG)},
 q AS (SELECT road_id, slot, to_timestamp(slot)::TIMESTAMP AS t, speed FROM res WHERE granularity = '15m' AND speed IS NOT NULL)"""
 
@@ -626,6 +643,7 @@ REFERENCE_SQL = {
     "traffic_detail_stream": TRAFFIC_DETAIL,
     "weather_detail_stream": WEATHER_DETAIL,
     "minute_speed_stream": MINUTE_SPEED,
+    "deduplicated_minute_stream": DEDUPLICATED_MINUTES,
     "active_roads": ACTIVE_ROADS,
     "traffic_flatten": TRAFFIC_FLATTEN,
     "weather_flatten": WEATHER_FLATTEN,
@@ -648,6 +666,7 @@ REFERENCE_SQL = {
     "weather_decode": WEATHER_DECODE,
     "weather_hourly": WEATHER_HOURLY,
     "road_name_variants": ROAD_NAME_VARIANTS,
+    "payload_schema_drift": PAYLOAD_SCHEMA_DRIFT,
     "congestion_spread": CONGESTION_SPREAD,
     "calendar_forecast": CALENDAR_FORECAST,
     "live_congestion_alerts": LIVE_CONGESTION_ALERTS,

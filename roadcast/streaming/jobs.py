@@ -45,6 +45,17 @@ def start_weather_detail(messages: DataFrame, output_path: str, checkpoint_path:
     return _trigger(w, trigger).start(output_path)
 
 
+def without_retries(messages: DataFrame, within: str) -> DataFrame:
+    """The stream's messages without those whose text came before, published at most ``within`` (e.g. '2 hours') earlier.
+
+    A producer that gets no answer sends a message again, at a later offset.  Only
+    digests of recent messages are kept as state.  Messages without a text have
+    nothing to count and are left out.
+    """
+    texts = messages.filter("value is not null").withColumn("digest", F.unhex(F.sha2("value", 256)))
+    return texts.withWatermark("published_at", within).dropDuplicatesWithinWatermark(["digest"]).drop("digest")
+
+
 def minute_speed_updates(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """The streaming per-minute aggregate.
 
@@ -66,9 +77,13 @@ def minute_speed_updates(messages: DataFrame, watermark: str | None = None) -> D
 
 
 def start_minute_speed(messages: DataFrame, output_path: str, checkpoint_path: str,
-                       trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
-    """Stateful per-minute speed in update mode; each micro-batch's changed rows become a snapshot."""
-    updates = minute_speed_updates(messages, watermark)
+                       trigger: dict | None = None, watermark: str | None = None,
+                       retries: str | None = None) -> StreamingQuery:
+    """Stateful per-minute speed in update mode; each micro-batch's changed rows become a snapshot.
+
+    With ``retries`` a message sent again within that time counts once.
+    """
+    updates = minute_speed_updates(without_retries(messages, retries) if retries else messages, watermark)
     w = (updates.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_minute_speed(batch, output_path, number))
          .option("checkpointLocation", checkpoint_path))
     return _trigger(w, trigger).start()

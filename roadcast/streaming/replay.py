@@ -48,10 +48,10 @@ def weather_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_weather_detail(spark, f"{out}/table")
 
 
-def _minute_stream(spark, tables_dir, watermark=None):
+def _minute_stream(spark, tables_dir, watermark=None, retries=None):
     out = scratch_path(spark, "minute-speed")
     q = jobs.start_minute_speed(_messages(spark, tables_dir, "traffic_messages"), f"{out}/table",
-                                f"{out}/checkpoint", ONCE, watermark)
+                                f"{out}/checkpoint", ONCE, watermark, retries)
     q.awaitTermination()
     return read_minute_runs(spark, f"{out}/table")
 
@@ -68,6 +68,11 @@ def minute_speed_watermarked(spark: SparkSession, tables_dir: str, watermark: st
     return final_minute_state(_minute_stream(spark, tables_dir, watermark))
 
 
+def deduplicated_minute_stream(spark: SparkSession, tables_dir: str, retries: str = "2 days") -> DataFrame:
+    """Minute speeds from the topic dump, where messages that the producer sent again count once."""
+    return final_minute_state(_minute_stream(spark, tables_dir, retries=retries))
+
+
 def payload_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "payload-ingest")
     landed = table_stream(spark, f"{tables_dir.rstrip('/')}/landed_payloads.parquet",

@@ -212,3 +212,21 @@ def test_records_meet_late_weather_after_a_restart(spark, scratch, topic):
 
     _in_two_runs(spark, scratch, staged, start)
     assert_same(weather_join.read_traffic_weather(spark, out), duck(data_root() / "odd"), REFERENCE_SQL["traffic_weather_stream"])
+
+
+def test_retries_count_once_across_batches_and_a_restart(spark, scratch, topic):
+    src, staged = topic
+    again = scratch / "again"  # every message is sent twice, and the copies come in other micro-batches
+    again.mkdir()
+    for i, f in enumerate(sorted(staged.iterdir())):
+        (again / f"part-{i:03d}.parquet").write_bytes(f.read_bytes())
+        (again / f"part-{i + 1:03d}-retry.parquet").write_bytes(f.read_bytes())
+    live, out = scratch / "live", str(scratch / "minute")
+    live.mkdir()
+    files = sorted(again.iterdir())
+    for some in (files[:4], files[4:]):
+        for f in some:
+            (live / f.name).write_bytes(f.read_bytes())
+        stream = table_stream(spark, str(live), TOPIC_MESSAGE, max_files_per_trigger=1)
+        jobs.start_minute_speed(stream, out, str(scratch / "ckpt"), ONCE, retries="30 days").awaitTermination()
+    assert_same(final_minute_state(read_minute_runs(spark, out)), duck(data_root() / "odd"), REFERENCE_SQL["deduplicated_minute_stream"])
