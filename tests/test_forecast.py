@@ -17,12 +17,12 @@ CAT_FF = "road_id string, catalog_free_flow double"
 
 
 def _hist(spark, points):
-    return spark.createDataFrame([("r001", "TestRoad", t, v, None) for t, v in points], HISTORY)
+    return spark.createDataFrame([("quay-7", "Quay Street", t, v, None) for t, v in points], HISTORY)
 
 
 def _run_fallback(spark, points, now, ff=None, **kw):
     settings = ForecastSettings(**kw)
-    cat = spark.createDataFrame([("r001", ff)] if ff else [], CAT_FF)
+    cat = spark.createDataFrame([("quay-7", ff)] if ff else [], CAT_FF)
     return forecast_fallback_run(_hist(spark, points), cat, now, settings).orderBy("granularity", "horizon_minute")
 
 
@@ -45,24 +45,24 @@ def test_fallback_sources(spark):
 
 
 def test_fallback_run_reads_last_week_and_widens_single_slot(spark):
-    out = _run_fallback(spark, [(datetime(2026, 4, 10, 8, 0), 20.0)], "2026-04-17 07:50:00").collect()
+    out = _run_fallback(spark, [(datetime(2025, 11, 6, 17, 45), 33.0)], "2025-11-13 17:31:00").collect()
     first = out[0]
-    assert first.predict_time == "2026-04-17 08:00:00" and first.pred_speed == pytest.approx(20.0)
-    assert (first.lower_ci, first.upper_ci) == (pytest.approx(15.0), pytest.approx(25.0))
+    assert first.predict_time == "2025-11-13 17:45:00" and first.pred_speed == pytest.approx(33.0)
+    assert (first.lower_ci, first.upper_ci) == (pytest.approx(28.0), pytest.approx(38.0))
     assert first.model_version == "fallback" and first.fallback_used is True
-    assert [r.granularity for r in out] == ["15m"] * 8 + ["1m"] * 30  # 07:50 is a peak time
+    assert [r.granularity for r in out] == ["15m"] * 8 + ["1m"] * 30  # 17:31 is a peak time
 
 
-def test_fallback_interval_single_slot_value_three(spark):
-    out = _run_fallback(spark, [(datetime(2026, 4, 16, 12, 0), 3.0)], "2026-04-17 12:00:00").first()
-    assert (out.lower_ci, out.upper_ci) == (pytest.approx(-2.0), pytest.approx(8.0))
+def test_interval_of_a_single_slot_may_fall_below_zero(spark):
+    out = _run_fallback(spark, [(datetime(2025, 11, 12, 12, 0), 4.0)], "2025-11-13 12:00:00").first()
+    assert (out.lower_ci, out.upper_ci) == (pytest.approx(-1.0), pytest.approx(9.0))
 
 
 def test_future_grid_crosses_midnight(spark):
     prof = spark.createDataFrame([("r", "15m", 900)], "road_id string, granularity string, step long")
-    now = F.unix_seconds(F.to_timestamp(F.lit("2026-04-17 23:50:00")))
+    now = F.unix_seconds(F.to_timestamp(F.lit("2025-11-13 23:50:00")))
     got = future_grid(prof, now, {"15m": 2}).select(F.timestamp_seconds("predict_slot").alias("t")).collect()
-    assert [r.t for r in got] == [datetime(2026, 4, 18, 0, 0), datetime(2026, 4, 18, 0, 15)]
+    assert [r.t for r in got] == [datetime(2025, 11, 14, 0, 0), datetime(2025, 11, 14, 0, 15)]
     assert future_grid(prof, now, {"15m": 0}).count() == 0
 
 
@@ -92,9 +92,9 @@ def test_congestion_index_clips(spark):
 
 
 def test_peak_windows(spark):
-    assert is_peak("2026-04-17 09:00:00") and not is_peak("2026-04-17 09:00:01")
+    assert is_peak("2025-11-13 09:00:00") and not is_peak("2025-11-13 09:00:01")
     assert parse_peak_windows("07:00-09:00,bad,25:00-26:00,17:00") == [(7 * 3600, 9 * 3600)]
-    df = spark.createDataFrame([(datetime(2026, 4, 17, 23, 0),), (datetime(2026, 4, 17, 1, 0),)], "ts timestamp")
+    df = spark.createDataFrame([(datetime(2025, 11, 13, 23, 0),), (datetime(2025, 11, 13, 1, 0),)], "ts timestamp")
     assert [r.p for r in df.select(peak_flag(F.col("ts"), "22:00-02:00").alias("p")).collect()] == [False, False]
 
 
@@ -112,7 +112,7 @@ def test_two_day_road_is_forecast_by_its_models(spark):
     points = [(start + timedelta(minutes=5 * i), 30.0 if i % 12 < 6 else 50.0) for i in range(12 * 60 + 1)]
     settings = ForecastSettings(history_days=3, steps={"15m": 2, "1m": 3}, min_samples=50, max_missing=0.9,
                                 orders={"15m": ((1, 0, 0), (0, 0, 0, 0)), "1m": ((1, 0, 0), (0, 0, 0, 0))})
-    res = forecast_run(_hist(spark, points), spark.createDataFrame([("r001", 50.0)], CAT_FF), now, settings)
+    res = forecast_run(_hist(spark, points), spark.createDataFrame([("quay-7", 50.0)], CAT_FF), now, settings)
     rows = res.forecasts.filter("granularity = '15m'").orderBy("predict_time").collect()
     assert [r.predict_time for r in rows] == ["2025-11-05 12:15:00", "2025-11-05 12:30:00"]
     # The same quarter of an hour was at 30 and at 50 km/h on every day before.
