@@ -247,6 +247,17 @@ def test_katz_backs_off_step_by_step(spark):
         assert r.score == pytest.approx(sum(np.log10(chance(*w[max(0, i - 2):i + 1])) for i in range(1, len(w))))
 
 
+def test_single_word_counts_match_plain_ones(spark, docs):
+    """Counts and base scores against a dictionary; the end of a text is a token of its own."""
+    texts = {r.doc_id: [*split(r.text), "end"] for r in docs.collect()}
+    count = Counter(w for i, words in texts.items() if i % 4 for w in words)
+    total = sum(count.values())
+    for r in katz.score(docs, F.col("doc_id") % 4 != 0, order=3).collect():
+        words = texts[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 4 == 0, len(words), sum(w in count for w in words), total)
+        assert r.base_score == pytest.approx(sum(np.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in words))
+
+
 def test_katz_prefers_text_like_its_training(spark, docs, nothing):
     """Invented texts in which each word mostly follows from the one before."""
     draw, texts = random.Random(6), []
@@ -281,6 +292,51 @@ def test_tokens_equal_those_of_the_library(spark, docs):
         assert r.decoded == known.decode(r.ids, skip_special_tokens=False)
 
 
+def test_digests_are_those_of_the_library(spark, docs):
+    tokenizers = pytest.importorskip("tokenizers")
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER))
+    known.no_truncation()
+    known.no_padding()
+    for r in bpe.encode_texts(docs, bpe.tokenizer_file(), with_ids=False).collect():
+        ids = known.encode(r.text or "", add_special_tokens=False).ids
+        text = known.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest(np.array(ids, "<u4").tobytes()), digest(text.encode()))
+
+
+def test_the_whole_pipeline_cleans_a_small_corpus(spark, scratch):
+    """Invented words, of which 'vile' stands for a toxic one; copies, a shared passage and a benchmark item are planted."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    draw = random.Random(12)
+
+    def words(n):
+        return ["".join(draw.choices("bcdfgaeiou", k=5)) for _ in range(n)]
+
+    texts = {i: words(60) for i in range(600)}
+    for i in range(0, 600, 3):
+        texts[i][draw.randrange(60)] = "vile"
+    passage, item = words(20), words(15)
+    texts |= {1001: texts[1], 1002: texts[2][:-1] + ["other"], 1003: words(80) + passage, 1004: passage + words(80),
+              1005: words(10) + item, 1006: words(400) + item + words(400)}
+    rows = [(i, " ".join(w), "en", 7, f"row {i}") for i, w in texts.items()]
+    (spark.createDataFrame(rows, "doc_id bigint, text string, lang string, n_chars bigint, n_words string")
+     .write.parquet(str(scratch / "documents.parquet")))
+    (spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+     .write.parquet(str(scratch / "labels.parquet")))
+    spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string").write.parquet(str(scratch / "benchmark.parquet"))
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(scratch)).collect()}
+    clean = {i for i in range(600) if i % 3}
+    assert len(found.keys() & clean) >= 0.97 * len(clean) and len(found.keys() - clean - {*range(1000, 1010)}) <= 6
+    assert not found.keys() & {1001, 1002, 1005} and {1003, 1004, 1006} <= found.keys()
+    assert " ".join(passage) in found[1003].text and " ".join(passage) not in found[1004].text
+    assert " ".join(item) not in found[1006].text and found[1006].text.startswith(" ".join(texts[1006][:400]))
+    for i, r in found.items():
+        assert r.n_words == f"row {i}" and r.n_tokens == len(r.ids)
+        assert r.n_chars == len(r.text)
+
+
 def test_long_texts_are_encoded_in_pieces(monkeypatch):
     tokens = {s + end: 2 * b + bool(end) for b, s in enumerate(bpe.byte_symbols()) for end in ("", "</w>")}
     encoder = bpe.Encoder({
