@@ -270,6 +270,14 @@ def _kept_texts(chunk: C.Chunk, marks: np.ndarray) -> list[bytes]:
     return [chunk.data[i:j][~marks[i:j]].tobytes() for i, j in zip(chunk.bounds, chunk.bounds[1:])]
 
 
+def cut_chunk(chunk: C.Chunk, marks: np.ndarray, columns: list[str]) -> pa.Table:
+    """A chunk's documents without their marked bytes; see ``cut_texts``."""
+    texts = [x.decode(errors="ignore") for x in _kept_texts(chunk, marks)]
+    cut = np.diff(np.append(0, np.cumsum(marks))[chunk.bounds]) > 0
+    table = chunk.rest().append_column("text", pa.array(texts, pa.string()))
+    return table.select(columns).filter(pa.array([bool(x.strip()) or not c for x, c in zip(texts, cut)], pa.bool_()))
+
+
 def report_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What ``REMOVED`` says of every document of ``docs`` (``doc_id``, ``text``): how much goes, and a digest of the rest."""
     def kept(chunk, marks):
@@ -290,11 +298,4 @@ def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     white space is left go; those that had nothing to cut stay as they are.
     """
     columns = docs.columns
-
-    def kept(chunk, marks):
-        texts = [x.decode(errors="ignore") for x in _kept_texts(chunk, marks)]
-        cut = np.diff(np.append(0, np.cumsum(marks))[chunk.bounds]) > 0
-        table = chunk.rest().append_column("text", pa.array(texts, pa.string()))
-        return table.select(columns).filter(pa.array([bool(x.strip()) or not c for x, c in zip(texts, cut)], pa.bool_()))
-
-    return _searched(docs, length, True, docs.schema, kept)
+    return _searched(docs, length, True, docs.schema, lambda chunk, marks: cut_chunk(chunk, marks, columns))
