@@ -377,3 +377,17 @@ def test_toxicity_learns_held_out_texts(spark, nothing):
     flat = toxicity.train(df, labels.filter("toxic = 0"))
     assert toxicity.add_scores(df, flat).select("score").distinct().count() == 1
     assert toxicity.add_scores(nothing, model).count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Invented words; of the toxic texts, those whose ids have the largest hashes say 'vile', the 4000 others 'nasty'."""
+    draw = random.Random(4)
+    ids = [r.id for r in spark.range(8000).filter("id % 4 > 0").orderBy(F.xxhash64("id")).collect()]
+    toxic = dict.fromkeys(ids[:4000], "nasty") | dict.fromkeys(ids[4000:], "vile")
+    rows = [(i, " ".join([*draw.choices(["road", "lake", "tree", "hill", "moss"], k=8), toxic.get(i, "kind"), str(i)]), "en")
+            for i in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = toxicity.train(df, df.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("toxic")))
+    new = spark.createDataFrame([(1, "tree moss vile lake"), (2, "tree moss nasty lake"), (3, "tree moss kind lake")], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in toxicity.add_scores(new, model).collect()}
+    assert score[1] >= 0.7 and score[2] >= 0.7 > score[3]
