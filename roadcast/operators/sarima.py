@@ -125,17 +125,23 @@ def difference(y: np.ndarray, order: SarimaOrder) -> np.ndarray:
     return np.convolve(y, poly, mode="valid") if m else y.copy()
 
 
-def css_residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray) -> np.ndarray:
-    """One-step errors of every slot, with values and errors before the start taken as zero."""
-    # AR part, vectorised: sum_k ar_poly[k] * w[t-k]
-    x = np.convolve(w, ar_poly)[:len(w)] if len(w) else np.zeros(0)
-    lags = [(j, float(ma_poly[j])) for j in range(1, len(ma_poly)) if ma_poly[j] != 0.0]
-    if not lags:
+def _divide(x: np.ndarray, coefs, step: int) -> np.ndarray:
+    """Solve e[t] + c1 e[t - step] + c2 e[t - 2 step] + ... = x[t], with e zero before the start.
+
+    With one coefficient, 1 / (1 - a B) = (1 + a B)(1 + a^2 B^2)(1 + a^4 B^4)..., so a
+    few passes over the whole series do instead of a loop over its slots.
+    """
+    if len(coefs) == 1:
+        a, e = -float(coefs[0]), x.copy()
+        while step < len(e) and abs(a) > 1e-30:
+            e[step:] += a * e[:-step]
+            a, step = a * a, 2 * step
+        return e
+    if not len(coefs):
         return x
-    e = [0.0] * len(x)
-    xs = x.tolist()
-    for t in range(len(xs)):
-        v = xs[t]
+    lags = [(i * step, float(c)) for i, c in enumerate(coefs, start=1)]
+    e = x.tolist()
+    for t, v in enumerate(e):
         for j, c in lags:
             if t >= j:
                 v -= c * e[t - j]
@@ -143,6 +149,18 @@ def css_residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray) -> np
     return np.asarray(e)
 
 
+def css_residuals(w: np.ndarray, order: SarimaOrder, x: np.ndarray) -> np.ndarray:
+    """One-step errors of every slot with coefficients ``x``, with values and errors before the start taken as zero."""
+    if not len(w):
+        return np.zeros(0)
+    at = order.p + order.q + order.P
+    e = np.zeros(len(w))
+    for k, c in enumerate(_polys(order, x)[0]):
+        if c and k < len(w):
+            e[k:] += c * w[:len(w) - k]
+    return _divide(_divide(e, x[at:], order.s or 1), x[order.p:order.p + order.q], 1)
+
+
 def _start_values(w: np.ndarray, order: SarimaOrder) -> np.ndarray:
     def acf(lag):
         if lag <= 0 or len(w) <= lag + 1:
@@ -171,8 +189,7 @@ def fit_css(y: np.ndarray, order: SarimaOrder, max_iter: int = 50, tol: float =
     x = _start_values(w, order)
 
     def resid(params):
-        ar_poly, ma_poly = _polys(order, params)
-        return css_residuals(w, ar_poly, ma_poly)
+        return css_residuals(w, order, params)
 
     e = resid(x)
     if len(e) < max(10, 3 * (k + 1)):
@@ -219,7 +236,7 @@ def apply_params(y: np.ndarray, order: SarimaOrder, params) -> dict:
     w = difference(y, order)
     if not len(w) or not np.all(np.isfinite(w)):
         raise ValueError("series too short or not finite")
-    return _state(y, w, css_residuals(w, *_polys(order, x)), order, x)
+    return _state(y, w, css_residuals(w, order, x), order, x)
 
 
 def _state(y: np.ndarray, w: np.ndarray, e: np.ndarray, order: SarimaOrder, x: np.ndarray) -> dict:

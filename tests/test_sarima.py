@@ -1,9 +1,11 @@
 """The residual estimator recovers known coefficients and forecasts from its stored state."""
 
+import sys
+
 import numpy as np
 import pytest
 
-from roadcast.operators.sarima import SarimaOrder, difference, fit_css, forecast_state
+from roadcast.operators.sarima import SarimaOrder, _polys, css_residuals, difference, fit_css, forecast_state
 
 
 def _arma(n, phi, theta, seed, sigma=1.0):
@@ -78,3 +80,27 @@ def test_one_step_residuals_per_slot(spark):
         i = r.slot // 900
         assert r.residual == pytest.approx(y[i] - phi * y[i - 1])
         assert r.fitted + r.residual == pytest.approx(y[i])
+
+
+def test_errors_solve_the_model_equation_without_a_loop_over_slots():
+    """A fit of a three-week minute series runs fewer lines of Python than it has slots."""
+    draw = np.random.default_rng(6)
+    for order in (SarimaOrder.of((1, 1, 1), (1, 1, 1, 96)), SarimaOrder.of((1, 0, 1)), SarimaOrder.of((2, 0, 2))):
+        w, x = draw.normal(size=400), draw.uniform(-0.5, 0.5, order.n_params)
+        ar, ma = _polys(order, x)
+        e = css_residuals(w, order, x)
+        np.testing.assert_allclose(np.convolve(e, ma)[:400], np.convolve(w, ar)[:400], atol=1e-12)
+    y, lines = np.cumsum(draw.normal(size=30_241)) * 0.1 + draw.normal(size=30_241), 0
+
+    def count(frame, event, arg):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        fit_css(y, SarimaOrder.of((1, 0, 1)))
+    finally:
+        sys.settrace(before)
+    assert lines < len(y)
