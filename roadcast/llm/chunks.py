@@ -99,7 +99,7 @@ def _to_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[
 def _chunk(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
     table = pa.Table.from_batches(held)
     data, bounds = text_bytes(table.column("text"))
-    packed = pa.compress(pa.py_buffer(data), "zstd", asbytes=True) if len(data) else b""
+    packed = pa.Codec("zstd", compression_level=5).compress(pa.py_buffer(data), asbytes=True) if len(data) else b""
     return pa.RecordBatch.from_pydict({
         "chunk": [number], "n_bytes": [len(data)],
         "ids": pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()),
@@ -151,27 +151,39 @@ def cut(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return full, np.append(ends[full], len(keys))
 
 
-def pieces(chunk: int, kind: int, keys: np.ndarray, bits: int, *vals: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with this chunk's sorted ``keys`` and, for each key, one entry of every ``vals`` array."""
+def pieces(chunk: int, kind: int, keys: np.ndarray, bits: int, *vals: np.ndarray,
+           names: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per bucket with this chunk's sorted ``keys`` and, for each key, one entry (or column) of every ``vals`` array.
+
+    ``names`` are sent instead of the keys, where a bucket knows them by shorter, equally sorted numbers.
+    """
     full, at = cut(keys, bits)
+    keys = keys if names is None else names
     return pa.RecordBatch.from_pydict({
         "bucket": full.astype(np.int64), "chunk": np.full(len(full), chunk, np.int64),
         "kind": np.full(len(full), kind, np.int32),
         "keys": pa.array([pack_sorted(keys[i:j]) for i, j in zip(at, at[1:])], pa.binary()),
-        "vals": pa.array([[pack(v[i:j]) for v in vals] for i, j in zip(at, at[1:])], pa.list_(pa.binary()))},
+        "vals": pa.array([[pack(v[..., i:j].ravel()) for v in vals] for i, j in zip(at, at[1:])], pa.list_(pa.binary()))},
         schema=PIECE_ARROW)
 
 
-def answers(table: pa.Table, kind: int, keys: np.ndarray, bits: int) -> np.ndarray:
-    """The values that the buckets returned for this chunk's ``keys``, in the order of the keys."""
-    out = np.zeros(len(keys), dtype=np.uint64)
+def sums_by_bucket(steps: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
+    """Running sums of ``steps`` that begin anew in each bucket of ``keys``."""
+    full, at = cut(keys, bits)
+    sums = np.cumsum(steps, dtype=np.uint64)
+    return sums - np.repeat((sums - steps)[at[:-1]], np.diff(at))
+
+
+def answers(table: pa.Table, kind: int, keys: np.ndarray, bits: int, rows: int = 1) -> np.ndarray:
+    """The values that the buckets returned for this chunk's ``keys``, in the order of the keys; ``rows`` for each key."""
+    out = np.zeros((rows, len(keys)), dtype=np.uint64)
     full, at = cut(keys, bits)
     where = dict(zip(full.tolist(), zip(at[:-1].tolist(), at[1:].tolist())))
     for k, bucket, vals in zip(*(table.column(c).to_pylist() for c in ("kind", "bucket", "vals"))):
         if k == kind:
             i, j = where[bucket]
-            out[i:j] = unpack(vals, j - i)
-    return out
+            out[:, i:j] = unpack(vals, rows * (j - i)).reshape(rows, -1)
+    return out if rows > 1 else out[0]
 
 
 def gathered(table: pa.Table) -> tuple[list[dict], np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -183,10 +195,10 @@ def gathered(table: pa.Table) -> tuple[list[dict], np.ndarray, np.ndarray, list[
 
 
 def replies(rows: list[dict], at: np.ndarray, vals: np.ndarray) -> pa.Table:
-    """One row per piece with the values of its keys, addressed to its chunk."""
+    """One row per piece with the values of its keys (one, or a column), addressed to its chunk."""
     return pa.Table.from_pydict({
         **{c: [r[c] for r in rows] for c in ("chunk", "kind", "bucket")},
-        "vals": pa.array([pack(vals[i:j]) for i, j in zip(at, at[1:])], pa.binary())}, schema=REPLY_ARROW)
+        "vals": pa.array([pack(vals[..., i:j].ravel()) for i, j in zip(at, at[1:])], pa.binary())}, schema=REPLY_ARROW)
 
 
 def with_replies(chunks: DataFrame, told: DataFrame,

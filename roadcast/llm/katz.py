@@ -9,7 +9,9 @@ lowest order keeps its saved mass for one *unknown word*.
 Words are hashed; a chunk of documents asks buckets about its distinct n-grams
 (see ``roadcast.llm.chunks``).  The counts are stored as a table partitioned by
 order.  One chunk *owns* each n-gram: it knows the words behind the hash, so it
-adds the n-gram to its context's sums, from which the backoff weights follow.
+adds the n-gram to its context's tally, from which the backoff weight follows.
+A context is itself a shorter n-gram, so its bucket has numbered it already, and
+tallies are whole numbers: both travel in far fewer bytes than hashes and sums.
 
 Null and empty texts consist of the end token only.  A null flag means that the
 document is not trained on.  Every row counts, repeated or not; other columns
@@ -18,6 +20,7 @@ are ignored.  With nothing to train on, every word is unknown with probability 1
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,8 +40,10 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 COUNTS = "order int, part string, keys binary, counts binary, stats array<bigint>, " + C.REPLY
-#: Added to a kind of piece (an order) for what is asked about its contexts.
-_SIZE, _BACKOFF = 100, 200
+#: Added to a kind of piece (an order) for what is asked about its n-grams as contexts.
+_TALLY = 100
+#: Rows of a tally: how many followers have each count up to ``GT_MAX``, and the sum of the greater counts.
+_ROWS = GT_MAX + 1
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,20 @@ class Totals:
         kept = np.array([0.0, *discounts(self.often), 1.0])
         return counts * kept[np.minimum(counts, GT_MAX + 1).astype(np.int64)]
 
+    def saved(self, often: np.ndarray | tuple[int, ...]) -> np.ndarray | float:
+        """What discounting takes off n-grams, of which ``often[r - 1]`` have count r."""
+        return sum((1 - d) * r * n for r, (d, n) in enumerate(zip(discounts(self.often), often), 1))
+
+    def unknown(self) -> tuple[float, float]:
+        """Counts kept for the unknown word, and what divides the counts of single words."""
+        saved = self.saved(self.often)
+        extra = 0.0 if saved > 0 else 0.5
+        return saved + extra, self.tokens + extra
+
     def words(self, counts: np.ndarray) -> np.ndarray:
         """Probabilities of single words with these counts; a count of 0 is the unknown word."""
-        saved = sum((1 - d) * r * n for r, (d, n) in enumerate(zip(discounts(self.often), self.often), 1))
-        extra = 0.0 if saved > 0 else 0.5
-        return np.where(counts > 0, self.discounted(counts), saved + extra) / (self.tokens + extra)
+        unseen, size = self.unknown()
+        return np.where(counts > 0, self.discounted(counts), unseen) / size
 
 
 def discounts(n: tuple[int, ...]) -> list[float]:
@@ -77,7 +91,7 @@ def discounts(n: tuple[int, ...]) -> list[float]:
 
 
 class Grams:
-    """All n-grams of a chunk: per order, a hash for each token's n-gram and its context, where long enough."""
+    """All n-grams of a chunk: per order, a hash for each token's n-gram, where its text is long enough before it."""
 
     def __init__(self, chunk: C.Chunk, order: int):
         found, at = words_of_bytes(chunk.data, chunk.bounds)
@@ -88,33 +102,48 @@ class Grams:
         last[self.ends - 1] = True
         token[last], token[~last] = _END, found
         self.lengths = lengths + 1
-        first = self.ends - self.lengths
+        self.first = self.ends - self.lengths
         self.train = np.repeat(chunk.flags, self.lengths)
-        place = np.arange(len(token)) - np.repeat(first, self.lengths)
-        self.gram, self.context, self.here = [token], [None], [slice(None)]
+        place = np.arange(len(token)) - np.repeat(self.first, self.lengths)
+        self.gram, self.here = [token], [np.arange(len(token))]
         before = np.roll(token, 1)
-        before[first] = _BEGIN
+        before[self.first] = _BEGIN
         for k in range(2, order + 1):
             # The token at place p of its text has p + 1 tokens before it, the begin mark included.
-            here = np.flatnonzero(place >= k - 2)
-            context = before[here]
-            for back in range(2, k):
-                older = before[np.maximum(here - back + 1, 0)]
-                context = mix(context * _STEP + older)
-            self.here.append(here)
-            self.context.append(mix(context + np.uint64(k)))
-            self.gram.append(mix(self.context[-1] * _STEP + token[here]))
-
-    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct k-grams, the place of each token's k-gram among them, and their training counts."""
-        keys, inverse = np.unique(self.gram[k], return_inverse=True)
-        return keys, inverse, np.bincount(inverse[self.train[self.here[k]]], minlength=len(keys))
-
-
-def _count(table: pa.Table) -> pa.Table:
+            gram = mix(mix(before + np.uint64(k)) * _STEP + token)
+            self.here.append(np.flatnonzero(place >= k - 2))
+            self.gram.append(gram[self.here[-1]])
+            before = np.roll(gram, 1)
+
+    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct n-grams of the order at ``k``, and the place of each token's n-gram among them.
+
+        The begin mark is among the single words, since it is a context like them; its place comes last.
+        """
+        return np.unique(self.gram[k] if k else np.append(self.gram[0], _BEGIN), return_inverse=True)
+
+    def trained(self, k: int, inverse: np.ndarray, n: int) -> np.ndarray:
+        """Training counts of the ``n`` distinct n-grams."""
+        here = self.here[k]
+        return np.bincount(inverse[:len(here)][self.train[here]], minlength=n)
+
+    def contexts(self, k: int, inverse: np.ndarray) -> np.ndarray:
+        """For each n-gram of the order at ``k``, the place of its context among the distinct n-grams one word shorter."""
+        shorter = self.here[k - 1]
+        before = np.zeros(len(self.train), dtype=np.int64)
+        before[shorter] = inverse[:len(shorter)]
+        before = np.roll(before, 1)
+        if k == 1:
+            before[self.first] = inverse[-1]
+        return before[self.here[k]]
+
+
+def _count(table: pa.Table, longest: int) -> pa.Table:
     """A bucket's n-grams with their total counts: one model row, and a reply to each chunk.
 
-    A reply is twice the count, plus one for the first chunk that trained on the n-gram: its owner.
+    A reply is four times the count, plus two if no other chunk has the n-gram, plus one for the first
+    chunk that trained on it (its owner), and the n-gram's number in this bucket, as the step from the chunk's n-gram before it.  The longest n-grams
+    are no contexts and need no numbers.
     """
     rows, at, keys, (counts,) = C.gathered(table)
     order = np.argsort(keys, kind="stable")
@@ -123,8 +152,14 @@ def _count(table: pa.Table) -> pa.Table:
     total = np.add.reduceat(ranked, starts)
     trained = np.cumsum(ranked > 0)
     before = (trained - (ranked > 0))[starts]
-    vals = np.empty(len(keys), dtype=np.uint64)
-    vals[order] = total[group] * np.uint64(2) + ((ranked > 0) & (trained - before[group] == 1))
+    vals = np.zeros((2, len(keys)), dtype=np.uint64)
+    alone = np.diff(starts, append=len(keys)) == 1
+    vals[0, order] = total[group] * np.uint64(4) + alone[group] * np.uint64(2) + ((ranked > 0) & (trained - before[group] == 1))
+    if rows[0]["kind"] < longest:
+        vals[1, order] = group
+        first = vals[1, at[:-1]]
+        vals[1, 1:] -= vals[1, :-1].copy()
+        vals[1, at[:-1]] = first
     seen = total > 0
     often = np.bincount(np.minimum(total, GT_MAX + 2).astype(np.int64), minlength=GT_MAX + 3)[1:GT_MAX + 2]
     told, schema = C.replies(rows, at, vals), pa.schema(
@@ -143,53 +178,110 @@ def groups(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def _backoff(table: pa.Table) -> pa.Table:
-    """What divides the counts of each context, and the weight of the lower order in it."""
-    rows, at, keys, (size, saved, lower) = C.gathered(table)
-    contexts, inverse = np.unique(keys, return_inverse=True)
-    size, saved, lower = (np.bincount(inverse, x, len(contexts))
-                          for x in (size.astype(np.float64), saved.view(np.float64), lower.view(np.float64)))
-    extra = (size > 0) & (saved <= 0)  # every follower is frequent: keep one count for unseen ones
-    size, saved = size + extra, saved + extra
-    weight = np.divide(saved, size * (1 - lower), out=np.ones(len(contexts)), where=size > 0)
-    return pa.concat_tables([
-        C.replies([{**r, "kind": r["kind"] + more} for r in rows], at, x[inverse].view(np.uint64))
-        for more, x in ((_SIZE, size), (_BACKOFF, weight))])
-
-
-class Tokens:
-    """A chunk's tokens with their probability under the orders that replies have come for."""
-
-    def __init__(self, chunk: C.Chunk, told: pa.Table, totals: list[Totals], bits: int, upto: int):
-        self.grams = Grams(chunk, len(totals))
-        self.totals, self.told, self.bits = totals, told, bits
-        self.known = self.counts(0)[0]
-        self.probability = totals[0].words(self.known)
-        for k in range(1, upto):
-            here, counts = self.grams.here[k], self.counts(k)[0]
-            contexts, inverse = np.unique(self.grams.context[k], return_inverse=True)
-            size, weight = (C.answers(told, k + 1 + more, contexts, bits).view(np.float64)[inverse]
-                            for more in (_SIZE, _BACKOFF))
-            kept = totals[k].discounted(counts) / np.maximum(size, 1)
-            self.probability[here] = np.where(counts > 0, kept, weight * self.probability[here])
-
-    def counts(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's training count of its n-gram, and one token for every n-gram that this chunk owns."""
-        keys, inverse, _ = self.grams.distinct(k)
-        vals = C.answers(self.told, k + 1, keys, self.bits)
-        place = np.empty(len(keys), dtype=np.int64)
-        place[inverse] = np.arange(len(inverse))
-        return (vals >> np.uint64(1))[inverse].astype(np.float64), place[(vals & np.uint64(1)) > 0]
-
-    def context_sums(self, k: int, number: int) -> pa.RecordBatch:
-        """Per context of order ``k`` + 1: counts, saved counts and lower-order probability of the owned n-grams."""
-        counts, owned = self.counts(k)
-        contexts, inverse = np.unique(self.grams.context[k], return_inverse=True)
-        counts, inverse = counts[owned], inverse[owned]
-        lower = self.probability[self.grams.here[k]][owned]
-        size, saved, lower = (np.bincount(inverse, x, len(contexts))
-                              for x in (counts, counts - self.totals[k].discounted(counts), lower))
-        return C.pieces(number, k + 1, contexts, self.bits, size, saved.view(np.uint64), lower.view(np.uint64))
+def tally(counts: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` groups, how many counts are 1 .. GT_MAX, and the sum of greater ones (one row each)."""
+    out = np.bincount((np.minimum(counts, _ROWS).astype(np.int64) - 1) * n + group,
+                      np.where(counts > GT_MAX, counts, 1), n * _ROWS)
+    return out.astype(np.uint64).reshape(_ROWS, n)
+
+
+def tallied(found: np.ndarray) -> np.ndarray:
+    """The sum of the counts in each group of a tally."""
+    return sum(row * np.uint64(r) for r, row in enumerate(found[:-1], 1)) + found[-1]
+
+
+def _add_tallies(table: pa.Table) -> pa.Table:
+    """The tallies of a bucket's contexts, summed over all chunks, for each chunk that asked.
+
+    They are left out where the chunk does not back off, unless every follower is frequent, which changes the divisor.
+    """
+    rows = table.select(["chunk", "kind", "bucket"]).to_pylist()
+    places = [C.unpack_sorted(x).astype(np.int64) for x in table.column("keys").to_pylist()]
+    total, wanted = np.zeros((2 * _ROWS, max(int(p[-1]) for p in places) + 1), dtype=np.uint64), []
+    for at, (vals, backs_off) in zip(places, table.column("vals").to_pylist()):
+        total[:, at] += C.unpack(vals, 2 * _ROWS * len(at)).reshape(2 * _ROWS, -1)
+        wanted.append(C.unpack(backs_off, len(at)))
+    frequent = ~total[:GT_MAX].any(axis=0)
+    return pa.concat_tables([C.replies([r], np.array([0, len(at)]), total[:, at] * (w | frequent[at]))
+                             for r, at, w in zip(rows, places, wanted)])
+
+
+class Known:
+    """A chunk's distinct n-grams of one order, with what their buckets replied."""
+
+    def __init__(self, grams: Grams, k: int, told: pa.Table, bits: int):
+        self.keys, self.inverse = grams.distinct(k)
+        vals, self.steps = C.answers(told, k + 1, self.keys, bits, 2)
+        self.counts = (vals >> np.uint64(2)).astype(np.int64)
+        self.owned = (vals & np.uint64(1)) > 0
+        #: Contexts that other chunks have too; the begin mark has no count of its own.
+        self.shared = (vals & np.uint64(2)) == 0
+        trained = self.counts > 0
+        if k == 0:
+            trained[self.inverse[-1]] = True
+        self.shared &= trained
+
+    def of_tokens(self, grams: Grams, k: int) -> np.ndarray:
+        """Every token's count, 0 where its text is too short before it."""
+        out = np.zeros(len(grams.train), dtype=np.int64)
+        out[grams.here[k]] = self.counts[self.inverse[:len(grams.here[k])]]
+        return out
+
+
+def _tallies(grams: Grams, k: int, shorter: Known, known: Known) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's context, and per context two tallies of what this chunk owns.
+
+    The first is of the n-grams' counts, the second of the same n-grams' counts without their first word.
+    """
+    context = grams.contexts(k, shorter.inverse)
+    token = np.empty(len(known.keys), dtype=np.int64)
+    token[known.inverse] = np.arange(len(known.inverse))
+    token = token[known.owned]
+    lower = shorter.of_tokens(grams, k - 1)[grams.here[k][token]]
+    return context, np.concatenate([tally(x, context[token], len(shorter.keys)) for x in (known.counts[known.owned], lower)])
+
+
+def _ask_tallies(chunk: C.Chunk, told: pa.Table, order: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """What this chunk adds to the tallies of contexts that other chunks have too."""
+    grams = Grams(chunk, order)
+    shorter = Known(grams, 0, told, bits)
+    for k in range(1, order):
+        known = Known(grams, k, told, bits)
+        context, found = _tallies(grams, k, shorter, known)
+        backs_off = np.zeros(len(shorter.keys), dtype=np.uint64)
+        backs_off[context[known.counts[known.inverse] == 0]] = 1
+        if k == 1:
+            backs_off[shorter.inverse[-1]] = 1
+        some, numbers = shorter.shared, C.sums_by_bucket(shorter.steps, shorter.keys, bits)
+        yield C.pieces(chunk.number, _TALLY + k + 1, shorter.keys[some], bits, found[:, some], backs_off[some],
+                       names=numbers[some])
+        shorter = known
+
+
+def _probabilities(grams: Grams, told: pa.Table, totals: list[Totals], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's count as a single word, and its probability after the words before it."""
+    shorter = Known(grams, 0, told, bits)
+    single = shorter.of_tokens(grams, 0)
+    probability, size = totals[0].words(single), np.full(len(single), totals[0].unknown()[1])
+    for k in range(1, len(totals)):
+        known, here = Known(grams, k, told, bits), grams.here[k]
+        context, found = _tallies(grams, k, shorter, known)
+        some = shorter.shared
+        found[:, some] = C.answers(told, _TALLY + k + 1, shorter.keys[some], bits, 2 * _ROWS)
+        followers, lower = found[:_ROWS], found[_ROWS:]
+        seen, seen_lower = tallied(followers), tallied(lower)
+        saved = totals[k].saved(followers[:-1])
+        extra = (seen > 0) & (saved <= 0)  # every follower is frequent: keep one count for unseen ones
+        # Each training count of a context has one follower, so the count stands in for a tally that was left out.
+        divisor, saved = np.where(seen > 0, seen + extra, shorter.counts)[context], (saved + extra)[context]
+        # Whatever follows a context also follows the shorter one, so its lower probability is a discounted count.
+        rest = 1 - (seen_lower - totals[k - 1].saved(lower[:-1]))[context] / size[here]
+        weight = np.divide(saved, divisor * rest, out=np.ones(len(here)), where=divisor > 0)
+        counts = known.counts[known.inverse]
+        size[here] = np.maximum(divisor, 1)
+        probability[here] = np.where(counts > 0, totals[k].discounted(counts) / size[here], weight * probability[here])
+        shorter = known
+    return single, probability
 
 
 def score(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
@@ -201,15 +293,17 @@ def score(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
     chunks, n_bytes = C.write_chunks(docs, "katz-documents", train)
     bits = C.bucket_bits(n_bytes)
 
-    def count_pieces(chunk):
-        grams = Grams(chunk, order)
-        for k in range(order):
-            keys, _, counts = grams.distinct(k)
-            yield C.pieces(chunk.number, k + 1, keys, bits, counts)
-
     path = scratch_path(spark, "katz-counts")
-    (C.ask(chunks, count_pieces).groupBy("kind", "bucket").applyInArrow(_count, COUNTS)
-     .write.partitionBy("part", "order").parquet(path))
+    # The longest n-grams take as much room as all others: counted apart, both need not be on disk at once.
+    for some in filter(None, (range(order - 1), range(order - 1, order))):
+        def count_pieces(chunk, some=some):
+            grams = Grams(chunk, some[-1] + 1)
+            for k in some:
+                keys, inverse = grams.distinct(k)
+                yield C.pieces(chunk.number, k + 1, keys, bits, grams.trained(k, inverse, len(keys)))
+
+        (C.ask(chunks, count_pieces).groupBy("kind", "bucket").applyInArrow(lambda table: _count(table, order), COUNTS)
+         .write.mode("append").partitionBy("part", "order").parquet(path))
     counts = spark.read.schema(COUNTS).parquet(path)
     sums = (counts.filter("part = 'grams'").select("order", F.posexplode("stats"))
             .groupBy("order", "pos").agg(F.sum("col").alias("n")).collect())
@@ -218,23 +312,23 @@ def score(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
               for k in range(1, order + 1)]
 
     told = counts.filter("part = 'replies'").select("chunk", "kind", "bucket", "vals")
-    for k in range(1, order):
-        def sums_of(chunk, replies, k=k):
-            return pa.Table.from_batches([Tokens(chunk, replies, totals, bits, k).context_sums(k, chunk.number)])
+    if order > 1:
+        def tallies(chunk, replies):
+            return pa.Table.from_batches(_ask_tallies(chunk, replies, order, bits))
 
-        asked = C.with_replies(chunks, told, sums_of, C.PIECE)
-        told = told.unionByName(asked.groupBy("kind", "bucket").applyInArrow(_backoff, C.REPLY))
+        asked = C.with_replies(chunks, told, tallies, C.PIECE)
+        told = told.unionByName(asked.groupBy("kind", "bucket").applyInArrow(_add_tallies, C.REPLY))
 
     def scores(chunk, replies):
-        tokens = Tokens(chunk, replies, totals, bits, order)
-        one, known = totals[0], tokens.known
+        grams = Grams(chunk, order)
+        known, probability = _probabilities(grams, replies, totals, bits)
+        one, first = totals[0], grams.first
         base = np.log10((known + 0.5) / (one.tokens + 0.5 * (one.distinct + 1)))
-        first = tokens.grams.ends - tokens.grams.lengths
         return pa.Table.from_pydict({
-            "doc_id": pa.array(chunk.ids, pa.int64()), "held_out": ~chunk.flags, "n_tokens": tokens.grams.lengths,
+            "doc_id": pa.array(chunk.ids, pa.int64()), "held_out": ~chunk.flags, "n_tokens": grams.lengths,
             "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
             "train_tokens": np.full(len(first), one.tokens),
             "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(np.log10(tokens.probability), first)})
+            "score": np.add.reduceat(np.log10(probability), first)})
 
     return C.with_replies(chunks, told, scores, SCORES)

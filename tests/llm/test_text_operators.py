@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadcast.llm import bpe, components, decontaminate, katz, near_copies, repeats, toxicity
+from roadcast.llm import bpe, chunks, components, decontaminate, katz, near_copies, repeats, toxicity
 from roadcast.llm.words import word_hashes, words
 
 DOC = "doc_id bigint, text string, lang string, score string, flag string"
@@ -247,6 +247,19 @@ def test_katz_backs_off_step_by_step(spark):
         assert r.score == pytest.approx(sum(np.log10(chance(*w[max(0, i - 2):i + 1])) for i in range(1, len(w))))
 
 
+def test_contexts_are_asked_about_in_few_bytes():
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 200_000, dtype=np.uint64) * np.uint64(2))
+    group = np.arange(len(keys)) % 50_000
+    found = katz.tally(np.where(group % 9, 1, 40), group, 50_000)
+    assert katz.tallied(found).tolist() == np.bincount(group, np.where(group % 9, 1, 40)).tolist()
+    steps = np.full(len(keys), 3, dtype=np.uint64)
+    numbers = chunks.sums_by_bucket(steps, keys, 3)
+    asked = chunks.pieces(7, 1, keys, 3, found[:, group], names=numbers)
+    rows, at, names, (vals,) = chunks.gathered(pa.Table.from_batches([chunks.pieces(7, 1, keys, 3, steps, names=numbers)]))
+    assert len(rows) == 8 and names.tolist() == numbers.tolist() and (names[at[:-1]] == 3).all() and (vals == 3).all()
+    assert asked.nbytes < 2 * len(keys)  # a hash alone takes about six bytes
+
+
 def test_single_word_counts_match_plain_ones(spark, docs):
     """Counts and base scores against a dictionary; the end of a text is a token of its own."""
     texts = {r.doc_id: [*split(r.text), "end"] for r in docs.collect()}
